@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_KEYS_PER_BUCKET = 8
+_KEYS_PER_BUCKET = 2
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,21 +44,32 @@ def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column]
 
 
 def tally(items: Column) -> Column:
-    """The distinct elements of an array without nulls, in order, as structs ``(item, n)``."""
+    """The distinct elements of an array without nulls, as structs ``(item, n)``.
+
+    A sorted array gives a sorted result.
+    """
+
+    def count(values: Column) -> Column:
+        ones = F.array_repeat(F.lit(1), F.size(values))
+        has_no_repeats = F.size(F.array_distinct(values)) == F.size(values)
+        return F.when(has_no_repeats, F.arrays_zip(values.alias("item"), ones.alias("n"))).otherwise(
+            let(F.sort_array(values), _run_lengths)
+        )
+
+    return let(items, count)
 
-    def runs(ordered: Column) -> Column:
-        def ends_run(item: Column, index: Column) -> Column:
-            return F.when(~item.eqNullSafe(F.get(ordered, index + 1)), index)
 
-        def measure(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("item"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("n"),
-                ),
-            )
+def _run_lengths(ordered: Column) -> Column:
+    def ends_run(item: Column, index: Column) -> Column:
+        return F.when(~item.eqNullSafe(F.get(ordered, index + 1)), index)
 
-        return let(F.array_compact(F.transform(ordered, ends_run)), measure)
+    def measure(ends: Column) -> Column:
+        return F.transform(
+            ends,
+            lambda end, run: F.struct(
+                ordered[end].alias("item"),
+                (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("n"),
+            ),
+        )
 
-    return let(F.sort_array(items), runs)
+    return let(F.array_compact(F.transform(ordered, ends_run)), measure)

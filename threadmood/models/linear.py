@@ -15,14 +15,8 @@ from pyspark.sql.types import StructType
 from threadmood.functions.arrays import constant
 from threadmood.functions.sentiment import CLASSES
 
-# An elastic net on the mean loss. Features are not rescaled, since each row has length 1.
-_REGRESSION = {
-    "regParam": 0.0002,
-    "elasticNetParam": 0.5,
-    "standardization": False,
-    "maxIter": 100,
-    "tol": 1e-4,
-}
+# An elastic net on standardised features. Held-out quality levels off within these iterations.
+_REGRESSION = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 10}
 
 
 @dataclass(frozen=True)

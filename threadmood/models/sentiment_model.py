@@ -4,7 +4,7 @@ import math
 import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.sentiment import CLASSES, LABELS
@@ -17,6 +17,7 @@ from threadmood.operators.ordering import top_per_group
 from threadmood.session import run_together
 from threadmood.settings import Settings
 from threadmood.sources import files
+from threadmood.workspace import materialise
 
 CLASSIFIERS = {kind.learner: kind for kind in (BoostedClassifier, LinearClassifier)}
 
@@ -45,14 +46,11 @@ class SentimentModel:
         if learner not in CLASSIFIERS:
             raise ValueError(f"learner must be one of {', '.join(CLASSIFIERS)}")
         vocabulary, weights, n_train = _describe(rows, settings)
-        examples = _examples(rows, vocabulary, weights, n_train)
+        examples = _examples(rows, vocabulary, _weight(weights), n_train)
         if learner == BoostedClassifier.learner:
             classifier, _ = boost(examples, len(vocabulary), settings)
         else:
-            try:
-                classifier = LinearClassifier.fit(examples.persist(), len(vocabulary), list(weights))
-            finally:
-                examples.unpersist()
+            classifier = LinearClassifier.fit(examples, len(vocabulary), list(weights))
         return cls(vocabulary, classifier, settings, n_train)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -80,8 +78,8 @@ class SentimentModel:
         record = files.read_json(spark, f"{folder}/model.json")
         vocabulary = files.read_arrow(spark, f"{folder}/vocabulary.parquet")
         classifier = files.read_arrow(spark, f"{folder}/classifier.parquet")
-        stamps = {part.schema.metadata[b"model_id"].decode() for part in (vocabulary, classifier)}
-        if stamps != {record["model_id"]}:
+        stamps = {part.schema.metadata.get(b"model_id") for part in (vocabulary, classifier)}
+        if stamps != {record["model_id"].encode()}:
             raise ValueError(f"{folder} holds parts of different models")
         return cls(
             Vocabulary.from_arrow(vocabulary),
@@ -138,15 +136,11 @@ class SentimentModel:
         return rows.withColumn("features", self.vocabulary.features(text))
 
 
-def loss_curve(train: DataFrame, test: DataFrame, settings: Settings) -> list[Losses]:
-    """Boost on ``train`` and measure both sets before the first boosting round and after each."""
-    vocabulary, weights, n_train = _describe(train, settings)
-    rows = train.withColumn("is_train", F.lit(True)).unionByName(
-        test.withColumn("is_train", F.lit(False))
-    )
-    examples = _examples(rows, vocabulary, weights, n_train, "is_train")
-    held_out = examples.withColumn("weight", F.when(F.col("is_train"), F.col("weight")).otherwise(0))
-    return boost(held_out, len(vocabulary), settings)[1]
+def loss_curve(rows: DataFrame, is_train: Column, settings: Settings) -> list[Losses]:
+    """Boost on some rows; measure them and the others before each boosting round and at the end."""
+    vocabulary, weights, n_train = _describe(rows.where(is_train), settings)
+    examples = _examples(rows, vocabulary, F.when(is_train, _weight(weights)).otherwise(0), n_train)
+    return boost(examples, len(vocabulary), settings)[1]
 
 
 def _describe(rows: DataFrame, settings: Settings) -> tuple[Vocabulary, dict[int, float], int]:
@@ -159,19 +153,19 @@ def _describe(rows: DataFrame, settings: Settings) -> tuple[Vocabulary, dict[int
     return vocabulary, {c.category: c.weight for c in classes}, sum(c.n_rows for c in classes)
 
 
-def _examples(
-    rows: DataFrame, vocabulary: Vocabulary, weights: dict[int, float], n_rows: int, *carried: str
-) -> DataFrame:
-    """Rows of ``features``, ``category`` and ``weight``, evenly spread over the training tasks."""
+def _weight(weights: dict[int, float]) -> Column:
+    return F.lit([weights.get(value, 0.0) for value in CLASSES])[F.col("category") - min(CLASSES)]
+
+
+def _examples(rows: DataFrame, vocabulary: Vocabulary, weight: Column, n_rows: int) -> DataFrame:
+    """Rows of ``features``, ``category`` and ``weight``, evenly spread over the training tasks.
+
+    They are stored first, or every task of every pass would carry the vocabulary in its lineage.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
         min(cores, n_rows // _FEWEST_ROWS_PER_TASK + 2), math.ceil(n_rows / _MOST_ROWS_PER_TASK)
     )
-    by_class = F.lit([weights.get(value, 0.0) for value in CLASSES])
-    return (
-        rows.select("normalised_text", "category", *carried)
-        .repartition(n_tasks)
-        .withColumn("features", vocabulary.features(F.col("normalised_text")))
-        .withColumn("weight", by_class[F.col("category") - min(CLASSES)])
-        .drop("normalised_text")
-    )
+    features = vocabulary.features(F.col("normalised_text"))
+    examples = rows.select(features.alias("features"), "category", weight.alias("weight"))
+    return materialise(examples, "examples").repartition(n_tasks)

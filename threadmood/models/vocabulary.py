@@ -114,7 +114,7 @@ class Vocabulary:
                 lambda norm: F.transform(cells, lambda c: cell(c["term_index"], c["weight"] / norm)),
             )
 
-        counts = tally(self.known_terms(normalised))
+        counts = tally(F.sort_array(self.known_terms(normalised)))
         raw = F.transform(counts, lambda c: cell(c["item"], c["n"] * idf[c["item"]]))
         return let(raw, of_unit_length)
 

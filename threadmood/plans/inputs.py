@@ -1,7 +1,9 @@
 """Inputs that several jobs prepare in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadmood.functions.videos import video_id_of
 from threadmood.models.sentiment_model import SentimentModel
 from threadmood.operators.corpus import clean_rows, split_at_random, split_by_hash
 from threadmood.operators.normalising import Lexicon
@@ -10,6 +12,12 @@ from threadmood.sources.tables import read_table
 from threadmood.workspace import materialise, new_folder
 
 
+def read_visits(spark: SparkSession, data_dir: str, host: str) -> DataFrame:
+    """The visits with the ``video_id`` of their URL, null if that is not a watch page."""
+    visits = read_table(spark, data_dir, "tab_visits")
+    return visits.withColumn("video_id", video_id_of(F.col("tab_url"), host))
+
+
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable, distinct rows of the labelled corpus."""
     return clean_rows(read_table(spark, data_dir, "labelled_comments"))

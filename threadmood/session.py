@@ -7,22 +7,38 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+SQL_DEFAULTS = {
     # Text work costs far more per byte than a plain scan, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # In JSON, the last of two equally named members wins; the parser has no option of its own.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session tuned for these jobs. They give the same results on any other session."""
+    """Start a session for these jobs. They give the same results on any other session."""
     builder = SparkSession.builder.appName("threadmood")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set each of ``SQL_DEFAULTS`` that the session has no value for."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.session import apply_defaults
+
 SCHEMAS = {
     "labelled_comments": "row_id bigint, clean_comment string, category int",
     "label_files": "file_id bigint, file_name string, received_at timestamp, csv_text string",
@@ -38,6 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
+    apply_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadmood.operators.deliveries import Arrivals
+from threadmood.session import apply_defaults
 from threadmood.sources import files
 from threadmood.sources.tables import SCHEMAS
 
@@ -39,6 +40,7 @@ class Inbox:
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """The rows of the folder and its subfolders as a stream with the table's declared schema."""
+        apply_defaults(spark)
         files.make_folder(spark, self.path)
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
         return reader.load(self.path, recursiveFileLookup=True, **_FILE_OPTIONS)
