@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.arrays import constant
+from threadmood.functions.times import EXACT_TIMES
 
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 20_000
@@ -54,7 +55,7 @@ def sampled_slices(
         return None
     position = F.struct(*columns)
     positions = rows.select(*columns)
-    sample = positions.sample(n_cuts / n_rows, seed=0).select(F.to_json(position))
+    sample = positions.sample(n_cuts / n_rows, seed=0).select(F.to_json(position, EXACT_TIMES))
     drawn = [json.loads(row[0]) for row in sample.collect()]
     cuts = F.sort_array(constant(drawn, f"array<{positions.schema.simpleString()}>"))
     steps = [2**power for power in reversed(range(len(drawn).bit_length()))]

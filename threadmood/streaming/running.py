@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmood.functions.times import EXACT_TIMES
 from threadmood.operators.deliveries import Arrivals
 from threadmood.session import apply_defaults
 from threadmood.sources import files
@@ -26,7 +27,6 @@ STREAM_DEFAULTS = {
 REPLAY_DELIVERIES = 3
 
 _ROWS_PER_STATE_PARTITION = 5_000_000
-_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 _starting = threading.Lock()
 
 
@@ -43,13 +43,13 @@ class Inbox:
         apply_defaults(spark)
         files.make_folder(spark, self.path)
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
-        return reader.load(self.path, recursiveFileLookup=True, **_FILE_OPTIONS)
+        return reader.load(self.path, recursiveFileLookup=True, **EXACT_TIMES)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Land rows in the subfolder ``name``, unless that delivery has been made already."""
         marker = f"{self.path}/{name}/_DELIVERED"
         if not files.exists(rows.sparkSession, marker):
-            rows.write.save(f"{self.path}/{name}", self.file_format, "overwrite", **_FILE_OPTIONS)
+            rows.write.save(f"{self.path}/{name}", self.file_format, "overwrite", **EXACT_TIMES)
             files.write_bytes(rows.sparkSession, marker, b"")
 
 
