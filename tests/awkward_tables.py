@@ -14,10 +14,10 @@ LEMMAS = {"dogs": "dog", "cans": "can", "lenses": "lens", "lens": "len", "does":
 PIECES = [
     *"the THE the, a b I don't not but yet dogs dogs. dog cans lenses lens does cat cats".split(),
     *"glass glas glasses boxes box women woman stories story wolves wolf 42 42s 4k s".split(),
-    *["café", "İstanbul", "Kelvin", "😀", "!!!", 'say "so"', "back\\slash", "a,b", "null"],
+    *["café", "İstanbul", "\u212aelvin", "😀", "!!!", 'say "so"', "back\\slash", "a,b", "null"],
 ]
-GAPS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", "﻿", "​", "　"]
-WHOLE_TEXTS = [None, "", " ", "\x1c ", "NA", " NA", "null", "Null", "#N/A N/A", "the a", "\\"]
+GAPS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", "\ufeff", "\u200b", "\u3000"]
+WHOLE_TEXTS = [None, "", " ", "\x1c\u2003", "NA", " NA", "null", "Null", "#N/A N/A", "the a", "\\"]
 
 TIMES = [
     None,

@@ -61,6 +61,6 @@ def test_logging_a_run_again_adds_nothing(spark, awkward_data, in_batches, tmp_p
 
 def test_a_refresh_without_new_files_keeps_every_term(in_batches, tmp_path):
     parts = [slice(0, None)] * 2
-    changes = in_batches(features.refresh_vocabulary, "label_files", lambda r: r[0], parts).collect()
-    assert all(row.outcome == "kept" and row.old_idf == row.new_idf for row in changes)
+    changes = in_batches(features.refresh_vocabulary, "label_files", lambda r: r[0], parts)
+    assert all(row.outcome == "kept" and row.old_idf == row.new_idf for row in changes.collect())
     assert len(list(tmp_path.glob("out/vocabularies/version=*/vocabulary.parquet"))) == 3

@@ -30,7 +30,8 @@ def test_running_totals_equal_a_sequential_sum(rows, frame, rows_per_slice):
         totals[name] += amount
         expected[row_id] = totals[name]
     slices = ordering.sampled_slices(frame, ["name", "at", "id"], rows_per_slice)
-    summed = ordering.running_totals(frame, ["name"], ["at", "id"], {"sum": F.col("amount")}, slices)
+    amounts = {"sum": F.col("amount")}
+    summed = ordering.running_totals(frame, ["name"], ["at", "id"], amounts, slices)
     assert sorted(rows_of(summed.select("id", "sum"))) == sorted(expected.items())
 
 

@@ -64,9 +64,10 @@ def test_a_job_does_not_start_from_unusable_settings(spark, tmp_path, text):
 
 def test_runs_are_ranked_within_their_name_with_ties_by_id(spark, tmp_path):
     names = {"b": "m", "B": "m", "c": "m", "d": "M", "without pairs": "m"}
-    listed = [(run, name, moment(), COMPLETE if run == "c" else None, None) for run, name in names.items()]
+    params = {"c": COMPLETE}
+    listed = [(run, name, moment(), params.get(run), None) for run, name in names.items()]
     guesses = {"b": (1, 1), "B": (0, 0), "c": (0, 1), "d": (1, 0), "unlisted": (0, 1)}
-    pairs = [(run, actual, guess) for run, two in guesses.items() for actual, guess in enumerate(two)]
+    pairs = [(run, *pair) for run, two in guesses.items() for pair in enumerate(two)]
     numbered = [(n, *pair) for n, pair in enumerate([*pairs, ("b", None, 1)])]
     data = write_tables(tmp_path, model_runs=listed, holdout_pairs=numbered)
     unknown = (None,) * 4

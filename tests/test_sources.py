@@ -17,7 +17,7 @@ from threadmood.sources.stored import StoredTable
 def scrambled_texts(n):
     """Made-up texts of the characters that CSV dialects trip over."""
     rng = random.Random(11)
-    pieces = ["a", "é", "😀", " ", "\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", "#", "\0", "﻿"]
+    pieces = ["a", "é", "😀", " ", "\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", "#", "\0", "\ufeff"]
     return ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(n)] + ['x"\n' * 50_000]
 
 
@@ -31,7 +31,8 @@ def test_csv_keeps_every_character(spark, tmp_path):
 def test_delivered_files_give_back_what_a_csv_writer_wrote(spark, line_end):
     records = [(text, n % 3 - 1) for n, text in enumerate(scrambled_texts(1500))]
     content = io.StringIO()
-    csv.writer(content, lineterminator=line_end).writerows([("clean_comment", "category"), *records])
+    writer = csv.writer(content, lineterminator=line_end)
+    writer.writerows([("clean_comment", "category"), *records])
     parsed = parse_files(spark.createDataFrame([(content.getvalue(),)], "csv_text string"))
     assert rows_of(parsed.orderBy("record_no").select("clean_comment", "category")) == records
 

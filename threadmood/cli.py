@@ -42,7 +42,7 @@ _OPTIONS = {
     "out_dir": "folder to write to and resume from; by default a new one in spark.checkpoint.dir",
     "params": "YAML parameter file; by default the package's own",
     "corpus": "labelled Parquet table or header CSV; by default the table in the data folder",
-    "model_dir": "folder of a saved model; by default one is fitted on the labelled corpus first",
+    "model_dir": "folder of a saved model; by default the one in the output folder, or a new one",
     "learner": "'linear' or 'boosted'",
     "host": "host name of the video site",
     "inbox": "folder to watch; by default the table in the data folder is replayed",
@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=parameter.default,
                 help=_OPTIONS[parameter.name],
             )
-        command.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
+        command.add_argument("--save", help="new Parquet folder to write the result to")
     return parser
 
 

@@ -51,10 +51,9 @@ def tally(items: Column) -> Column:
 
     def count(values: Column) -> Column:
         ones = F.array_repeat(F.lit(1), F.size(values))
+        each_once = F.arrays_zip(values.alias("item"), ones.alias("n"))
         has_no_repeats = F.size(F.array_distinct(values)) == F.size(values)
-        return F.when(has_no_repeats, F.arrays_zip(values.alias("item"), ones.alias("n"))).otherwise(
-            let(F.sort_array(values), _run_lengths)
-        )
+        return F.when(has_no_repeats, each_once).otherwise(let(F.sort_array(values), _run_lengths))
 
     return let(items, count)
 

@@ -35,9 +35,8 @@ SHORTLIST_SIZE = 20
 
 _N_CLASSES = len(CLASSES)
 _BATCHES_PER_BLOCK = 20
-# New trees travel with each pass until this many are due; then they are added to the blocks.
-_TREES_PER_UPDATE = 12 * _N_CLASSES
-_TREES_PER_CHECKPOINT = 5 * _TREES_PER_UPDATE
+_TREES_PER_UPDATE = 8 * _N_CLASSES
+_UPDATES_PER_CHECKPOINT = 6
 _MERGE_FAN_IN = 32
 # Sums of multiples of this step are exact, so partitioning has no effect on the model.
 _GRADIENT_STEP = 2.0**-20
@@ -139,34 +138,25 @@ def boost(
     ship_package(spark)
     shared_root(spark)
     packed = examples.select("features", "category", "weight").mapInArrow(_pack, "block binary")
-    blocks = _keep(packed.rdd.map(lambda row: pickle.loads(row.block)), durably=True)
-    tests = spark.sparkContext.broadcast(_usable_tests(blocks, n_terms))
-    forest, curve, n_added = [], [], 0
-
-    def run_pass(shortlists: list[np.ndarray]) -> _Sums:
-        measure = partial(_measure, due=forest[n_added:], tests=tests, shortlists=shortlists)
-        return _total(blocks.map(measure), _Sums.plus)
-
+    blocks = _Blocks(packed.rdd.map(lambda row: pickle.loads(row.block)))
+    forest, curve = [], []
     try:
-        sums = run_pass([])
+        tests = spark.sparkContext.broadcast(_usable_tests(blocks, n_terms))
+        sums = blocks.total(partial(_measure, tests=tests, shortlists=[]), _Sums.plus)
         for _ in range(settings.n_estimators):
             shortlists = sums.shortlists(tests.value)
-            sums = run_pass(shortlists)
+            sums = blocks.total(partial(_measure, tests=tests, shortlists=shortlists), _Sums.plus)
             curve.append(sums.mean_losses())
-            forest += [
+            grown = [
                 trees.grow_tree(shortlist, *groups, settings.max_depth, settings.learning_rate)
                 for shortlist, groups in zip(shortlists, sums.by_pattern)
             ]
-            if len(forest) % _TREES_PER_UPDATE == 0:
-                updated = blocks.map(partial(_Block.after, due=forest[n_added:]))
-                _keep(updated, durably=len(forest) % _TREES_PER_CHECKPOINT == 0)
-                blocks.unpersist()
-                blocks, n_added = updated, len(forest)
-        curve.append(run_pass([]).mean_losses())
+            blocks.add(grown)
+            forest += grown
+        sums = blocks.total(partial(_measure, tests=tests, shortlists=[]), _Sums.plus)
     finally:
-        blocks.unpersist()
-        tests.unpersist()
-    return BoostedClassifier(forest), curve
+        blocks.release()
+    return BoostedClassifier(forest), [*curve, sums.mean_losses()]
 
 
 class _Block(NamedTuple):
@@ -181,6 +171,47 @@ class _Block(NamedTuple):
         return self._replace(scores=_add_trees(self.scores, self.index, due))
 
 
+class _Blocks:
+    """All examples, cached on the executors, under a model that keeps growing.
+
+    New trees travel with each pass until enough are due to be worth caching new scores. Now and
+    then the blocks are also checkpointed, which bounds what a lost executor has to compute again.
+    """
+
+    def __init__(self, blocks: RDD) -> None:
+        self._generations: list[RDD] = []
+        self._due: list[Tree] = []
+        self._n_updates = 0
+        self._cache(blocks)
+
+    def add(self, grown: list[Tree]) -> None:
+        self._due = self._due + grown
+        if len(self._due) >= _TREES_PER_UPDATE:
+            self._cache(self._current())
+            self._due = []
+
+    def total(self, measure: Callable[[_Block], Any], plus: Callable) -> Any:
+        """Add up one measurement per block, in as many levels as keep each merge small."""
+        parts = self._current().map(measure)
+        depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))
+        result = parts.treeReduce(plus, depth) if depth > 1 else parts.reduce(plus)
+        self.release(keep=1)
+        return result
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._generations) > keep:
+            self._generations.pop(0).unpersist()
+
+    def _current(self) -> RDD:
+        return self._generations[-1].map(partial(_Block.after, due=self._due))
+
+    def _cache(self, blocks: RDD) -> None:
+        self._generations.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        self._n_updates += 1
+
+
 class _Sums(NamedTuple):
     """What one pass finds. Gradient and curvature are summed for each class in turn."""
 
@@ -200,7 +231,7 @@ class _Sums(NamedTuple):
         """For each class, the best test of each of the terms that gain most."""
         chosen = []
         for by_test, overall in zip(self.by_test, self.overall):
-            order = np.argsort(-trees.split_gains(by_test, overall), kind="stable")
+            order = np.argsort(-trees.split_gains(by_test, overall[:, None]), kind="stable")
             leading = tests[order[: SHORTLIST_SIZE * len(THRESHOLDS)]]
             _, best_of_term = np.unique(leading // len(THRESHOLDS), return_index=True)
             chosen.append(leading[np.sort(best_of_term)[:SHORTLIST_SIZE]])
@@ -208,7 +239,8 @@ class _Sums(NamedTuple):
 
     def mean_losses(self) -> Losses:
         n_train, n_test, weight, train, test = self.losses.tolist()
-        train_loss, test_loss = train / weight if n_train else None, test / n_test if n_test else None
+        train_loss = train / weight if n_train else None
+        test_loss = test / n_test if n_test else None
         return Losses(int(n_train), int(n_test), train_loss, test_loss)
 
 
@@ -224,38 +256,20 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _keep(blocks: RDD, durably: bool) -> RDD:
-    """Cache the blocks. A checkpoint also bounds what a lost executor has to compute again."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    if durably:
-        blocks.checkpoint()
-    if blocks.count() == 0:
-        raise ValueError("boosting needs at least one example")
-    return blocks
-
-
-def _total(parts: RDD, plus: Callable) -> Any:
-    """Add up one value per block, in as many levels as keep each merge small."""
-    depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))
-    return parts.treeReduce(plus, max(depth, 1))
-
-
-def _usable_tests(blocks: RDD, n_terms: int) -> np.ndarray:
+def _usable_tests(blocks: _Blocks, n_terms: int) -> np.ndarray:
     """The tests that enough training rows pass to fill a leaf, without equivalent ones."""
 
     def count_passing(block: _Block) -> np.ndarray:
         every_test = np.arange(n_terms * len(THRESHOLDS), dtype=np.int32)
         return _sum_by_test(block.index, every_test, (block.weights > 0)[None, :])[0]
 
-    counts = _total(blocks.map(count_passing), np.add).reshape(n_terms, len(THRESHOLDS))
+    counts = blocks.total(count_passing, np.add).reshape(n_terms, len(THRESHOLDS))
     is_stricter = np.diff(counts, axis=1, prepend=np.inf) < 0
     return np.flatnonzero(is_stricter & (counts >= trees.MIN_LEAF_ROWS)).astype(np.int32)
 
 
-def _measure(
-    block: _Block, due: Sequence[Tree], tests: Broadcast, shortlists: list[np.ndarray]
-) -> _Sums:
-    index, classes, weights, scores = block.after(due)
+def _measure(block: _Block, tests: Broadcast, shortlists: list[np.ndarray]) -> _Sums:
+    index, classes, weights, scores = block
     is_train = weights > 0
     is_class = classes == np.arange(_N_CLASSES)[:, None]
     centred = scores - scores.max(axis=0)

@@ -72,6 +72,11 @@ class SentimentModel:
         }
         files.write_json(spark, f"{folder}/model.json", record)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a model has been saved to the folder."""
+        return files.exists(spark, f"{folder}/model.json")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":
         """Read a saved model, failing if a part is missing or comes from another model."""

@@ -5,6 +5,7 @@ A *test* asks whether one term's weight exceeds one of ``THRESHOLDS``, and is nu
 gradient, the curvature and the number of the rows summed.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -69,9 +70,9 @@ class Tree(NamedTuple):
         """The leaf of every row, and how many rows each split moved."""
         leaves = np.zeros(index.n_rows, np.uint8)
         n_moved = []
-        for split, (parent, rows) in enumerate(zip(self.parents.tolist(), index.passing(self.tests))):
+        for leaf, parent, rows in zip(count(1), self.parents.tolist(), index.passing(self.tests)):
             moved = rows[leaves[rows] == parent]
-            leaves[moved] = split + 1
+            leaves[moved] = leaf
             n_moved.append(len(moved))
         return leaves, n_moved
 
@@ -94,15 +95,7 @@ def _merit(sums: np.ndarray) -> np.ndarray:
 
 def split_gains(passing: np.ndarray, total: np.ndarray) -> np.ndarray:
     """How much each test would lower the penalised loss of a leaf with the sums ``total``."""
-    return _merit(passing) + _merit(total[:, None] - passing) - _merit(total)
-
-
-class _Leaf(NamedTuple):
-    groups: np.ndarray
-    depth: int
-    value: float
-    gain: float
-    choice: int
+    return _merit(passing) + _merit(total - passing) - _merit(total)
 
 
 def grow_tree(
@@ -113,29 +106,31 @@ def grow_tree(
     Bit ``i`` of a group's pattern is its answer to ``tests[i]``. A ``max_depth`` below 1 sets no
     limit.
     """
-    answers = ((patterns[:, None] >> np.arange(len(tests))) & 1).astype(np.float64)
-
-    def examine(groups: np.ndarray, depth: int) -> _Leaf:
-        own = sums[:, groups]
-        total, passing = own.sum(axis=1), own @ answers[groups]
-        value = learning_rate * _best_value(total)
-        if len(tests) == 0 or 0 < max_depth <= depth:
-            return _Leaf(groups, depth, value, 0.0, 0)
-        is_allowed = np.minimum(passing[2], total[2] - passing[2]) >= MIN_LEAF_ROWS
-        gains = split_gains(passing, total) * is_allowed
-        return _Leaf(groups, depth, value, gains.max(), gains.argmax())
-
-    leaves = [examine(np.arange(len(patterns)), 0)]
-    parents, chosen, shifts = [], [], []
-    while len(leaves) < MAX_LEAVES:
-        parent, leaf = max(enumerate(leaves), key=lambda numbered: numbered[1].gain)
-        if leaf.gain <= 0:
+    # A last test that every row passes gives each leaf's own sums beside those of its splits.
+    answers = np.ones((len(patterns), len(tests) + 1))
+    answers[:, :-1] = (patterns[:, None] >> np.arange(len(tests))) & 1
+    passing = np.zeros((3, MAX_LEAVES, len(tests) + 1))
+    passing[:, 0] = sums @ answers
+    totals = passing[:, :, -1:]
+    depths = np.zeros((MAX_LEAVES, 1))
+    members, parents, chosen, sides = [np.arange(len(patterns))], [], [], []
+    for leaf in range(1, MAX_LEAVES):
+        is_allowed = np.minimum(passing[2], totals[2] - passing[2]) >= MIN_LEAF_ROWS
+        if max_depth > 0:
+            is_allowed &= depths < max_depth
+        gains = split_gains(passing, totals) * is_allowed
+        parent, choice = divmod(gains.argmax(), gains.shape[1])
+        if gains[parent, choice] <= 0:
             break
-        passes = answers[leaf.groups, leaf.choice] > 0
-        leaves[parent] = examine(leaf.groups[~passes], leaf.depth + 1)
-        leaves.append(examine(leaf.groups[passes], leaf.depth + 1))
+        passes = answers[members[parent], choice] > 0
+        members.append(members[parent][passes])
+        members[parent] = members[parent][~passes]
+        passing[:, leaf] = sums[:, members[leaf]] @ answers[members[leaf]]
+        passing[:, parent] -= passing[:, leaf]
+        depths[[parent, leaf]] = depths[parent] + 1
         parents.append(parent)
-        chosen.append(tests[leaf.choice])
-        shifts.append(leaves[-1].value - leaves[parent].value)
-    values = np.array([leaf.value for leaf in leaves])
-    return Tree(np.array(parents, np.int32), np.array(chosen, np.int32), values, np.array(shifts))
+        chosen.append(choice)
+        sides.append(totals[:, [parent, leaf], 0])
+    stayed, moved = learning_rate * _best_value(np.reshape(sides, (-1, 3, 2)).transpose(1, 2, 0))
+    values = learning_rate * _best_value(totals[:, : len(members), 0])
+    return Tree(np.array(parents, np.int32), tests[chosen], values, moved - stayed)

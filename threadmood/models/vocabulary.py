@@ -1,6 +1,7 @@
 """The terms that a model knows, and TF-IDF features over them."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -87,7 +88,7 @@ class Vocabulary:
         return self.entries["term"].to_pylist()
 
     @cached_property
-    def index_of(self):
+    def index_of(self) -> Callable[[Column], Column]:
         """A lookup from a term to its index, null for unknown terms."""
         return dictionary({term: index for index, term in enumerate(self.terms)}, "int")
 
@@ -107,12 +108,12 @@ class Vocabulary:
         def cell(term_index: Column, weight: Column) -> Column:
             return F.struct(term_index.alias("term_index"), weight.alias("weight"))
 
+        def divided(cells: Column, by: Column) -> Column:
+            return F.transform(cells, lambda c: cell(c["term_index"], c["weight"] / by))
+
         def of_unit_length(cells: Column) -> Column:
             squares = F.aggregate(cells, F.lit(0.0), lambda s, c: s + c["weight"] * c["weight"])
-            return let(
-                F.sqrt(squares),
-                lambda norm: F.transform(cells, lambda c: cell(c["term_index"], c["weight"] / norm)),
-            )
+            return let(F.sqrt(squares), lambda length: divided(cells, length))
 
         counts = tally(F.sort_array(self.known_terms(normalised)))
         raw = F.transform(counts, lambda c: cell(c["item"], c["n"] * idf[c["item"]]))

@@ -141,7 +141,7 @@ def class_balance(rows: DataFrame) -> DataFrame:
 def leaked_texts(rows: DataFrame) -> DataFrame:
     """Non-empty normalised texts on both sides of the split, with the test rows they give away."""
     given_away = sum(
-        F.when(F.bool_or(_on_side("train", value)), F.count_if(_on_side("test", value))).otherwise(0)
+        F.count_if(_on_side("test", value)) * F.bool_or(_on_side("train", value)).cast("int")
         for value in CLASSES
     )
     # Counting empty texts as untrained, rather than filtering them, normalises each row only once.

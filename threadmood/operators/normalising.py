@@ -1,8 +1,11 @@
 """Text normalisation, the same for training and scoring."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +102,25 @@ class Lexicon:
         return keyed.join(texts, "_text_key", "left").drop("_text_key")
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's own English stop list, for a lexicon that has no other."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame(pa.table({"word": sorted(set(listed))}))
+
+
+def build_lemmas(rows: DataFrame, text: str, lemmatise: Callable[[str], str]) -> DataFrame:
+    """A lemma dictionary for some texts from any Python lemmatiser, asked once per token."""
+
+    @F.arrow_udf("string")
+    def base_forms(forms: pa.Array) -> pa.Array:
+        return pa.array(map(lemmatise, forms.to_pylist()), pa.string())
+
+    forms = rows.select(F.explode(tokens(F.col(text))).alias("word_form")).distinct()
+    # Unless told otherwise, Spark moves the filter, and with it the lemmatiser, before the shuffle.
+    lemmatised = forms.withColumn("lemma", base_forms.asNondeterministic()("word_form"))
+    return lemmatised.where(F.col("lemma") != F.col("word_form"))
+
+
 def count_tokens(rows: DataFrame, text: str) -> DataFrame:
     """Each ``token`` of the texts with its occurrences ``n`` and the texts that hold it."""
     return (

@@ -75,8 +75,9 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the group's rows up to and including this one.
 
-    ``slices`` must never fall along ``order``, and the group columns must not be null. Each slice
-    is summed by its own task; only one subtotal per slice is brought together for a group.
+    ``slices`` must cut the rows, sorted by group and order, into a bounded number of rising runs,
+    as :func:`sampled_slices` does. Each slice of a group is summed by its own task, and then gets
+    what the slices before it add up to.
     """
 
     def summed_within(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,17 +90,20 @@ def running_totals(
     keys = [*group, "_slice"]
     sliced = rows.withColumn("_slice", slices)
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(before).alias(name) for name in amounts))
+    # Only the group that a cut runs through carries anything over it: at most one row per slice.
     carried = (
         sliced.groupBy(*keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, *(F.sum(name).over(before).alias(f"_{name}") for name in amounts))
-        .dropna(how="all", subset=[f"_{name}" for name in amounts])
+        .select(F.struct(*keys), F.when(F.count("*").over(before) > 0, carry))
+        .toDF("_keys", "_carry")
+        .dropna(subset="_carry")
     )
     return (
         summed_within(sliced, keys)
-        .join(carried, keys, "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts})
-        .drop("_slice", *(f"_{name}" for name in amounts))
+        .join(F.broadcast(carried), F.struct(*keys) == F.col("_keys"), "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in amounts})
+        .drop("_slice", "_keys", "_carry")
     )
 
 

@@ -45,7 +45,10 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
         "year": F.substring_index(day, "-", 1),
         "all": F.lit("all"),
     }
-    periods = [F.struct(F.lit(g).alias("grain"), v.alias("period_label")) for g, v in labels.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), label.alias("period_label"))
+        for grain, label in labels.items()
+    ]
     return (
         daily.select("sketch", F.inline(F.array(*periods)))
         .groupBy("grain", "period_label")

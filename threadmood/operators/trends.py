@@ -148,7 +148,7 @@ def score_history(points: DataFrame) -> DataFrame:
     )
 
 
-def video_means(points: DataFrame, count: str, mean: str) -> DataFrame:
+def _video_means(points: DataFrame, count: str, mean: str) -> DataFrame:
     """Each video's number of points and their unrounded mean, under the given column names."""
     return points.groupBy("video_id").agg(F.count("*").alias(count), F.avg("sentiment").alias(mean))
 
@@ -158,14 +158,18 @@ def budget_bias(points: DataFrame, budget: int) -> DataFrame:
     newest_first = [F.desc("published_ts"), F.desc("point_id")]
     newest = top_per_group(points, ["video_id"], newest_first, budget, "place")
     return (
-        video_means(points, "n_points", "avg_all")
-        .join(video_means(newest, "n_newest", "avg_newest"), "video_id")
+        _video_means(points, "n_points", "avg_all")
+        .join(_video_means(newest, "n_newest", "avg_newest"), "video_id")
         .select("video_id", "n_points", "n_newest", "avg_all", "avg_newest")
         .withColumn("bias", F.col("avg_newest") - F.col("avg_all"))
     )
 
 
 def sample_points(points: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """Draw ``size`` points per video without replacement: those with the lowest seeded hash."""
+    """Draw ``size`` points per video without replacement: those with the lowest seeded hash.
+
+    Each keeps ``n_points``, the number that it was drawn from.
+    """
     lots = points.withColumn("lot", F.xxhash64(F.lit(seed), "point_id"))
-    return top_per_group(lots, ["video_id"], ["lot", "point_id"], size, "draw").drop("lot")
+    drawn = top_per_group(lots, ["video_id"], ["lot", "point_id"], size, "draw").drop("lot")
+    return drawn.join(points.groupBy("video_id").agg(F.count("*").alias("n_points")), "video_id")

@@ -76,18 +76,18 @@ def validate_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_label_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the delivered CSV files in a folder and read that into a typed table and a quarantine."""
+    """Land the delivered CSV files in a folder, and read that into a table and a quarantine."""
     out_dir = out_dir or new_folder(spark, "label-files")
+    folder = f"{out_dir}/delivered"
     deliveries = read_table(spark, data_dir, "label_files").select(
-        "file_id",
         F.format_string("%d.csv", "file_id").alias("file_path"),
         F.col("csv_text").cast("binary").alias("content"),
     )
-    landed = write_files(deliveries, f"{out_dir}/delivered")
-    texts = landed.join(read_files(spark, f"{out_dir}/delivered"), "file_path", "left").select(
-        "file_id", F.coalesce("text", F.lit("")).alias("csv_text")
-    )
-    records = save_with_quarantine(label_files.parse_files(texts), f"{out_dir}/records")
+    empty = write_files(deliveries, folder).where("n_bytes = 0").select("file_path", F.lit(""))
+    file_id = F.substring_index("file_path", ".", 1).cast("bigint")
+    texts = read_files(spark, folder).union(empty).select(file_id, "text")
+    parsed = label_files.parse_files(texts.toDF("file_id", "csv_text"))
+    records = save_with_quarantine(parsed, f"{out_dir}/records")
     return records.select("file_id", "clean_comment", "category")
 
 
@@ -113,13 +113,15 @@ def merge_label_files(spark: SparkSession, data_dir: str, out_dir: str | None =
         no_file = F.lit(None).cast("bigint").alias("first_file_id")
         stored.write(clean_corpus(spark, data_dir).select("clean_comment", "category", no_file))
 
-    waiting = read_table(spark, data_dir, "label_files").join(applied.read(), "file_id", "left_anti")
-    parsed = label_files.parse_files(waiting.drop("file_name"))
-    records = materialise(parsed.withColumn("reason", F.coalesce("reason", corpus.defect())), "labels")
+    deliveries = read_table(spark, data_dir, "label_files").drop("file_name")
+    waiting = deliveries.join(applied.read(), "file_id", "left_anti")
+    reason = F.coalesce("reason", corpus.defect())
+    records = materialise(label_files.parse_files(waiting).withColumn("reason", reason), "records")
+    additions = label_files.new_examples(records.where(F.isnull("reason")), stored.read())
     run_together(
         spark,
-        lambda: quarantine.write(records.where("reason IS NOT NULL")),
-        lambda: stored.write(label_files.new_examples(records.where("reason IS NULL"), stored.read())),
+        lambda: stored.write(additions),
+        lambda: quarantine.write(records.where(F.isnotnull("reason"))),
     )
     applied.write(waiting.select("file_id"))
     return stored.read()

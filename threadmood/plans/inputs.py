@@ -34,16 +34,17 @@ def hash_split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_model(
-    spark: SparkSession, data_dir: str, lexicon: Lexicon, model_dir: str | None
+    spark: SparkSession, data_dir: str, lexicon: Lexicon, model_dir: str | None, out_dir: str
 ) -> SentimentModel:
-    """The model saved in ``model_dir``.
+    """The model saved in ``model_dir`` or, if none is named, in the job's own output folder.
 
-    Without one, a linear model is first trained on the corpus's training split and saved.
+    If that has none yet, a linear model is trained on the corpus's training split and saved there,
+    so that a resumed job goes on with the same one.
     """
-    if model_dir is None:
-        model_dir = new_folder(spark, "model")
+    folder = model_dir or f"{out_dir}/model"
+    if model_dir is None and not SentimentModel.is_saved(spark, folder):
         settings = load_settings(spark)
         split = split_at_random(clean_corpus(spark, data_dir), settings.test_size)
-        train = stored_texts(split.where("split = 'train'"), lexicon)
-        SentimentModel.train(train, settings, "linear").save(spark, model_dir)
-    return SentimentModel.load(spark, model_dir)
+        train = stored_texts(split.where(F.col("split") == "train"), lexicon)
+        SentimentModel.train(train, settings, "linear").save(spark, folder)
+    return SentimentModel.load(spark, folder)

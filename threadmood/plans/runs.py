@@ -46,7 +46,9 @@ def log_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     log.write(entries)
     metrics = log.read().where(F.col("kind") == "metric")
-    return metrics.selectExpr("run_id", "name AS metric_name", "model_name", "value AS metric_value")
+    return metrics.selectExpr(
+        "run_id", "name AS metric_name", "model_name", "value AS metric_value"
+    )
 
 
 def rank_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,10 @@ def rank_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(evaluation.run_quality(_outcomes(spark, data_dir)), "run_id")
         .withColumn("shortfall", 1 - F.round("macro_f1", 9))
     )
-    ranked = number_rows(materialise(rated, "runs"), ["model_name"], ["shortfall", "run_id"], "run_rank")
-    return ranked.select("run_id", "model_name", "run_rank", "macro_f1", "accuracy", "n_pairs", *shown)
+    stored = materialise(rated, "rated-runs")
+    return number_rows(stored, ["model_name"], ["shortfall", "run_id"], "run_rank").select(
+        "run_id", "model_name", "run_rank", "macro_f1", "accuracy", "n_pairs", *shown
+    )
 
 
 def register_model_versions(

@@ -34,7 +34,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def folder_numbers(spark: SparkSession, pattern: str) -> list[int]:
     """For the files that match a glob, the rising numbers of their folders, named ``name=n``."""
     system, location = _locate(spark, pattern)
-    folders = [status.getPath().getParent().getName() for status in system.globStatus(location) or []]
+    matches = system.globStatus(location) or []
+    folders = [match.getPath().getParent().getName() for match in matches]
     return sorted(int(folder.partition("=")[2]) for folder in folders)
 
 

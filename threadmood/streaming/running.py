@@ -1,6 +1,5 @@
 """Watching a folder, running streaming queries on it, and replaying an archive into it."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -26,7 +25,9 @@ STREAM_DEFAULTS = {
 
 REPLAY_DELIVERIES = 3
 
-_ROWS_PER_STATE_PARTITION = 5_000_000
+# Every state partition writes files in every batch, which a small archive need not pay for.
+_FEWEST_STATE_PARTITIONS = 3
+_ROWS_PER_STATE_PARTITION = 50_000
 _starting = threading.Lock()
 
 
@@ -39,7 +40,7 @@ class Inbox:
     file_format: str = "parquet"
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """The rows of the folder and its subfolders as a stream with the table's declared schema."""
+        """The rows of the folder and its subfolders, as a stream with a declared schema."""
         apply_defaults(spark)
         files.make_folder(spark, self.path)
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
@@ -97,10 +98,7 @@ class Flow:
             raise ValueError(f"{inbox.path} holds the replay of another archive")
         state_partitions = min(
             int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-            max(
-                self.spark.sparkContext.defaultParallelism,
-                math.ceil(arrivals.n_rows / _ROWS_PER_STATE_PARTITION),
-            ),
+            _FEWEST_STATE_PARTITIONS + arrivals.n_rows // _ROWS_PER_STATE_PARTITION,
         )
         for number, period in enumerate(arrivals.periods(n_deliveries), 1):
             inbox.deliver(archive.where(period), f"delivery-{number}")
