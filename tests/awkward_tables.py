@@ -16,7 +16,7 @@ PIECES = [
     *"glass glas glasses boxes box women woman stories story wolves wolf 42 42s 4k s".split(),
     *["café", "İstanbul", "\u212aelvin", "😀", "!!!", 'say "so"', "back\\slash", "a,b", "null"],
 ]
-GAPS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", "\ufeff", "\u200b", "\u3000"]
+GAPS = [" ", " ", " ", "  ", "\r\n", *"\n\t\x1f\x85\xa0\ufeff\u200b\u3000"]
 WHOLE_TEXTS = [None, "", " ", "\x1c\u2003", "NA", " NA", "null", "Null", "#N/A N/A", "the a", "\\"]
 
 TIMES = [

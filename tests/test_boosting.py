@@ -3,14 +3,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from tests.support import rows_of
 from threadmood.models import trees
 from threadmood.models.boosting import BoostedClassifier, boost
+from threadmood.models.sparse import SparseRows
 from threadmood.settings import load_settings
 
 N_TERMS = 7
-SCHEMA = "id int, features array<struct<term_index:int,weight:double>>, category int, weight double"
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +29,14 @@ def settings(spark):
     return replace(load_settings(spark), n_estimators=14, max_depth=3, learning_rate=0.3)
 
 
-def examples(spark, present, classes, weights):
-    rows = [
-        (n, [(int(term), 0.3) for term in np.flatnonzero(row)], int(label) - 1, float(weight))
-        for n, (row, label, weight) in enumerate(zip(present, classes, weights))
-    ]
-    return spark.createDataFrame(rows, SCHEMA)
+def sparse(matrix):
+    return SparseRows(*matrix.shape, *matrix.nonzero(), matrix[matrix.nonzero()].astype(float))
+
+
+def examples(spark, matrix, classes, weights):
+    vectors = [Vectors.sparse(len(row), np.flatnonzero(row), row[row > 0]) for row in matrix]
+    rows = zip(vectors, (classes - 1).tolist(), weights.tolist())
+    return spark.createDataFrame(rows, ["features", "category", "weight"])
 
 
 @pytest.fixture(scope="module")
@@ -68,12 +70,11 @@ def textbook_scores(present, classes, weights, settings):
     return scores.T
 
 
-def test_distributed_boosting_equals_an_exhaustive_search(spark, data, settings, fitted):
+def test_distributed_boosting_equals_an_exhaustive_search(data, settings, fitted):
     classifier, curve = fitted
     reloaded = BoostedClassifier.from_arrow(classifier.to_arrow())
-    scored = reloaded.with_scores(examples(spark, *data)).select("id", "scores")
     expected = textbook_scores(*data, settings)
-    np.testing.assert_allclose([s for _, s in sorted(rows_of(scored))], expected, atol=1e-4)
+    np.testing.assert_allclose(reloaded.scores(sparse(data[0])).T, expected, atol=1e-4)
 
     _, classes, weights = data
     losses = np.log(np.exp(expected).sum(axis=1)) - expected[np.arange(len(classes)), classes]
@@ -89,18 +90,17 @@ def test_neither_partitions_nor_held_out_labels_change_the_trees(spark, data, se
     assert other.to_arrow().equals(fitted[0].to_arrow())
 
 
-def test_the_deciding_term_has_the_largest_effect(spark, data, fitted):
-    effects = dict(rows_of(fitted[0].term_effects(examples(spark, *data))))
-    assert min(effects, key=lambda term: effects[term][1]) == 0
+def test_the_deciding_term_has_the_largest_effect(data, fitted):
+    _, on_neutral, _ = fitted[0].effects(sparse(data[0]))
+    assert on_neutral.argmin() == 0
 
 
 def test_trees_tell_light_from_heavy_occurrences(spark, settings):
-    weights = {-1: 0.1, 0: 0.25, 1: 0.9}
-    rows = [(n, [(0, weights[n % 3 - 1])], n % 3 - 1, 1.0) for n in range(90)]
-    frame = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    classes = np.arange(90) % 3
+    matrix = np.array([[0.1], [0.25], [0.9]])[classes]
+    frame = examples(spark, matrix, classes, np.ones(90)).repartition(40)
     classifier, _ = boost(frame, 1, replace(settings, n_estimators=2))
-    scored = classifier.with_scores(frame).collect()
-    assert all(np.argmax(row.scores) - 1 == row.category for row in scored)
+    assert (classifier.scores(sparse(matrix)).argmax(axis=0) == classes).all()
 
 
 def test_a_tree_stops_at_its_number_of_leaves():

@@ -26,10 +26,11 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
 
-def test_scoring_needs_no_shuffle_and_no_python(spark, tiny_data, model_dir, plan_of):
+def test_scoring_is_one_pass_without_a_shuffle(spark, tiny_data, model_dir, plan_of):
     model, lexicon = SentimentModel.load(spark, model_dir), Lexicon.read(spark, tiny_data)
     plan = plan_of(model.score_comments(read_table(spark, tiny_data, "video_comments"), lexicon))
-    assert operators(plan, "Exchange") == operators(plan, "Python") == 0
+    assert operators(plan, "Exchange") == operators(plan, "BatchEvalPython") == 0
+    assert operators(plan, "ArrowEvalPython") == 1
     assert plan.count("translate(") == plan.count("regexp_extract_all(") == 1
 
 

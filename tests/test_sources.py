@@ -17,7 +17,7 @@ from threadmood.sources.stored import StoredTable
 def scrambled_texts(n):
     """Made-up texts of the characters that CSV dialects trip over."""
     rng = random.Random(11)
-    pieces = ["a", "é", "😀", " ", "\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", "#", "\0", "\ufeff"]
+    pieces = [*'aé😀 \t,"\\\n\r#\0\ufeff', '""', "\r\n"]
     return ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(n)] + ['x"\n' * 50_000]
 
 

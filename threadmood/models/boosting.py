@@ -23,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadmood.functions.sentiment import CLASSES
 from threadmood.models import trees
+from threadmood.models.sparse import SparseRows
 from threadmood.models.trees import THRESHOLDS, TermIndex, Tree
 from threadmood.settings import Settings
 from threadmood.workspace import shared_root, ship_package
@@ -81,50 +81,19 @@ class BoostedClassifier:
         """One row per tree."""
         return pa.Table.from_pylist([tree._asdict() for tree in self.forest])
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, one per class, to rows with ``features``."""
-        forest = self._share(rows)
-
-        @F.arrow_udf("array<double>")
-        def scores(features: pa.Array) -> pa.Array:
-            start = np.zeros((_N_CLASSES, len(features)))
-            flat = _add_trees(start, TermIndex.of(features), forest.value).T.ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, _N_CLASSES), flat)
-
-        # Spark can't give a UDF an argument with nested lambdas; a generator keeps the two apart.
-        settled = rows.withColumn("features", F.explode(F.array("features")))
-        return settled.withColumn("scores", scores("features"))
-
-    def term_effects(self, rows: DataFrame) -> DataFrame:
-        """Per ``term_index``, what it adds to each class's score over all rows (``effects``).
-
-        A term is credited with a split's shift for every row that the split moves.
-        """
-        forest = self._share(rows)
-
-        def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            split_terms = [tree.tests // len(THRESHOLDS) for tree in forest.value]
-            used = np.unique(np.concatenate(split_terms))
-            effects = np.zeros((_N_CLASSES, len(used)))
-            for batch in batches:
-                index = TermIndex.of(batch["features"])
-                for tree, terms, totals in zip(forest.value, split_terms, cycle(effects)):
-                    np.add.at(totals, used.searchsorted(terms), tree.shifts * tree.route(index)[1])
-            by_term = pa.array(list(effects.T), pa.list_(pa.float64()))
-            yield pa.record_batch({"term_index": used, "effects": by_term})
-
-        summed = F.array(*(F.sum(F.col("effects")[k]) for k in range(_N_CLASSES)))
-        return (
-            rows.select("features")
-            .mapInArrow(attribute, "term_index int, effects array<double>")
-            .groupBy("term_index")
-            .agg(summed.alias("effects"))
-        )
+    def scores(self, features: SparseRows) -> np.ndarray:
+        """Each class's score of each row."""
+        start = np.zeros((_N_CLASSES, features.n_rows))
+        return _add_trees(start, TermIndex.of(features), self.forest)
 
-    def _share(self, rows: DataFrame) -> Broadcast:
-        """Send the trees to the executors; the settings bound their number and size."""
-        ship_package(rows.sparkSession)
-        return rows.sparkSession.sparkContext.broadcast(self.forest)
+    def effects(self, features: SparseRows) -> np.ndarray:
+        """What each term adds to each class's score: a split's shift for every row it moves."""
+        index = TermIndex.of(features)
+        effects = np.zeros((_N_CLASSES, features.n_terms))
+        for tree, of_class in zip(self.forest, cycle(effects)):
+            _, n_moved = tree.route(index)
+            np.add.at(of_class, tree.tests // len(THRESHOLDS), tree.shifts * n_moved)
+        return effects
 
 
 def boost(
@@ -248,7 +217,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in batched(batches, _BATCHES_PER_BLOCK):
         batch = pa.concat_batches(group)
         block = _Block(
-            TermIndex.of(batch["features"]),
+            TermIndex.of(SparseRows.from_vectors(batch["features"])),
             np.searchsorted(CLASSES, batch["category"].to_numpy()).astype(np.int8),
             batch["weight"].to_numpy(),
             np.zeros((_N_CLASSES, len(batch))),

@@ -7,13 +7,11 @@ from typing import Any, ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from threadmood.functions.arrays import constant
 from threadmood.functions.sentiment import CLASSES
+from threadmood.models.sparse import SparseRows
 
 # An elastic net on standardised features. Held-out quality levels off within these iterations.
 _REGRESSION = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 10}
@@ -45,11 +43,8 @@ class LinearClassifier:
         coefficients = np.zeros((len(CLASSES), n_terms))
         if len(seen) > 1 and n_terms > 0:
             label = F.array_position(F.lit(classes), F.col("category")).cast("double") - 1
-            vectors = examples.select(
-                label.alias("label"), _sparse_vector(F.col("features"), n_terms), "weight"
-            )
             regression = LogisticRegression(family="multinomial", weightCol="weight", **_REGRESSION)
-            fitted = regression.fit(vectors)
+            fitted = regression.fit(examples.withColumn("label", label))
             intercepts[seen] = fitted.interceptVector.toArray()
             coefficients[seen] = fitted.coefficientMatrix.toArray()
         return cls(intercepts, coefficients)
@@ -69,41 +64,12 @@ class LinearClassifier:
             }
         )
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, one per class, to rows with ``features``."""
+    def scores(self, features: SparseRows) -> np.ndarray:
+        """Each class's score of each row."""
+        parts = features.weights * self.coefficients[:, features.terms]
+        sums = [np.bincount(features.rows, of_class, features.n_rows) for of_class in parts]
+        return self.intercepts[:, None] + sums
 
-        def score(intercept: float, coefficients: np.ndarray) -> Column:
-            slopes = constant(coefficients.tolist(), "array<double>")
-            return F.aggregate(
-                "features",
-                F.lit(float(intercept)),
-                lambda total, cell: total + cell["weight"] * slopes[cell["term_index"]],
-            )
-
-        return rows.withColumn("scores", F.array(*map(score, self.intercepts, self.coefficients)))
-
-    def term_effects(self, rows: DataFrame) -> DataFrame:
-        """Per ``term_index``, what it adds to each class's score over all rows (``effects``)."""
-        effects = [
-            F.col("mass") * constant(slopes.tolist(), "array<double>")[F.col("term_index")]
-            for slopes in self.coefficients
-        ]
-        return (
-            rows.select(F.inline_outer("features"))
-            .groupBy("term_index")
-            .agg(F.sum("weight").alias("mass"))
-            .dropna(subset="mass")
-            .select("term_index", F.array(*effects).alias("effects"))
-        )
-
-
-def _sparse_vector(cells: Column, size: int) -> Column:
-    """Cells as the ML column ``features``. JSON is Spark's only way to build one in the JVM."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        cells["term_index"].alias("indices"),
-        cells["weight"].alias("values"),
-    )
-    wrapped = F.to_json(F.struct(stored_form.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"].alias("features")
+    def effects(self, features: SparseRows) -> np.ndarray:
+        """What each term adds to each class's score, summed over the rows."""
+        return self.coefficients * np.bincount(features.terms, features.weights, features.n_terms)

@@ -2,12 +2,16 @@
 
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.sentiment import CLASSES, LABELS
+from threadmood.functions.text import words
 from threadmood.models.boosting import BoostedClassifier, Losses, boost
 from threadmood.models.linear import LinearClassifier
 from threadmood.models.vocabulary import Vocabulary
@@ -17,7 +21,7 @@ from threadmood.operators.ordering import top_per_group
 from threadmood.session import run_together
 from threadmood.settings import Settings
 from threadmood.sources import files
-from threadmood.workspace import materialise
+from threadmood.workspace import ship_package
 
 CLASSIFIERS = {kind.learner: kind for kind in (BoostedClassifier, LinearClassifier)}
 
@@ -99,14 +103,21 @@ class SentimentModel:
 
         With ``probabilities``, also ``p_negative``, ``p_neutral`` and ``p_positive``.
         """
+        ship_package(rows.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def score(batch: pa.Array) -> pa.Array:
+            flat = self.classifier.scores(self.vocabulary.weigh(batch)).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(CLASSES)), flat)
+
         scores, highest = F.col("scores"), F.array_max("scores")
         winner = F.array_position(scores, highest).cast("int")
         added = {name: F.element_at(F.lit(list(CLASSES)), winner)}
         if probabilities:
             odds = [F.exp(scores[index] - highest) for index in range(len(CLASSES))]
             added |= {f"p_{n.lower()}": own / sum(odds) for n, own in zip(LABELS.values(), odds)}
-        scored = self.classifier.with_scores(self._with_features(rows))
-        return scored.withColumns(added).drop("features", "scores")
+        scored = rows.withColumn("scores", score(words(F.col("normalised_text"))))
+        return scored.withColumns(added).drop("scores")
 
     def score_comments(self, comments: DataFrame, lexicon: Lexicon) -> DataFrame:
         """Add ``normalised_text`` and ``sentiment`` to rows with a raw ``comment_text``."""
@@ -117,15 +128,27 @@ class SentimentModel:
 
         ``effect`` is what a term adds to the class, against the mean of the three, over all texts.
         """
-        mean = sum(F.col("effects")[index] for index in range(len(CLASSES))) / len(CLASSES)
-        per_class = [
-            F.struct(F.lit(value).alias("category"), (F.col("effects")[i] - mean).alias("effect"))
-            for i, value in enumerate(CLASSES)
-        ]
+        ship_package(rows.sparkSession)
+
+        def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(CLASSES), len(self.vocabulary)))
+            for batch in batches:
+                total += self.classifier.effects(self.vocabulary.weigh(batch["words"]))
+            total -= total.mean(axis=0)
+            classes, terms = total.nonzero()
+            yield pa.record_batch(
+                {
+                    "category": np.take(CLASSES, classes).astype(np.int32),
+                    "term_index": terms.astype(np.int32),
+                    "part": total[classes, terms],
+                }
+            )
+
         effects = (
-            self.classifier.term_effects(self._with_features(rows))
-            .select("term_index", F.inline(F.array(*per_class)))
-            .where(F.col("effect") != 0)
+            rows.select(words(F.col("normalised_text")).alias("words"))
+            .mapInArrow(attribute, "category int, term_index int, part double")
+            .groupBy("category", "term_index")
+            .agg(F.sum("part").alias("effect"))
         )
         strongest_first = [F.desc(F.round(F.abs("effect"), 6)), "term_index"]
         return top_per_group(effects, ["category"], strongest_first, n_terms, "term_rank").select(
@@ -136,10 +159,6 @@ class SentimentModel:
             "effect",
         )
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        text = F.coalesce("normalised_text", F.lit(""))
-        return rows.withColumn("features", self.vocabulary.features(text))
-
 
 def loss_curve(rows: DataFrame, is_train: Column, settings: Settings) -> list[Losses]:
     """Boost on some rows; measure them and the others before each boosting round and at the end."""
@@ -163,14 +182,10 @@ def _weight(weights: dict[int, float]) -> Column:
 
 
 def _examples(rows: DataFrame, vocabulary: Vocabulary, weight: Column, n_rows: int) -> DataFrame:
-    """Rows of ``features``, ``category`` and ``weight``, evenly spread over the training tasks.
-
-    They are stored first, or every task of every pass would carry the vocabulary in its lineage.
-    """
+    """Rows of ``features``, ``category`` and ``weight``, evenly spread over tasks."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
         min(cores, n_rows // _FEWEST_ROWS_PER_TASK + 2), math.ceil(n_rows / _MOST_ROWS_PER_TASK)
     )
-    features = vocabulary.features(F.col("normalised_text"))
-    examples = rows.select(features.alias("features"), "category", weight.alias("weight"))
-    return materialise(examples, "examples").repartition(n_tasks)
+    examples = vocabulary.vectorise(rows).select("features", "category", weight.alias("weight"))
+    return examples.repartition(n_tasks)

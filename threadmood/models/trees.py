@@ -9,8 +9,8 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+
+from threadmood.models.sparse import SparseRows
 
 # Weights lie between 0 and 1, so the same thresholds serve every term.
 THRESHOLDS = (0.0, 0.125, 0.25, 0.5)
@@ -31,16 +31,13 @@ class TermIndex(NamedTuple):
     rows: np.ndarray
 
     @classmethod
-    def of(cls, features: pa.Array) -> "TermIndex":
-        """Index lists of ``(term_index, weight)`` by the strictest test that each cell passes."""
-        cells = features.flatten()
-        level = np.searchsorted(THRESHOLDS, cells.field("weight").to_numpy()) - 1
-        tests = cells.field("term_index").to_numpy() * len(THRESHOLDS) + level
+    def of(cls, features: SparseRows) -> "TermIndex":
+        """Order the cells of a batch by the strictest test that each passes."""
+        tests = features.terms * len(THRESHOLDS) + np.searchsorted(THRESHOLDS, features.weights) - 1
         order = np.argsort(tests, kind="stable")
         distinct, starts = np.unique(tests[order], return_index=True)
-        rows = pc.list_parent_indices(features).to_numpy()[order]
-        offsets = np.append(starts, len(rows))
-        return cls(len(features), *(part.astype(np.int32) for part in (distinct, offsets, rows)))
+        parts = distinct, np.append(starts, len(tests)), features.rows[order]
+        return cls(features.n_rows, *(part.astype(np.int32) for part in parts))
 
     def spans(self, tests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``rows`` the rows that pass each test start and end."""

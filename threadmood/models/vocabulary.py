@@ -5,14 +5,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions import text
-from threadmood.functions.arrays import constant, dictionary, let, tally
+from threadmood.functions.arrays import constant, dictionary, tally
+from threadmood.models.sparse import SparseRows, ngrams
 from threadmood.settings import Settings
 from threadmood.sources import files
+from threadmood.workspace import ship_package
 
 _SCHEMA = pa.schema(
     {
@@ -96,30 +101,47 @@ class Vocabulary:
         """The term with an index; the empty string for ``NO_TERM``."""
         return F.coalesce(F.get(constant(self.terms, "array<string>"), term_index), F.lit(""))
 
-    def known_terms(self, normalised: Column) -> Column:
-        """The index of each occurrence of a vocabulary term in a text."""
-        terms = text.terms(normalised, *self.ngram_range)
-        return F.array_compact(F.transform(terms, self.index_of))
+    def weigh(self, words: pa.Array) -> SparseRows:
+        """The TF-IDF rows, each of length 1, of a batch of texts given as lists of words."""
+        cells = []
+        for rows, terms in ngrams(words, *self.ngram_range):
+            index = pc.index_in(terms, self.entries["term"]).fill_null(NO_TERM).to_numpy()
+            cells.append((rows * len(self) + index)[index != NO_TERM])
+        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, terms = np.divmod(distinct, len(self))
+        weights = counts * self.entries["idf"].to_numpy()[terms]
+        lengths = np.sqrt(np.bincount(rows, weights**2))
+        return SparseRows(len(words), len(self), rows, terms, weights / lengths[rows])
 
-    def features(self, normalised: Column) -> Column:
-        """A text's TF-IDF vector of length 1, as structs ``(term_index, weight)`` in order."""
-        idf = constant(self.entries["idf"].to_pylist(), "array<double>")
+    def vectorise(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` of each ``normalised_text`` as a sparse ML vector.
 
-        def cell(term_index: Column, weight: Column) -> Column:
-            return F.struct(term_index.alias("term_index"), weight.alias("weight"))
+        This is done on Arrow batches because Spark interprets the lambdas of its array functions,
+        which makes the same arithmetic several times slower there.
+        """
+        ship_package(rows.sparkSession)
 
-        def divided(cells: Column, by: Column) -> Column:
-            return F.transform(cells, lambda c: cell(c["term_index"], c["weight"] / by))
+        @F.arrow_udf(VectorUDT())
+        def vectors(words: pa.Array) -> pa.Array:
+            return self.weigh(words).to_vectors()
 
-        def of_unit_length(cells: Column) -> Column:
-            squares = F.aggregate(cells, F.lit(0.0), lambda s, c: s + c["weight"] * c["weight"])
-            return let(F.sqrt(squares), lambda length: divided(cells, length))
-
-        counts = tally(F.sort_array(self.known_terms(normalised)))
-        raw = F.transform(counts, lambda c: cell(c["item"], c["n"] * idf[c["item"]]))
-        return let(raw, of_unit_length)
+        return rows.withColumn("features", vectors(text.words(F.col("normalised_text"))))
 
     def matrix(self, rows: DataFrame, *carried: str) -> DataFrame:
-        """One row per text and term in it; a text without any gets ``NO_TERM`` and weight 0."""
-        cells = rows.select(*carried, F.inline_outer(self.features(F.col("normalised_text"))))
-        return cells.fillna({"term_index": NO_TERM, "weight": 0.0})
+        """One row per text and term in it; a text without any gets ``NO_TERM`` and weight 0.
+
+        ``is_first`` marks one row of each text.
+        """
+        vector = F.unwrap_udt("features")
+        cells = F.posexplode_outer(F.arrays_zip("indices", "values")).alias("place", "cell")
+        return (
+            self.vectorise(rows)
+            .select(*carried, vector["indices"].alias("indices"), vector["values"].alias("values"))
+            .select(*carried, cells)
+            .select(
+                *carried,
+                F.coalesce("cell.indices", F.lit(NO_TERM)).alias("term_index"),
+                F.coalesce("cell.values", F.lit(0.0)).alias("weight"),
+                (F.zeroifnull("place") == 0).alias("is_first"),
+            )
+        )

@@ -7,9 +7,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import word_count
+from threadmood.functions.text import word_count, words
 from threadmood.functions.times import month_label, parse_instant, utc_day
 from threadmood.functions.videos import author_or_unknown
+from threadmood.models.sparse import ngrams
 from threadmood.operators.deliveries import once_each
 from threadmood.workspace import ship_package
 
@@ -70,8 +71,10 @@ def estimate_length_quantiles(comments: DataFrame) -> DataFrame:
     )
 
 
-def frequent_terms(rows: DataFrame, terms: Column, k: int, one_in: int = 1_000_000) -> DataFrame:
-    """The ``k`` most frequent elements of the arrays ``terms``, with an ``est_count`` each.
+def frequent_terms(
+    rows: DataFrame, ngram_range: tuple[int, int], k: int, one_in: int = 1_000_000
+) -> DataFrame:
+    """The ``k`` most frequent terms of ``normalised_text``, with an ``est_count`` each.
 
     Every task counts its own rows by lossy counting (Manku and Motwani, 2002) and forgets the long
     tail of rare terms, which an exact count would have to shuffle. An estimate is never too high,
@@ -82,11 +85,12 @@ def frequent_terms(rows: DataFrame, terms: Column, k: int, one_in: int = 1_000_0
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _LossyCounter(k, one_in)
         for batch in batches:
-            counter.add(batch["terms"].flatten())
+            for _, terms in ngrams(batch["words"], *ngram_range):
+                counter.add(terms)
         yield from counter.finish().to_batches()
 
     return (
-        rows.select(terms.alias("terms"))
+        rows.select(words(F.col("normalised_text")).alias("words"))
         .mapInArrow(count_partition, "term string, n bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("est_count"))

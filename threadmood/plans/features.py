@@ -117,7 +117,7 @@ def vectorise_video_comments(
     lexicon = Lexicon.read(spark, data_dir)
     vocabulary = _saved_vocabulary(spark, data_dir, lexicon, model_dir)
     texts = lexicon.normalise(_comment_texts(spark, data_dir), "comment_text")
-    return vocabulary.matrix(texts, "comment_id")
+    return vocabulary.matrix(texts, "comment_id").drop("is_first")
 
 
 def vocabulary_coverage_by_month(
