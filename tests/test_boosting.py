@@ -90,6 +90,19 @@ def test_neither_partitions_nor_held_out_labels_change_the_trees(spark, data, se
     assert other.to_arrow().equals(fitted[0].to_arrow())
 
 
+def test_training_survives_losing_its_cached_blocks(spark, data, settings, fitted, monkeypatch):
+    grow_tree = trees.grow_tree
+
+    def lose_blocks_and_grow(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return grow_tree(*arguments)
+
+    monkeypatch.setattr(trees, "grow_tree", lose_blocks_and_grow)
+    other, _ = boost(examples(spark, *data).repartition(2), N_TERMS, settings)
+    assert other.to_arrow().equals(fitted[0].to_arrow())
+
+
 def test_the_deciding_term_has_the_largest_effect(data, fitted):
     _, on_neutral, _ = fitted[0].effects(sparse(data[0]))
     assert on_neutral.argmin() == 0

@@ -44,7 +44,11 @@ class LinearClassifier:
         if len(seen) > 1 and n_terms > 0:
             label = F.array_position(F.lit(classes), F.col("category")).cast("double") - 1
             regression = LogisticRegression(family="multinomial", weightCol="weight", **_REGRESSION)
-            fitted = regression.fit(examples.withColumn("label", label))
+            labelled = examples.withColumn("label", label).persist()
+            try:
+                fitted = regression.fit(labelled)
+            finally:
+                labelled.unpersist()
             intercepts[seen] = fitted.interceptVector.toArray()
             coefficients[seen] = fitted.coefficientMatrix.toArray()
         return cls(intercepts, coefficients)

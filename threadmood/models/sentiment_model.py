@@ -163,6 +163,8 @@ class SentimentModel:
 def loss_curve(rows: DataFrame, is_train: Column, settings: Settings) -> list[Losses]:
     """Boost on some rows; measure them and the others before each boosting round and at the end."""
     vocabulary, weights, n_train = _describe(rows.where(is_train), settings)
+    if not n_train:
+        raise ValueError("there are no rows to train on")
     examples = _examples(rows, vocabulary, F.when(is_train, _weight(weights)).otherwise(0), n_train)
     return boost(examples, len(vocabulary), settings)[1]
 
