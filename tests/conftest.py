@@ -14,6 +14,10 @@ from threadmood.settings import load_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Many short queries end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",

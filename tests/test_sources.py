@@ -12,6 +12,7 @@ from threadmood.operators.label_files import parse_files
 from threadmood.sources import landing
 from threadmood.sources.csv_files import SourceError, read_corpus, read_csv, write_csv
 from threadmood.sources.stored import StoredTable
+from threadmood.sources.tables import save_table
 
 
 def scrambled_texts(n):
@@ -58,6 +59,16 @@ def test_an_unusable_corpus_is_refused(spark, tmp_path, content, complaint):
         read_corpus(spark, str(tmp_path / "corpus.csv"))
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    save_table(spark.range(3), str(tmp_path / "ours"))
+    assert save_table(spark.range(2), str(tmp_path / "ours")).count() == 2
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        save_table(spark.range(2), str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs/notes.txt").read_text() == "keep"
+
+
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -83,7 +94,7 @@ class TestStoredTable:
 
     def test_an_unfinished_commit_is_not_read(self, table):
         table.write(self.frame(table, (1, "a")))
-        self.frame(table, (1, "half"), (9, "half")).write.parquet(f"{table.path}/changes/commit=1")
+        save_table(self.frame(table, (1, "half"), (9, "half")), f"{table.path}/changes/commit=1")
         assert rows_of(table.read()) == [(1, "a")]
         table.write(self.frame(table, (2, "b")))
         assert sorted(rows_of(table.read())) == [(1, "a"), (2, "b")]

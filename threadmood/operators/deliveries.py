@@ -1,8 +1,11 @@
 """Rows as they arrive: over time, and some more than once."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,26 @@ def once_each(rows: DataFrame, identifier: str, *values: Column | str) -> DataFr
     return rows.select(identifier, *values).distinct()
 
 
+def first_arrivals(stream: DataFrame, key: list[str], disorder: str | None = None) -> DataFrame:
+    """The first row of a stream for each ``key``.
+
+    A stream removes repeats only after its shuffle, where all copies of a row meet in one task.
+    So they are first thinned out where they are read. Keys are remembered for good, unless
+    ``disorder`` says how far behind the latest ``received_at`` a row can be.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if disorder is None:
+        return thinned.dropDuplicates(key)
+    return thinned.withWatermark("received_at", disorder).dropDuplicates([*key, "received_at"])
+
+
 class Arrivals(NamedTuple):
     """How many rows a table has, and between which microseconds of ``column`` they arrived."""
 

@@ -40,7 +40,7 @@ class Lexicon:
 
     stop_words: DataFrame
     noun_lemmas: DataFrame
-    max_inline: int = 200_000
+    max_inline: int = 100_000
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Lexicon":

@@ -1,5 +1,6 @@
 """Parquet tables that jobs add to over time."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.sources import files
+from threadmood.sources.tables import replacing_writer
 
 _FINISHED = "_FINISHED"
 
@@ -42,14 +44,17 @@ class StoredTable:
         self._commit("snapshots", rows, commit)
 
     def compact(self) -> None:
-        """Fold all commits into one, after which the older folders are no longer read."""
-        if not self.is_new():
-            self.replace(self.read(), self._last_commit())
-
-    def read(self) -> DataFrame:
-        """The table as of now. Later commits don't change the result."""
-        snapshot = self._commits("snapshots")[-1:]
-        changes = [n for n in self._commits("changes") if n > max(snapshot, default=-1)]
+        """Fold all commits so far into one, after which their folders are no longer read.
+
+        A writer may go on meanwhile.
+        """
+        if (last := self._last_commit()) >= 0:
+            self.replace(self.read(through=last), last)
+
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The table as of now, or as of the commit ``through``. Later ones don't change it."""
+        snapshot = [n for n in self._commits("snapshots") if n <= through][-1:]
+        changes = [n for n in self._commits("changes") if max(snapshot, default=-1) < n <= through]
         live = {"snapshots": snapshot, "changes": changes}
         parts = [self._scan(kind, commits) for kind, commits in live.items() if commits]
         # The limit lets the optimiser see that there are no rows and drop joins with them.
@@ -75,8 +80,7 @@ class StoredTable:
         folder = self._folder(kind, self._last_commit() + 1 if commit is None else commit)
         if files.exists(self.spark, f"{folder}/{_FINISHED}"):
             return
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        replacing_writer(rows, folder).partitionBy(*self.partition_by).parquet(folder)
         files.write_bytes(self.spark, f"{folder}/{_FINISHED}", b"")
 
     def _scan(self, kind: str, commits: list[int]) -> DataFrame:

@@ -1,11 +1,13 @@
 """The input tables with their declared schemas, and plain Parquet outputs."""
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.session import apply_defaults
+from threadmood.sources import files
 
 SCHEMAS = {
     "labelled_comments": "row_id bigint, clean_comment string, category int",
@@ -44,10 +46,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a job's earlier output at ``path``, but never anything else.
+
+    Outputs are known by a hidden marker beside them, which is set before they are first written.
+    """
+    spark = rows.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.output")
+    if files.exists(spark, marker):
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} is in the way, and is not the output of an earlier run")
+    files.write_bytes(spark, marker, b"")
+    return rows.write
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the whole content of a Parquet table and return them as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -59,3 +76,8 @@ def save_with_quarantine(rows: DataFrame, path: str) -> DataFrame:
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     stored = save_table(rows.withColumn("status", status), path, ["status"])
     return stored.where(F.col("status") == "accepted").drop("status", "reason")
+
+
+def save_json_lines(rows: DataFrame, path: str) -> None:
+    """Write each row as one line of JSON, with its nulls written out."""
+    replacing_writer(rows, path).json(path, ignoreNullFields=False)

@@ -12,7 +12,7 @@ from threadmood.functions.times import EXACT_TIMES
 from threadmood.operators.deliveries import Arrivals
 from threadmood.session import apply_defaults
 from threadmood.sources import files
-from threadmood.sources.tables import SCHEMAS
+from threadmood.sources.tables import SCHEMAS, replacing_writer
 
 # Used unless the session says otherwise. State that remembers every id has to live on disk.
 STREAM_DEFAULTS = {
@@ -23,7 +23,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-REPLAY_DELIVERIES = 3
+_FEWEST_DELIVERIES = 3
+_ROWS_PER_DELIVERY = 500_000_000
 
 # Every state partition writes files in every batch, which a small archive need not pay for.
 _FEWEST_STATE_PARTITIONS = 3
@@ -39,19 +40,19 @@ class Inbox:
     table: str
     file_format: str = "parquet"
 
-    def watch(self, spark: SparkSession) -> DataFrame:
+    def watch(self, spark: SparkSession, **options: str) -> DataFrame:
         """The rows of the folder and its subfolders, as a stream with a declared schema."""
         apply_defaults(spark)
         files.make_folder(spark, self.path)
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
-        return reader.load(self.path, recursiveFileLookup=True, **EXACT_TIMES)
+        return reader.load(self.path, recursiveFileLookup=True, **EXACT_TIMES, **options)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Land rows in the subfolder ``name``, unless that delivery has been made already."""
-        marker = f"{self.path}/{name}/_DELIVERED"
-        if not files.exists(rows.sparkSession, marker):
-            rows.write.save(f"{self.path}/{name}", self.file_format, "overwrite", **EXACT_TIMES)
-            files.write_bytes(rows.sparkSession, marker, b"")
+        folder = f"{self.path}/{name}"
+        if not files.exists(rows.sparkSession, f"{folder}/_DELIVERED"):
+            replacing_writer(rows, folder).save(folder, self.file_format, **EXACT_TIMES)
+            files.write_bytes(rows.sparkSession, f"{folder}/_DELIVERED", b"")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class Flow:
         if n_lost := sum(state.numRowsDroppedByWatermark for state in states):
             raise RuntimeError(f"{n_lost} rows came too far out of order to be counted")
 
-    def replay(self, archive: DataFrame, arrival: str, inbox: Inbox, n_deliveries: int) -> None:
+    def replay(self, archive: DataFrame, arrival: str, inbox: Inbox) -> None:
         """Deliver an archive period by period, stopping and resuming the queries in between."""
         arrivals = Arrivals.of(archive, arrival)
         record = f"{inbox.path}/_archive.json"
@@ -100,6 +101,7 @@ class Flow:
             int(self.spark.conf.get("spark.sql.shuffle.partitions")),
             _FEWEST_STATE_PARTITIONS + arrivals.n_rows // _ROWS_PER_STATE_PARTITION,
         )
+        n_deliveries = _FEWEST_DELIVERIES + arrivals.n_rows // _ROWS_PER_DELIVERY
         for number, period in enumerate(arrivals.periods(n_deliveries), 1):
             inbox.deliver(archive.where(period), f"delivery-{number}")
             self.catch_up(state_partitions)

@@ -12,7 +12,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.sources import files
-from threadmood.sources.tables import save_table
 
 _PACKAGE_FOLDER = Path(__file__).parent
 _contexts_with_package = weakref.WeakSet()
@@ -42,7 +41,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def materialise(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into a shared table, which cuts their lineage and outlives any executor."""
-    return save_table(rows, new_folder(rows.sparkSession, name))
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
