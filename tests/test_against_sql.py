@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,8 +20,25 @@ def statement_of(job):
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
+def compare(spark, job, folder):
+    assert_matches_sql(job(spark, folder), folder, statement_of(job))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time: on small tables a job mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, spark, EXACT_JOBS[case["name"]], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward_data", "sample_data"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder, job = request.getfixturevalue(tables), EXACT_JOBS[name]
-    assert_matches_sql(job(spark, folder), folder, statement_of(job))
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -8,15 +8,15 @@ from threadmood.models.sentiment_model import SentimentModel
 from threadmood.operators.normalising import Lexicon
 from threadmood.operators.pages import parse_pages
 from threadmood.operators.requests import check_requests
-from threadmood.plans import comments, corpus, features, sentiment
+from threadmood.plans import comments, corpus, features, runs, sentiment
 from threadmood.sources.tables import read_table
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
+    def explain(frame, mode="formatted"):
         capsys.readouterr()
-        frame.explain("formatted")
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +63,22 @@ def test_each_body_is_parsed_once(spark, tiny_data, plan_of, table, parse):
     assert plan_of(parse(read_table(spark, tiny_data, table))).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        runs.confusion_matrices,
+        runs.classification_reports,
+        sentiment.video_sentiment_score,
+        sentiment.comment_budget_bias,
+    ],
+)
+def test_branches_of_a_plan_share_one_scan(spark, tiny_data, plan_of, job):
+    result = job(spark, tiny_data)
+    result.collect()
+    as_executed, _ = plan_of(result, "simple").split("== Initial Plan ==")
+    assert as_executed.count("FileScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_data, plan_of):
     plan = plan_of(sentiment.video_sentiment_distribution(spark, tiny_data))
     assert "PushedFilters: [In(sentiment, [-1,0,1])]" in plan

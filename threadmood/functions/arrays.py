@@ -20,6 +20,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def required(value: Column) -> Column:
+    """Select a value, and drop the rows in which it is null.
+
+    A filter would compute the value a second time, because Spark pushes it below the projection.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, sent to Spark as one string instead of one call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

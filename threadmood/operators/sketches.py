@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.functions.arrays import required
 from threadmood.functions.text import word_count, words
 from threadmood.functions.times import month_label, parse_instant, utc_day
 from threadmood.functions.videos import author_or_unknown
@@ -33,8 +34,8 @@ def estimate_commenters(comments: DataFrame) -> DataFrame:
 
 def daily_author_sketches(comments: DataFrame) -> DataFrame:
     """One ``sketch`` of the authors per UTC ``day`` of publication."""
-    dated = comments.withColumn("day", utc_day(parse_instant(F.col("published_at"))))
-    return dated.dropna(subset="day").groupBy("day").agg(_author_sketch().alias("sketch"))
+    dated = comments.withColumn("day", required(utc_day(parse_instant(F.col("published_at")))))
+    return dated.groupBy("day").agg(_author_sketch().alias("sketch"))
 
 
 def roll_up_sketches(daily: DataFrame) -> DataFrame:

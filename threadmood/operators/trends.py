@@ -19,6 +19,7 @@ from threadmood.functions.sentiment import (
 )
 from threadmood.functions.times import month_end, month_label, parse_instant, utc_day
 from threadmood.operators.ordering import running_totals, top_per_group
+from threadmood.workspace import materialise
 
 SMOOTHING_DAYS = 7
 
@@ -84,9 +85,8 @@ def monthly_shares(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def daily_trend(points: DataFrame) -> DataFrame:
     """Class counts for every day from the first point to the last, with a seven-day mean."""
     counts = list(COUNT_COLUMNS.values())
-    days = points.groupBy(utc_day(F.col("published_ts")).alias("day")).agg(
-        *class_counts(F.col("sentiment"))
-    )
+    by_day = points.groupBy(utc_day(F.col("published_ts")).alias("day"))
+    days = materialise(by_day.agg(*class_counts(F.col("sentiment"))), "daily-counts")
     # Each day lends its counts to the days whose mean it is part of.
     lag = F.explode(F.sequence(F.lit(0), F.lit(SMOOTHING_DAYS - 1)))
     balance = F.sum(F.col("n_positive") - F.col("n_negative"))

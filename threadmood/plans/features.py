@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.functions.arrays import required
 from threadmood.functions.times import month_label, parse_instant, utc_day
 from threadmood.models.vocabulary import Vocabulary
 from threadmood.operators import features
@@ -126,8 +127,8 @@ def vocabulary_coverage_by_month(
     """Track how much of each month's comments the vocabulary can see, to tell when to retrain."""
     lexicon = Lexicon.read(spark, data_dir)
     vocabulary = _saved_vocabulary(spark, data_dir, lexicon, model_dir)
-    month = month_label(utc_day(parse_instant(F.col("published_at")))).alias("month_label")
-    dated = _comment_texts(spark, data_dir, month).dropna(subset="month_label")
+    month = month_label(utc_day(parse_instant(F.col("published_at"))))
+    dated = _comment_texts(spark, data_dir, required(month).alias("month_label"))
     texts = lexicon.normalise(dated.fillna("", ["comment_text"]), "comment_text")
     return features.coverage(texts, "month_label", vocabulary)
 

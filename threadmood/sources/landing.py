@@ -48,9 +48,8 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` and whole ``text`` of each file in a folder; Spark skips empty ones."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_path"), F.col("value").alias("text")
-    )
+    whole_files = spark.read.schema("text string").text(folder, wholetext=True)
+    return whole_files.select(F.col("_metadata.file_name").alias("file_path"), "text")
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str | None:
