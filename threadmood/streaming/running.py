@@ -12,6 +12,7 @@ from threadmood.functions.times import EXACT_TIMES
 from threadmood.operators.deliveries import Arrivals
 from threadmood.session import apply_defaults
 from threadmood.sources import files
+from threadmood.sources.stored import StoredTable
 from threadmood.sources.tables import SCHEMAS, replacing_writer
 
 # Used unless the session says otherwise. State that remembers every id has to live on disk.
@@ -29,6 +30,7 @@ _ROWS_PER_DELIVERY = 500_000_000
 # Every state partition writes files in every batch, which a small archive need not pay for.
 _FEWEST_STATE_PARTITIONS = 3
 _ROWS_PER_STATE_PARTITION = 50_000
+
 _starting = threading.Lock()
 
 
@@ -47,12 +49,14 @@ class Inbox:
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
         return reader.load(self.path, recursiveFileLookup=True, **EXACT_TIMES, **options)
 
-    def deliver(self, rows: DataFrame, name: str) -> None:
-        """Land rows in the subfolder ``name``, unless that delivery has been made already."""
+    def deliver(self, rows: DataFrame, name: str) -> bool:
+        """Land rows in the subfolder ``name``; false if that delivery had been made already."""
         folder = f"{self.path}/{name}"
-        if not files.exists(rows.sparkSession, f"{folder}/_DELIVERED"):
-            replacing_writer(rows, folder).save(folder, self.file_format, **EXACT_TIMES)
-            files.write_bytes(rows.sparkSession, f"{folder}/_DELIVERED", b"")
+        if files.exists(rows.sparkSession, f"{folder}/_DELIVERED"):
+            return False
+        replacing_writer(rows, folder).save(folder, self.file_format, **EXACT_TIMES)
+        files.write_bytes(rows.sparkSession, f"{folder}/_DELIVERED", b"")
+        return True
 
 
 @dataclass(frozen=True)
@@ -103,16 +107,19 @@ class Flow:
         )
         n_deliveries = _FEWEST_DELIVERIES + arrivals.n_rows // _ROWS_PER_DELIVERY
         for number, period in enumerate(arrivals.periods(n_deliveries), 1):
-            inbox.deliver(archive.where(period), f"delivery-{number}")
-            self.catch_up(state_partitions)
+            is_new = inbox.deliver(archive.where(period), f"delivery-{number}")
+            # A resumed replay must not look into the inbox before a half-made delivery is redone.
+            if is_new or number == n_deliveries:
+                self.catch_up(state_partitions)
 
 
 def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame, store: Callable[[DataFrame, int], None], table: StoredTable
 ) -> DataStreamWriter:
     """A query that hands each batch's new or changed rows, and its number, to ``store``.
 
-    After a failure the last batch comes again under the same number.
+    After a failure the last batch comes again under the same number. The checkpoint lies in the
+    folder of ``table``, whose commits carry those numbers, so that the two stay together.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -124,7 +131,7 @@ def for_each_batch(
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint)
+    return writer.option("checkpointLocation", f"{table.path}/checkpoint")
 
 
 @contextmanager
