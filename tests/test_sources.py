@@ -41,8 +41,8 @@ def test_delivered_files_give_back_what_a_csv_writer_wrote(spark, line_end):
 def test_a_corpus_may_be_csv_without_row_ids(spark, tmp_path):
     path = tmp_path / "corpus.csv"
     path.write_bytes(b'category,clean_comment\r\n1.0," two\nlines "\r\nbad,plain\r\n')
-    found = sorted(rows_of(read_corpus(spark, str(path))))
-    assert found == [(0, " two\nlines ", 1), (1, "plain", None)]
+    by_id = {row_id: record for row_id, *record in rows_of(read_corpus(spark, str(path)))}
+    assert sorted(by_id.values()) == [[" two\nlines ", 1], ["plain", None]]
 
 
 @pytest.mark.parametrize(

@@ -1,3 +1,4 @@
+import csv
 import json
 import math
 import random
@@ -43,10 +44,35 @@ def test_ingestion_holds_out_the_same_fifth_in_any_row_order(spark, awkward_data
 
 @pytest.mark.parametrize("n_rows, share, n_test", [(1, 0.2, 1), (16, 0.2, 4), (100, 0.07, 7)])
 def test_the_test_share_is_rounded_up_exactly(spark, n_rows, share, n_test):
-    rows = spark.range(n_rows).selectExpr("string(id) AS clean_comment", "1 AS category")
+    rows = spark.range(n_rows).toDF("row_id")
     assert split_at_random(rows, share).where("split = 'test'").count() == n_test
 
 
+def test_a_csv_corpus_is_ingested_like_the_table(spark, awkward_data, tmp_path):
+    with open(tmp_path / "corpus.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(["row_id", "clean_comment", "category"])
+        writer.writerows(table_rows(awkward_data, "labelled_comments"))
+    from_csv = training.ingest_labelled_comments(spark, awkward_data, corpus=file.name)
+    from_table = training.ingest_labelled_comments(spark, awkward_data)
+    assert_same_rows(rows_of(from_csv), rows_of(from_table))
+
+
+def test_held_out_rows_never_reach_the_model(spark, quick_params, tmp_path):
+    def train(name, rows):
+        data = write_tables(tmp_path / name, labelled_comments=rows)
+        run = Training.open(spark, data, params=quick_params)
+        run.run(through="train")
+        return run.model(), {row.row_id for row in run.ingested().where("split = 'test'").collect()}
+
+    rows = [(n, f"{['bad', 'plain', 'good'][n % 3]} number{n}", n % 3 - 1) for n in range(150)]
+    model, held_out = train("original", rows)
+    changed = [(n, f"other words{n}", 0) if n in held_out else rows[n] for n in range(150)]
+    other, _ = train("changed", changed)
+    assert other.vocabulary == model.vocabulary
+    assert other.classifier.to_arrow().equals(model.classifier.to_arrow())
+
+
 def test_preprocessing_keeps_every_row_on_its_side(spark, awkward_data, tmp_path):
     processed = training.preprocess_splits(spark, awkward_data, str(tmp_path))
     expected = corpus_columns(awkward_data, "row_id, normalised_text, category")

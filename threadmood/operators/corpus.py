@@ -85,16 +85,16 @@ def deal_folds(rows: DataFrame, n_folds: int, seed: int = SPLIT_SEED) -> DataFra
 
 
 def _shuffle(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Give clean rows a ``place`` from 0 in a random order that only their content decides.
+    """Give rows a ``place`` from 0 in a random order that only their ``row_id`` decides.
 
     The hash spreads rows evenly over a fixed number of slices, each numbered by its own task from
     where the slices before it end. Also returns the number of rows.
     """
-    lot = F.xxhash64(F.lit(seed), "clean_comment", "category")
+    lot = F.xxhash64(F.lit(seed), "row_id")
     slice_no = F.pmod(lot, F.lit(_SHUFFLE_SLICES)).cast("int")
     sizes = dict(zip(*rows.groupBy(slice_no).count().toArrow().to_pydict().values()))
     starts = list(accumulate((sizes.get(n, 0) for n in range(_SHUFFLE_SLICES)), initial=0))
-    within = Window.partitionBy(slice_no).orderBy(lot, "clean_comment", "category")
+    within = Window.partitionBy(slice_no).orderBy(lot, "row_id")
     place = constant(starts, "array<bigint>")[slice_no] + F.row_number().over(within) - 1
     return rows.withColumn("place", place), starts[-1]
 
