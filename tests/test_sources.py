@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from threadmood import workspace
 from threadmood.operators.label_files import parse_files
 from threadmood.sources import landing
@@ -80,12 +80,13 @@ class TestStoredTable:
 
     def test_the_latest_row_of_a_key_wins_also_after_compacting(self, table):
         assert table.is_new() and rows_of(table.read()) == []
-        table.write(self.frame(table, (1, "a"), (2, "b")))
+        table.write(self.frame(table, (1, "a"), (2, "b"), (None, "x")))
+        table.write(self.frame(table, (2, "hidden"), (None, "y")))
         table.write(self.frame(table, (2, None), (3, "c")))
         table.compact()
         assert all("snapshots" in path for path in table.read().inputFiles())
         table.write(self.frame(table, (3, "d")))
-        assert sorted(rows_of(table.read())) == [(1, "a"), (2, None), (3, "d")]
+        assert_same_rows(rows_of(table.read()), [(1, "a"), (2, None), (3, "d"), (None, "y")])
 
     def test_a_commit_is_made_only_once(self, table):
         table.write(self.frame(table, (1, "a")), commit=4)

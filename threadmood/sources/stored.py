@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,18 +54,28 @@ class StoredTable:
         """The table as of now, or as of the commit ``through``. Later ones don't change it."""
         snapshot = [n for n in self._commits("snapshots") if n <= through][-1:]
         changes = [n for n in self._commits("changes") if max(snapshot, default=-1) < n <= through]
-        live = {"snapshots": snapshot, "changes": changes}
-        parts = [self._scan(kind, commits) for kind, commits in live.items() if commits]
         # The limit lets the optimiser see that there are no rows and drop joins with them.
         no_rows = self.spark.createDataFrame([], self.schema).limit(0)
-        if not parts:
+        if snapshot:
+            base = self._scan("snapshots", snapshot)
+        elif changes:
+            base = self._scan("changes", [changes.pop(0)])
+        else:
             return no_rows
-        rows = reduce(DataFrame.unionByName, parts)
-        if self.key and len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        rows = self._apply(base, self._scan("changes", changes)) if changes else base
         return rows.select(*no_rows.columns)
 
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changes are ranked. While they are few, the base need not be shuffled."""
+        if not self.key:
+            return base.unionByName(changes)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        changed = changes.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+        untouched = base.join(changed, same_key, "left_anti")
+        return untouched.unionByName(aged.where("_age = 1").drop("_age"))
+
     def _folder(self, kind: str, commit: int | str) -> str:
         return f"{self.path}/{kind}/commit={commit}"
 

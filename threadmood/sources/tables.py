@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for costly work on each row, dealt out if it is too small to split well."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces a job's earlier output at ``path``, but never anything else.
 

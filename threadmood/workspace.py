@@ -1,7 +1,6 @@
 """The folder that all executors share, for intermediate tables and default outputs."""
 
 import io
-import re
 import tempfile
 import threading
 import uuid
@@ -11,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmood.session import is_single_machine
 from threadmood.sources import files
 
 _PACKAGE_FOLDER = Path(__file__).parent
@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="threadmood-")
     if not context.getCheckpointDir():
