@@ -6,7 +6,16 @@ import pytest
 
 from tests.support import assert_matches_sql, table_rows, write_tables
 from threadmood.operators import tracking
-from threadmood.plans import corpus, corpus_sql, features, pages, pages_sql, runs, runs_sql
+from threadmood.plans import (
+    corpus,
+    corpus_sql,
+    features,
+    features_sql,
+    pages,
+    pages_sql,
+    runs,
+    runs_sql,
+)
 from threadmood.sources.stored import StoredTable
 from threadmood.sources.tables import SCHEMAS
 
@@ -59,8 +68,8 @@ def test_logging_a_run_again_adds_nothing(spark, awkward_data, in_batches, tmp_p
     assert Counter(tag.name for tag in tags) == {"model_type": 20, "task": 20, "dataset": 20}
 
 
-def test_a_refresh_without_new_files_keeps_every_term(in_batches, tmp_path):
-    parts = [slice(0, None)] * 2
+def test_only_new_files_make_a_new_vocabulary_version(awkward_data, in_batches, tmp_path):
+    parts = [slice(0, 0), slice(0, None), slice(0, None)]
     changes = in_batches(features.refresh_vocabulary, "label_files", lambda r: r[0], parts)
-    assert all(row.outcome == "kept" and row.old_idf == row.new_idf for row in changes.collect())
+    assert_matches_sql(changes, awkward_data, features_sql.REFRESH_VOCABULARY)
     assert len(list(tmp_path.glob("out/vocabularies/version=*/vocabulary.parquet"))) == 3

@@ -138,22 +138,29 @@ def refresh_vocabulary(
 ) -> DataFrame:
     """Merge in new label files, save the next vocabulary version and compare it with the last.
 
-    The first version is fitted on the corpus as it was before any file.
+    The first version is fitted on the corpus as it was before any file. A rerun with nothing new
+    adds no version.
     """
     out_dir = out_dir or new_folder(spark, "vocabulary-refresh")
     lexicon = Lexicon.read(spark, data_dir)
-    versions = f"{out_dir}/vocabularies"
-    latest = files.latest_version(spark, versions, "vocabulary.parquet") or 1
-    old, new = (f"{versions}/version={n}/vocabulary.parquet" for n in (latest, latest + 1))
+    latest = files.latest_version(spark, f"{out_dir}/vocabularies", "vocabulary.parquet") or 1
 
-    def save_first() -> None:
-        if not files.exists(spark, old):
-            _corpus_vocabulary(spark, data_dir, lexicon, params).save(spark, old)
+    def path(version: int) -> str:
+        return f"{out_dir}/vocabularies/version={version}/vocabulary.parquet"
 
-    def fit_next() -> Vocabulary:
+    def last_saved() -> Vocabulary:
+        if not files.exists(spark, path(latest)):
+            _corpus_vocabulary(spark, data_dir, lexicon, params).save(spark, path(latest))
+        return Vocabulary.load(spark, path(latest))
+
+    def refit() -> Vocabulary:
         texts = lexicon.normalise(merge_label_files(spark, data_dir, out_dir), "clean_comment")
         return Vocabulary.fit(texts, load_settings(spark, params))
 
-    _, refreshed = run_together(spark, save_first, fit_next)
-    refreshed.save(spark, new)
-    return features.vocabulary_changes(spark.read.parquet(old), spark.read.parquet(new))
+    saved, refreshed = run_together(spark, last_saved, refit)
+    version = latest
+    if latest == 1 or refreshed != saved:
+        version += 1
+        refreshed.save(spark, path(version))
+    old, new = (spark.read.parquet(path(number)) for number in (version - 1, version))
+    return features.vocabulary_changes(old, new)
