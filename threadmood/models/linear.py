@@ -1,4 +1,4 @@
-"""Multinomial logistic regression: quick to fit, and scored without leaving the JVM."""
+"""Multinomial logistic regression: fitted by Spark ML in a few passes over the examples."""
 
 import math
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-"""Creating a Spark session and running several actions on one at a time."""
+"""Creating a Spark session, and running actions on it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
