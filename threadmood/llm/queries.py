@@ -2,13 +2,25 @@
 
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.llm.exact_dedup import mark_duplicates
-from threadmood.llm.inputs import SPACE, doc_id, read_documents, tokenizer_path, whole_text
+from threadmood.llm.inputs import (
+    SPACE,
+    doc_id,
+    read_documents,
+    read_labels,
+    tokenizer_path,
+    whole_text,
+)
+from threadmood.llm.jaccard_join import near_duplicate_groups
+from threadmood.llm.licence_scan import scan_licences
 from threadmood.llm.mixing import Mix, mix_sources
 from threadmood.llm.packing import cut_pieces, pack
+from threadmood.llm.quality_classifier import QualityClassifier
+from threadmood.llm.quality_rules import judge_quality
+from threadmood.llm.secret_scan import RandomnessModel, labelled_tokens, scan_secrets
 from threadmood.llm.sharding import assign_shards, equal_shards, shard_of
 from threadmood.llm.token_counts import count_tokens
 from threadmood.workspace import materialise
@@ -18,6 +30,27 @@ N_SHARDS = 24
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+MIN_QUALITY_SCORE = 0.3
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(doc_id().cast("string")) % 5 == 0, F.lit(False))
+
+
+def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """A classifier for these documents, from the labels that are not held out."""
+    return QualityClassifier.fit(docs, read_labels(docs.sparkSession, data_dir).where(~is_held_out()))
+
+
+def visible_text() -> Column:
+    """What exact copies have in common: the text without its white space."""
+    return F.regexp_replace(whole_text(), SPACE, "")
+
+
+def longest_first() -> Column:
+    """The rank by which one of several exact copies is chosen."""
+    return -F.length(whole_text())
 
 
 def training_mix(docs: DataFrame) -> Mix:
@@ -41,6 +74,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read_documents(spark, data_dir)).usage()
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more in three-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), width=3, threshold=0.9)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard out of 24 and its slot there, and its shard if a 25th were added."""
     text = whole_text().cast("binary")
@@ -58,15 +96,66 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.withColumn("grown_shard", shard_of("doc_id", equal_shards(N_SHARDS + 1)))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with counts and a digest of those that fixed patterns find."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    by_pattern = F.filter("spans", lambda span: span.kind != "random")
+    return scan_secrets(docs, RandomnessModel.fit(labelled_tokens(docs))).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count("random"),
+    )
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, where fixed phrases name them, and the best template coverage."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licences(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.zeroifnull(F.array_max("notices.coverage")).alias("score"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether the rules and its peers let it stay."""
+    return judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.round("distance", 6).alias("distance"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that are equal but for white space, of which the longest stays."""
-    content = F.regexp_replace(whole_text(), SPACE, "")
-    marked = mark_duplicates(
-        read_documents(spark, data_dir),
-        content,
-        rank=-F.length(whole_text()),
-        columns=[doc_id(), F.sha2(content, 256).alias("text_sha256")],
-    )
+    docs = read_documents(spark, data_dir)
+    columns = [doc_id(), F.sha2(visible_text(), 256).alias("text_sha256")]
+    marked = mark_duplicates(docs, visible_text(), longest_first(), columns)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -78,6 +167,14 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, from a model that saw no held-out label."""
+    docs = read_documents(spark, data_dir).select(doc_id(), "text")
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    scored = fit_quality_classifier(docs, data_dir).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
