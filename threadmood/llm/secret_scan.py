@@ -138,16 +138,22 @@ def labelled_tokens(
 
 
 def _identifier(dice: random.Random, words: Sequence[str]) -> str:
-    """Words and numbers, joined as in a name in code, a path, a date or a serial number."""
+    """A name in code, a path, a date, a serial number, or a placeholder of one repeated sign."""
+    if dice.random() < 0.05:
+        return dice.choice(_ALPHABET) * dice.randint(8, 24)
     share_of_numbers = dice.choice([0, 0, 0, 0.3, 1])
-    parts = [
-        str(dice.randrange(10 ** dice.randint(1, 6)))
-        if dice.random() < share_of_numbers
-        else dice.choice(words)
-        for _ in range(dice.randint(2, 4))
-    ]
+
+    def part() -> str:
+        if dice.random() < share_of_numbers:
+            return str(dice.randrange(10 ** dice.randint(1, 6)))
+        # Abbreviations teach the model that an unknown run of letters alone is no sign of a key.
+        if dice.random() < 0.3:
+            return "".join(map(dice.choice, dice.choices(_CODE_WORDS, k=dice.randint(2, 7))))
+        return dice.choice(words)
+
     case = dice.choice([str.lower, str.lower, str.capitalize, str.capitalize, str.upper])
-    return dice.choice(["", "", "_", "-", "/"]).join(map(case, parts))
+    parts = (case(part()) for _ in range(dice.randint(2, 4)))
+    return dice.choice(["", "", "_", "_", "-", "/"]).join(parts)
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 12.0) -> DataFrame:
