@@ -5,7 +5,8 @@ import re
 
 import pyarrow as pa
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+SCHEMA = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", "lang", "source"], pa.string()))
+SYLLABLES = ("ta", "ré", "mi", "no", "sul", "ka", "ve", "lon", "di", "ba")
 
 # Names that the operators use for results or along the way.
 CLASHING = """
@@ -21,7 +22,7 @@ def prose(seed, n_words, vocabulary=3000):
 
     def word():
         number = int(vocabulary ** dice.random())
-        return "".join(("ta", "ré", "mi", "no", "sul", "ka", "ve", "lon", "di", "ba")[int(d)] for d in str(number))
+        return "".join(SYLLABLES[int(digit)] for digit in str(number))
 
     words = [word() for _ in range(n_words)]
     for place in range(0, n_words, 11):
@@ -57,8 +58,8 @@ ODD_ROWS = [
     (4, "", "en", None),
     (5, " \t\r\n\x0b\x0c ", None, "web"),
     (6, "one", "de", "books"),
-    (7, "Ünï cödé   😀\x00 \x1c 漢字 <|endoftext|> <s>", "de", "\U0001f600"),
-    (8, prose(8, 60_000), "en", "￿"),
+    (7, "Ünï\xa0cödé \u2028 😀\x00 \x1c 漢字 <|endoftext|> <s>", "de", "\U0001f600"),
+    (8, prose(8, 60_000), "en", "\uffff"),
     (9, "x" * 70_000, "en", "books"),
     (10, prose(10, 90), "en", "books"),
     (10, prose(11, 90), "en", "books"),

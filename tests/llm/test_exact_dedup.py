@@ -40,7 +40,7 @@ def test_dropping_keeps_one_row_of_each_text_unchanged(odd_docs):
 
 
 def test_the_longest_of_texts_that_differ_in_white_space_stays(spark):
-    docs = corpus(spark, ["ab", "a \x0bb", "a\t\nb", "a b", None, " "])
+    docs = corpus(spark, ["ab", "a \x0bb", "a\t\nb", "a\xa0b", None, " "])
     marked = mark_duplicates(docs, queries.visible_text(), queries.longest_first())
     assert dict(rows_of(marked.select("doc_id", "keep_id"))) == {0: 1, 1: 1, 2: 1, 3: 3, 4: 5, 5: 5}
 

@@ -15,7 +15,7 @@ from threadmood.llm.words import Words
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("ab \n\x0b\x1c é😀", max_size=12), min_size=2, max_size=6))
+@given(st.lists(st.text("ab \n\x0b\x1c\xa0é😀", max_size=12), min_size=2, max_size=6))
 def test_words_are_split_like_the_pattern_in_any_slice_of_a_batch(texts):
     words = Words.split(pa.array(texts)[1:])
     flat = [word.decode() for word in words.vocabulary.take(words.codes).to_pylist()]

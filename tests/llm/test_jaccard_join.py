@@ -14,7 +14,8 @@ from threadmood.llm.jaccard_join import drop_near_duplicates, near_duplicate_gro
 
 def brute_force(rows, width, threshold):
     words = [words_of(ascii_lower(row[1])) for row in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    starts = [range(max(len(own) - width + 1, bool(own))) for own in words]
+    sets = [{tuple(own[i : i + width]) for i in places} for own, places in zip(words, starts)]
     groups = [{i} for i in range(len(rows))]
     for i, j in combinations(range(len(rows)), 2):
         if sets[i] and len(sets[i] & sets[j]) >= Fraction(str(threshold)) * len(sets[i] | sets[j]):

@@ -44,7 +44,7 @@ def test_the_automaton_finds_all_maximal_matches(templates, text, min_length):
 
 
 def test_mentions_equal_a_plain_search(spark):
-    parts = "under the|MIT|mit license|Apache License,|version 2|version 20|CC|BY-NC|by|nc|é|K"
+    parts = "under the|MIT|mit license|Apache License,|version 2|version 20|CC|BY-NC|by|nc|é|\u212a"
     dice = random.Random(0)
     texts = [dice.choice(" _\n").join(dice.choices(parts.split("|"), k=25)) for _ in range(400)]
     rows = by_id(scan_licences(corpus(spark, texts + ["cc by", "nc"], partitions=1)))

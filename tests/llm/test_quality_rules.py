@@ -26,7 +26,7 @@ def plain_statistics(text):
 
 def test_statistics_equal_a_plain_count():
     dice = random.Random(0)
-    parts = ["a ", "b ", "a\n", "\n", "\r\n", "é😀", "\x0b", " ", "#|"]
+    parts = ["a ", "b ", "a\n", "\n", "\r\n", "é😀", "\x0b", "\xa0", "#|"]
     texts = ["".join(dice.choices(parts[: dice.randint(2, 9)], k=n % 60)) for n in range(600)]
     found = text_statistics(pa.array(texts))
     assert list(zip(*(found[name] for name in BASE))) == [plain_statistics(t) for t in texts]

@@ -23,7 +23,8 @@ def test_shares_follow_the_weights(spark):
 
 def test_changing_one_shard_moves_only_rows_into_or_out_of_it(spark):
     layouts = equal_shards(10), equal_shards(11), equal_shards(9), equal_shards(10) | {3: 2.0}
-    rows = rows_of(spark.range(22_000).select([shard_of("id", own) for own in layouts]).toDF(*"abcd"))
+    shards = spark.range(22_000).select([shard_of("id", weights) for weights in layouts])
+    rows = rows_of(shards.toDF("old", "grown", "shrunk", "heavier"))
     assert all(grown in (old, 10) and heavier in (old, 3) for old, grown, _, heavier in rows)
     assert all(shrunk == old for old, _, shrunk, _ in rows if old != 9)
     assert sum(grown == 10 for _, grown, _, _ in rows) == pytest.approx(2000, rel=0.1)

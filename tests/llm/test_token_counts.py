@@ -20,9 +20,10 @@ def whole_count(name, text):
 @pytest.mark.parametrize("name", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_chunks_count_like_the_whole_text(spark, name):
     dice = random.Random(0)
-    parts = ["a", "aa", " ", "  ", "\n", "'s", "é", "é", "漢", "🧿", "▁", "12", "<|endoftext|>"]
+    parts = ["a", "aa", " ", "  ", "\n", "'s", "é", "e\u0301", "漢", "🧿", "▁", "12", "<|endoftext|>"]
     texts = ["".join(dice.choices(dice.sample(parts, 1 + n % 6), k=1500)) for n in range(90)]
-    texts += [prose(0, 3000), "b" + " " * 3000 + "c", "ab" * 2000, prose(1, 99) + "=" * 700 + prose(2, 999)]
+    ruled = prose(1, 99) + "=" * 700 + prose(2, 999)
+    texts += [prose(0, 3000), "b" + " " * 3000 + "c", "ab" * 2000, ruled]
     rows = by_id(count_tokens(corpus(spark, texts), tokenizer_path(name), 301, 170))
     assert [rows[n]["n_tokens"] for n in range(len(texts))] == [whole_count(name, t) for t in texts]
     assert rows[90]["n_chunks"] > 40 and rows[90]["overlap"] == 170

@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if nodes.where("component < node AND component < highest").isEmpty():
             return nodes.select("node", "component")
         moved = look_up(links, nodes, "node", "degree", spread_by="child")
-        links = moved.select("child", F.col("component").alias("node")).repartition(n_tasks, "child")
+        links = moved.selectExpr("child", "component AS node").repartition(n_tasks, "child")
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -166,7 +166,9 @@ def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
     of all shingles that come early enough for that, so partners have one in common.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("hub"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("n_sets"), F.min("set_id").alias("hub")
+    )
     shared = materialise(holders.where("n_sets > 1"), "shared-shingles")
     runs = look_up(held, shared, "shingle", "n_sets", "set_id").groupBy("set_id", "n_sets", "hub")
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("hub"))
@@ -216,7 +218,7 @@ def _search_clans(
     all_cells = F.sequence(F.lit(0), F.col("n_cells") - 1)
     cells = F.when(F.expr("set_id = anchor"), all_cells).otherwise(F.array("cell"))
     members = dealt.join(sets.drop("size"), "set_id").withColumn("cell", F.explode(cells))
-    schema = "set_id bigint, size bigint, clan bigint, cell bigint, label bigint, is_anchored boolean"
+    schema = "set_id long, size long, clan long, cell long, label long, is_anchored boolean"
     labelled = map_groups(members, ["clan", "cell"], search, schema)
     return labelled.where("NOT (is_anchored AND set_id = label AND cell > 0)")
 
@@ -234,7 +236,8 @@ def _search_neighbourhoods(
 
     is_divided = varies("label") & (varies("clan") | varies("cell"))
     sizes = members.groupBy("area").agg(F.count("*").alias("n"), is_divided.alias("is_divided"))
-    divided = materialise(look_up(members, sizes, "area", "n", "set_id").where("is_divided"), "open")
+    sized = look_up(members, sizes, "area", "n", spread_by="set_id")
+    divided = materialise(sized.where("is_divided"), "divided-neighbourhoods")
     if divided.isEmpty():
         return labelled.select("set_id", "label")
 

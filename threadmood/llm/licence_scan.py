@@ -70,7 +70,8 @@ class LicenceScanner:
     """The automaton of some phrases and templates, with their labels."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], phrases: Mapping[str, str]):
-        wordings = [*phrases.items(), *((t, label) for label in templates for t in templates[label])]
+        wordings = list(phrases.items())
+        wordings += [(text, label) for label, texts in templates.items() for text in texts]
         words = _split(pa.array([text for text, _ in wordings], pa.string()))
         if not wordings or not words.counts.all():
             raise ValueError("there must be a phrase or template, and each must have a word")
@@ -100,7 +101,8 @@ class LicenceScanner:
         places = np.flatnonzero(tokens >= 0)
         firsts = np.flatnonzero(np.diff(places + words.owners[places], prepend=-2) != 1)
         lengths = np.diff(firsts, append=len(places))
-        starts, lengths = (values[lengths >= self.min_match] for values in (places[firsts], lengths))
+        is_long = lengths >= self.min_match
+        starts, lengths = places[firsts[is_long]], lengths[is_long]
         owners = words.owners[starts]
         runs = np.column_stack([owners, starts, starts + lengths, starts - words.offsets[owners]])
         matches = defaultdict(list)

@@ -50,7 +50,8 @@ class Network:
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The output before calibration. A row's value does not depend on the rows beside it."""
         inputs = (features - self.mean) / self.scale
-        hidden = np.maximum(np.einsum("rf,fh->rh", inputs, self.hidden_weights) + self.hidden_bias, 0)
+        weighted = np.einsum("rf,fh->rh", inputs, self.hidden_weights)
+        hidden = np.maximum(weighted + self.hidden_bias, 0)
         return (hidden * self.output_weights).sum(axis=1) + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:

@@ -40,7 +40,8 @@ def is_held_out() -> Column:
 
 def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """A classifier for these documents, from the labels that are not held out."""
-    return QualityClassifier.fit(docs, read_labels(docs.sparkSession, data_dir).where(~is_held_out()))
+    labels = read_labels(docs.sparkSession, data_dir)
+    return QualityClassifier.fit(docs, labels.where(~is_held_out()))
 
 
 def visible_text() -> Column:

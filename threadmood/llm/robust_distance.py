@@ -56,7 +56,7 @@ class Ellipsoid:
 
     @classmethod
     def from_moments(cls, moments: np.ndarray, tail: float, min_spread: float) -> "Ellipsoid":
-        """From the summed outer products of ``(1, *vector)`` over all rows but the outer ``tail``."""
+        """From the summed outer products of ``(1, *vector)`` of all rows but the outer ``tail``."""
         means = moments / moments[0, 0]
         centre = means[0, 1:]
         scatter = (means[1:, 1:] - np.outer(centre, centre)) * _consistency(tail, len(centre))

@@ -74,7 +74,7 @@ class RandomnessModel:
     ) -> "RandomnessModel":
         """Learn from at most ``max_samples`` rows of ``token`` and ``is_secret``, chosen by hash.
 
-        Rows with a null are skipped. A class without samples takes all characters as equally likely.
+        Rows with a null are skipped. A class without samples finds all characters equally likely.
         """
         usable = samples.select("token", F.col("is_secret").cast("boolean")).dropna()
         chosen = usable.orderBy(F.xxhash64("token"), "is_secret").limit(max_samples).toArrow()
@@ -159,9 +159,9 @@ def _identifier(dice: random.Random, words: Sequence[str]) -> str:
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 12.0) -> DataFrame:
     """Give each row's ``doc_id`` and its ``spans``, ordered by start and then as in ``KINDS``.
 
-    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. It is a credential's
-    name with an assigned value (``assign``), a cloud access key (``access``), a long ``hex``
-    number, or any other token of 16 characters or more for which the model has ``min_evidence``
+    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. It is the name of a
+    credential with its value (``assign``), a cloud access key (``access``), a long ``hex`` number,
+    or any other token of 16 characters or more for which the model has ``min_evidence``
     (``random``). Null and empty texts have no spans. Repeated rows give a row each, other columns
     are ignored, and an empty table gives no rows.
     """

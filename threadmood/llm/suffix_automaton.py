@@ -42,8 +42,10 @@ class SuffixAutomaton:
                 state, length = self.moves[state][token], length + 1
             yield state, length
 
-    def maximal_matches(self, tokens: Iterable[int], min_length: int, first: int = 0) -> list[Match]:
-        """All matches of ``min_length`` or more that extend no further; ``first`` numbers tokens."""
+    def maximal_matches(
+        self, tokens: Iterable[int], min_length: int, first: int = 0
+    ) -> list[Match]:
+        """All matches of ``min_length`` or more that extend no further, counting from ``first``."""
         lengths = {}
         for stop, (state, length) in enumerate(self.matching_statistics(tokens), first + 1):
             longer = set()
@@ -65,11 +67,12 @@ class SuffixAutomaton:
         return new
 
     def _follow(self, state: int, token: int) -> int:
-        """The state whose longest string is that of ``state`` and the token, split off if needed."""
+        """The state whose longest string is that of ``state`` and the token; made if need be."""
         target = self.moves[state][token]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        moves = dict(self.moves[target])
+        clone = self._add_state(moves, self.link[target], self.longest[state] + 1)
         self.link[target] = clone
         while state >= 0 and self.moves[state].get(token) == target:
             self.moves[state][token], state = clone, self.link[state]

@@ -142,8 +142,9 @@ def _splice(chunks: DataFrame) -> DataFrame:
     share = F.when(F.isnull("next"), F.col("n_tokens")).otherwise(
         tokens_before_seam("tail") - tokens_before_seam("next")
     )
+    in_order = Window.partitionBy("row_no").orderBy("start")
     return (
-        chunks.withColumn("next", F.lead("head").over(Window.partitionBy("row_no").orderBy("start")))
+        chunks.withColumn("next", F.lead("head").over(in_order))
         .select("row_no", share.alias("share"))
         .groupBy("row_no")
         .agg(
