@@ -15,7 +15,7 @@ from threadmood.workspace import materialise
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects. Texts without words share one verdict; unlabelled, all stay."""
+    """Drop what a classifier rejects. Wordless texts share a verdict; without labels, all stay."""
     return queries.fit_quality_classifier(docs, sf_dir).keep(docs, queries.MIN_QUALITY_SCORE)
 
 
