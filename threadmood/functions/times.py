@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 # Date, time, an optional fraction and a required zone. The calendar has no year 0.
-_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_instant(text: Column) -> Column:
     """The instant that an ISO 8601 time with a zone names; null if malformed or impossible."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    # Spark reads offsets only up to 18 hours; a larger one is subtracted from the local time.
+    local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    zone = F.when(~text.endswith("Z"), F.right(text, F.lit(6)))
+    offset = zone.try_cast("interval hour to minute")
+    return F.when(text.rlike(_INSTANT), F.coalesce(text.try_cast("timestamp"), local - offset))
 
 
 def utc_day(instant: Column) -> Column:
