@@ -11,6 +11,7 @@ from threadmood.functions.arrays import constant
 from threadmood.functions.ratios import percent
 from threadmood.functions.sentiment import CLASSES, COUNT_COLUMNS, class_counts, is_class
 from threadmood.functions.text import is_blank, null_if_missing
+from threadmood.workspace import materialise
 
 SPLITS = ("train", "test")
 SPLIT_SEED = 42
@@ -88,8 +89,10 @@ def _shuffle(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """Give rows a ``place`` from 0 in a random order that only their ``row_id`` decides.
 
     The hash spreads rows evenly over a fixed number of slices, each numbered by its own task from
-    where the slices before it end. Also returns the number of rows.
+    where the slices before it end. Also returns the number of rows. They are stored first, so
+    that counting the slices does not compute them a second time.
     """
+    rows = materialise(rows, "clean-rows")
     lot = F.xxhash64(F.lit(seed), "row_id")
     slice_no = F.pmod(lot, F.lit(_SHUFFLE_SLICES)).cast("int")
     sizes = dict(zip(*rows.groupBy(slice_no).count().toArrow().to_pydict().values()))

@@ -1,5 +1,7 @@
 """Jobs that check, export and extend the labelled corpus."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +78,9 @@ def validate_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_label_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the delivered CSV files in a folder, and read that into a table and a quarantine."""
+    """Land the delivered CSV files in a new folder, and read that into a table and a quarantine."""
     out_dir = out_dir or new_folder(spark, "label-files")
-    folder = f"{out_dir}/delivered"
+    folder = f"{out_dir}/delivered/{uuid.uuid4().hex}"
     deliveries = read_table(spark, data_dir, "label_files").select(
         F.format_string("%d.csv", "file_id").alias("file_path"),
         F.col("csv_text").cast("binary").alias("content"),

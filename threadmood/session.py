@@ -27,7 +27,11 @@ _STARTUP_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session for these jobs. They give the same results on any other session."""
+    """Start a session for these jobs.
+
+    Any other session works too: reading an input table sets the ``SQL_DEFAULTS`` that it lacks. One
+    that turns ``allowDuplicateKeys`` off has JSON with a repeated member rejected.
+    """
     builder = SparkSession.builder.appName("threadmood")
     if master:
         builder = builder.master(master)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     ship_package(spark)
     files.make_folder(spark, folder)
     uri = quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    _check_access(uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -46,6 +47,13 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     return materialise(rows.mapInArrow(write, written.schema), "written-files")
 
 
+def _check_access(uri: str) -> None:
+    """PyArrow does not use Hadoop's credentials, so it may not see a folder that Spark has made."""
+    system, root = FileSystem.from_uri(uri)
+    if system.get_file_info(root).type != FileType.Directory:
+        raise PermissionError(f"PyArrow cannot reach {uri}; give it the credentials that Spark has")
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` and whole ``text`` of each file in a folder; Spark skips empty ones."""
     whole_files = spark.read.schema("text string").text(folder, wholetext=True)
