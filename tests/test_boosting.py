@@ -5,23 +5,24 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from threadmood.models import trees
+from threadmood.models import boosting, trees
 from threadmood.models.boosting import BoostedClassifier, boost
 from threadmood.models.sparse import SparseRows
 from threadmood.settings import load_settings
 
-N_TERMS = 7
+N_TERMS = 220
 
 
 @pytest.fixture(scope="module")
 def data():
-    """Terms that are present or not, with a class that takes three of them together to tell."""
+    """Terms that are present or not. The last says nothing alone, and all once term 1 is known."""
     rng = np.random.default_rng(2)
     present = rng.random((900, N_TERMS)) < 0.35
-    classes = np.where(present[:, 0], 2 * (present[:, 1] ^ present[:, 2]), 1)
+    present[:, 1] = rng.random(900) < 0.5
+    classes = np.where(present[:, 0], 2 * (present[:, 1] ^ present[:, -1]), 1)
     classes = np.where(rng.random(900) < 0.1, rng.integers(0, 3, 900), classes)
-    weights = np.array([2.0, 0.5, 1.5])[classes] * (np.arange(900) < 800)
-    return present, classes, weights
+    weights = np.array([2.0, 0.5, 1.5])[classes] * rng.uniform(0.9, 1.1, 900)
+    return present, classes, weights * (np.arange(900) < 800)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def examples(spark, matrix, classes, weights):
 
 @pytest.fixture(scope="module")
 def fitted(spark, data, settings):
-    return boost(examples(spark, *data).repartition(3), N_TERMS, settings)
+    return boost(examples(spark, *data).repartition(3), settings)
 
 
 def textbook_scores(present, classes, weights, settings):
@@ -70,11 +71,13 @@ def textbook_scores(present, classes, weights, settings):
     return scores.T
 
 
-def test_distributed_boosting_equals_an_exhaustive_search(data, settings, fitted):
+def test_boosting_equals_an_exhaustive_search(data, settings, fitted):
     classifier, curve = fitted
     reloaded = BoostedClassifier.from_arrow(classifier.to_arrow())
     expected = textbook_scores(*data, settings)
     np.testing.assert_allclose(reloaded.scores(sparse(data[0])).T, expected, atol=1e-4)
+    terms = (classifier.forest[0].tests // trees.LEVELS).tolist()
+    assert terms[0] != N_TERMS - 1 and N_TERMS - 1 in terms
 
     _, classes, weights = data
     losses = np.log(np.exp(expected).sum(axis=1)) - expected[np.arange(len(classes)), classes]
@@ -83,24 +86,29 @@ def test_distributed_boosting_equals_an_exhaustive_search(data, settings, fitted
     assert curve[settings.n_estimators] == pytest.approx(last, abs=1e-4)
 
 
-def test_neither_partitions_nor_held_out_labels_change_the_trees(spark, data, settings, fitted):
+def test_neither_tasks_nor_held_out_labels_change_the_trees(
+    spark, data, settings, fitted, monkeypatch
+):
+    monkeypatch.setattr(boosting, "_UPDATES_PER_LINEAGE", 5)
     present, classes, weights = data
     relabelled = examples(spark, present, np.where(weights > 0, classes, 0), weights)
-    other, _ = boost(relabelled.repartition(7), N_TERMS, settings)
+    other, _ = boost(relabelled.repartition(3), settings, max_local_bytes=0)
     assert other.to_arrow().equals(fitted[0].to_arrow())
 
 
 def test_training_survives_losing_its_cached_blocks(spark, data, settings, fitted, monkeypatch):
-    grow_tree = trees.grow_tree
+    request = trees.GrowingTree.request
 
-    def lose_blocks_and_grow(*arguments):
+    def lose_blocks_and_ask(tree):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return grow_tree(*arguments)
+        return request(tree)
 
-    monkeypatch.setattr(trees, "grow_tree", lose_blocks_and_grow)
-    other, _ = boost(examples(spark, *data).repartition(2), N_TERMS, settings)
-    assert other.to_arrow().equals(fitted[0].to_arrow())
+    monkeypatch.setattr(trees.GrowingTree, "request", lose_blocks_and_ask)
+    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)
+    shorter = replace(settings, n_estimators=3)
+    other, _ = boost(examples(spark, *data).repartition(6), shorter, max_local_bytes=0)
+    assert other.to_arrow().equals(fitted[0].to_arrow()[:9])
 
 
 def test_the_deciding_term_has_the_largest_effect(data, fitted):
@@ -108,16 +116,33 @@ def test_the_deciding_term_has_the_largest_effect(data, fitted):
     assert on_neutral.argmin() == 0
 
 
-def test_trees_tell_light_from_heavy_occurrences(spark, settings):
+def test_thresholds_lie_between_the_weights_that_occur(spark, settings):
     classes = np.arange(90) % 3
-    matrix = np.array([[0.1], [0.25], [0.9]])[classes]
-    frame = examples(spark, matrix, classes, np.ones(90)).repartition(40)
-    classifier, _ = boost(frame, 1, replace(settings, n_estimators=2))
+    matrix = np.array([[0.61], [0.63], [0.65]])[classes]
+    frame = examples(spark, matrix, classes, np.ones(90))
+    classifier, _ = boost(frame, replace(settings, n_estimators=2))
     assert (classifier.scores(sparse(matrix)).argmax(axis=0) == classes).all()
 
 
-def test_a_tree_stops_at_its_number_of_leaves():
-    rng = np.random.default_rng(4)
-    sums = np.array([rng.normal(size=1024) * 50, np.ones(1024), np.full(1024, 20)])
-    tree = trees.grow_tree(np.arange(10), np.arange(1024), sums, max_depth=20, learning_rate=0.1)
-    assert len(tree.values) == trees.MAX_LEAVES
+def test_a_tree_spends_its_leaves_on_the_best_splits(spark, data, settings):
+    present, classes, weights = (values[:800] for values in data)
+    unlimited = replace(settings, n_estimators=1, max_depth=0)
+    repeated = (np.concatenate([values] * 8) for values in (present, classes, weights))
+    tree = boost(examples(spark, *repeated), unlimited)[0].forest[0]
+    slopes = 8 * np.array([(1 / 3 - (classes == 0)) * weights, weights / 3, np.ones(800)])
+
+    def best_split(rows):
+        passing, total = slopes[:, rows] @ present[rows], slopes[:, rows].sum(axis=1, keepdims=True)
+        sides = passing, total - passing, total
+        merits = [np.maximum(abs(g) - 0.1, 0) ** 2 / (h + 0.1) for g, h, _ in sides]
+        gains = (merits[0] + merits[1] - merits[2]) * (np.minimum(sides[0], sides[1])[2] >= 20)
+        return gains.max(), gains.argmax()
+
+    leaves, expected = [np.ones(800, bool)], []
+    while len(leaves) < trees.MAX_LEAVES:
+        (gain, term), leaf = max((best_split(rows), leaf) for leaf, rows in enumerate(leaves))
+        assert gain > 0
+        leaves.append(leaves[leaf] & present[:, term])
+        leaves[leaf] &= ~present[:, term]
+        expected.append((leaf, term))
+    assert list(zip(tree.parents, tree.tests // trees.LEVELS)) == expected

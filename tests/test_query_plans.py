@@ -1,14 +1,19 @@
 """Properties of the physical plans that the jobs rely on to scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from tests.support import assert_same_rows, rows_of
 from threadmood.models.sentiment_model import SentimentModel
+from threadmood.operators.corpus import split_at_random
 from threadmood.operators.normalising import Lexicon
 from threadmood.operators.pages import parse_pages
 from threadmood.operators.requests import check_requests
+from threadmood.operators.word_clouds import word_clouds
 from threadmood.plans import comments, corpus, features, runs, sentiment
+from threadmood.plans.inputs import clean_corpus
 from threadmood.sources.tables import read_table
 
 
@@ -27,8 +32,8 @@ def operators(plan, name):
 
 
 def test_scoring_is_one_pass_without_a_shuffle(spark, tiny_data, model_dir, plan_of):
-    model, lexicon = SentimentModel.load(spark, model_dir), Lexicon.read(spark, tiny_data)
-    plan = plan_of(model.score_comments(read_table(spark, tiny_data, "video_comments"), lexicon))
+    model = SentimentModel.load(spark, model_dir)
+    plan = plan_of(model.score_comments(read_table(spark, tiny_data, "video_comments")))
     assert operators(plan, "Exchange") == operators(plan, "BatchEvalPython") == 0
     assert operators(plan, "ArrowEvalPython") == 1
     assert plan.count("translate(") == plan.count("regexp_extract_all(") == 1
@@ -83,3 +88,21 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_data, plan_of):
     plan = plan_of(sentiment.video_sentiment_distribution(spark, tiny_data))
     assert "PushedFilters: [In(sentiment, [-1,0,1])]" in plan
     assert "ReadSchema: struct<point_id:bigint,video_id:string,sentiment:int>" in plan
+
+
+def test_a_large_lexicon_is_never_joined_on_a_token_alone(spark, tiny_data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, small = read_table(session, tiny_data, "video_comments"), Lexicon.read(session, tiny_data)
+    large = replace(small, max_inline=3)
+    inline, joined = (word_clouds(rows, ["video_id"], "comment_text", x) for x in (small, large))
+    assert_same_rows(rows_of(joined), rows_of(inline))
+    assert operators(plan_of(inline), "SortMergeJoin") == 0
+    for plan in map(plan_of, (joined, large.normalise(rows, "comment_text"))):
+        assert operators(plan, "SortMergeJoin")
+        assert not re.search(r"hashpartitioning\((token|word)#\d+, \d+\)", plan)
+
+
+def test_the_corpus_is_deduplicated_once_for_a_split(spark, tiny_data, plan_of):
+    split = split_at_random(clean_corpus(spark, tiny_data), 0.2)
+    assert operators(plan_of(split), "Aggregate") == 0

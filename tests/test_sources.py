@@ -3,12 +3,17 @@ import io
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, moment, rows_of, write_tables
 from threadmood import workspace
 from threadmood.operators.label_files import parse_files
+from threadmood.plans.corpus import read_label_files
+from threadmood.plans.requests import validate_requests
+from threadmood.session import SQL_DEFAULTS
 from threadmood.sources import landing
 from threadmood.sources.csv_files import SourceError, read_corpus, read_csv, write_csv
 from threadmood.sources.stored import StoredTable
@@ -84,7 +89,7 @@ class TestStoredTable:
         table.write(self.frame(table, (2, "hidden"), (None, "y")))
         table.write(self.frame(table, (2, None), (3, "c")))
         table.compact()
-        assert all("snapshots" in path for path in table.read().inputFiles())
+        assert all("level=1" in path for path in table.read().inputFiles())
         table.write(self.frame(table, (3, "d")))
         assert_same_rows(rows_of(table.read()), [(1, "a"), (2, None), (3, "d"), (None, "y")])
 
@@ -95,11 +100,53 @@ class TestStoredTable:
 
     def test_an_unfinished_commit_is_not_read(self, table):
         table.write(self.frame(table, (1, "a")))
-        save_table(self.frame(table, (1, "half"), (9, "half")), f"{table.path}/changes/commit=1")
+        save_table(self.frame(table, (1, "half"), (9, "half")), f"{table.path}/level=0/commit=1")
         assert rows_of(table.read()) == [(1, "a")]
         table.write(self.frame(table, (2, "b")))
         assert sorted(rows_of(table.read())) == [(1, "a"), (2, "b")]
 
+    def test_a_manifest_that_was_cut_short_leaves_the_commit_before(self, table):
+        table.write(self.frame(table, (1, "a")))
+        table.write(self.frame(table, (1, "b")))
+        with open(f"{table.path}/manifest-0.json", "r+") as manifest:
+            manifest.truncate(9)
+        assert rows_of(table.read()) == [(1, "a")]
+        table.write(self.frame(table, (1, "c")), commit=1)
+        assert rows_of(table.read()) == [(1, "c")]
+
+    def test_a_read_opens_few_folders_after_a_thousand_commits(self, table, monkeypatch):
+        store = StoredTable._store
+
+        def store_without_a_job(self, rows, part):
+            if part.level:
+                return store(self, rows, part)
+            pq.write_to_dataset(rows, self._folder(part))
+            return part
+
+        monkeypatch.setattr(StoredTable, "_store", store_without_a_job)
+        for n in range(1030):
+            table.write(pa.table({"id": pa.array([n % 3], pa.int32()), "text": [str(n)]}), n)
+            assert n % 5 or len(table._manifest()[1]) <= 33
+        assert sorted(rows_of(table.read())) == [(0, "1029"), (1, "1027"), (2, "1028")]
+        parts = table._manifest()[1]
+        assert len(parts) == 4 + 6 and table._scan(parts).count() == 4 * 3 + 6
+
+
+def test_a_rerun_reads_only_its_own_label_files(spark, tmp_path):
+    for file_id in (1, 2):
+        delivery = file_id, "labels.csv", moment(), f"clean_comment,category\ntext {file_id},1\n"
+        data = write_tables(tmp_path / str(file_id), label_files=[delivery])
+        records = rows_of(read_label_files(spark, data, str(tmp_path / "out")))
+        assert records == [(file_id, f"text {file_id}", 1)]
+
+
+def test_a_plain_session_reads_repeated_members_too(spark, tmp_path):
+    plain = spark.newSession()
+    assert all(plain.conf.get(key, None) is None for key in SQL_DEFAULTS)
+    request = 1, moment(), "/predict", '{"comments": [], "comments": ["a"]}'
+    checked = validate_requests(plain, write_tables(tmp_path, api_requests=[request]))
+    assert rows_of(checked) == [(1, "ok", 1)]
+
 
 def test_files_are_written_byte_for_byte_inside_their_folder(spark, tmp_path):
     contents = {"../up": b"\x00\xff", "a b%": b"", "plain": b"x\r"}

@@ -156,6 +156,20 @@ def test_only_what_a_change_affects_is_run_again(spark, tiny_data, quick_params,
     assert ran(resplit, "preprocess") == ["ingest", "preprocess"]
 
 
+@pytest.mark.parametrize("damaged", ["model/classifier.parquet", "report/part-*"])
+def test_a_damaged_run_is_evaluated_again(spark, tiny_data, quick_params, tmp_path, damaged):
+    run = Training.open(spark, tiny_data, str(tmp_path), quick_params)
+    run.run(through="evaluate")
+    next(tmp_path.glob(f"runs/*/{damaged}")).write_bytes(b"")
+    if damaged.startswith("model"):
+        with pytest.raises(ValueError):
+            run.register()
+        assert run.registered().isEmpty()
+    assert [result.outcome for result in run.run()] == ["skipped"] * 3 + ["ran"] * 2
+    (entry,) = tracking.model_registry(spark, f"{tmp_path}/registry").read().collect()
+    assert SentimentModel.load(spark, entry.model_path).model_id == run.model().model_id
+
+
 def test_a_failed_stage_stops_the_run_and_is_not_recorded(spark, tiny_data, tmp_path):
     corpus = f"{tiny_data}/labelled_comments.parquet"
     with pytest.raises(Exception, match="stop_words"):
@@ -169,9 +183,9 @@ def test_a_failed_stage_stops_the_run_and_is_not_recorded(spark, tiny_data, tmp_
     [[("good", 1)] * 30, [("good", 1), ("bad", -1)] * 30, [("", 1), ("a", -1)]],
     ids=["one class", "two classes", "no terms"],
 )
-def test_poor_corpora_still_give_a_model(spark, quick_params, tmp_path, learner, rows):
+def test_poor_corpora_still_give_a_model(spark, lexicon, quick_params, tmp_path, learner, rows):
     frame = spark.createDataFrame(rows, "normalised_text string, category int").coalesce(1)
-    model = SentimentModel.train(frame, load_settings(spark, quick_params), learner)
+    model = SentimentModel.train(frame, lexicon, load_settings(spark, quick_params), learner)
     model.save(spark, str(tmp_path))
     found = SentimentModel.load(spark, str(tmp_path)).predict(frame, "predicted", True).collect()
     assert {row.predicted for row in found} <= {category for _, category in rows}

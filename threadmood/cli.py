@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +17,19 @@ from threadmood.plans import (
     runs,
     scoring,
     sentiment,
+    serving,
     training,
 )
 from threadmood.session import build_session
 from threadmood.streaming import jobs as streams
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     training,
     experiments,
     scoring,
+    serving,
     requests,
     pages,
     corpus,
@@ -43,14 +47,17 @@ _OPTIONS = {
     "params": "YAML parameter file; by default the package's own",
     "corpus": "labelled Parquet table or header CSV; by default the table in the data folder",
     "model_dir": "folder of a saved model; by default the one in the output folder, or a new one",
+    "training_dir": "output folder of the training stages, which holds the registry",
+    "model_version": "the model's version in the registry",
     "learner": "'linear' or 'boosted'",
     "host": "host name of the video site",
     "inbox": "folder to watch; by default the table in the data folder is replayed",
+    "tokenizer_dir": "folder of tokenizer files on every executor; by default TOKENIZER_DIR",
     "comments_per_commit": "how many comments a backfill scores before it saves its progress",
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every batch and stream job by name."""
     return {
         name: job
@@ -60,17 +67,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser("threadmood", description="Sentiment jobs for video comments.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of some jobs, by default the sentiment jobs."""
+    parser = argparse.ArgumentParser("threadmood", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=int if parameter.annotation is int else str,
+                type=int if parameter.annotation in (int, int | None) else str,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
                 help=_OPTIONS[parameter.name],
@@ -79,10 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = all_jobs()[options.pop("job")], options.pop("save")
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, destination = jobs[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if destination:
         result.write.parquet(destination)

@@ -1,14 +1,11 @@
-"""Three-class gradient-boosted trees, trained with one Spark aggregation per boosting round.
+"""Three-class gradient-boosted trees, grown from histograms that Spark sums over all examples.
 
-Spark's own boosted trees know two classes, have no penalties, and start a job for every level of
-every tree. Here the examples stay on the executors in cached blocks, and each pass sums their
-softmax gradients in two ways:
+Spark's own boosted trees know two classes and have no penalties. Here the examples stay on the
+executors in cached blocks. One pass sums their softmax gradients by term and bin for all open
+leaves of all three classes, so its result has a size that does not depend on the examples.
 
-* by pattern of answers to a shortlist of tests, which is all it takes to grow a whole tree over
-  those tests with exact gains and leaf values;
-* by test, over the whole vocabulary, which picks the shortlist for the next pass.
-
-The size of both sums depends on the vocabulary and the shortlist, not on the number of examples.
+A fit takes thousands of passes. If all examples are within ``max_local_bytes``, their blocks are
+therefore fetched once and the same passes run without tasks. The trees are the same either way.
 """
 
 import math
@@ -21,23 +18,24 @@ from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmood.functions.sentiment import CLASSES
 from threadmood.models import trees
 from threadmood.models.sparse import SparseRows
-from threadmood.models.trees import THRESHOLDS, TermIndex, Tree
+from threadmood.models.trees import LEVELS, GrowingTree, Request, TermIndex, Tree
 from threadmood.settings import Settings
-from threadmood.workspace import shared_root, ship_package
+from threadmood.workspace import materialise, ship_package
 
-SHORTLIST_SIZE = 20
+MAX_LOCAL_BYTES = 64 * 2**20
 
 _N_CLASSES = len(CLASSES)
+_BYTES_PER_ROW, _BYTES_PER_CELL = 32, 12
 _BATCHES_PER_BLOCK = 20
-_TREES_PER_UPDATE = 8 * _N_CLASSES
-_UPDATES_PER_CHECKPOINT = 6
-_MERGE_FAN_IN = 32
+_UPDATES_PER_LINEAGE = 20
+_MERGE_FAN_IN = 16
 # Sums of multiples of this step are exact, so partitioning has no effect on the model.
 _GRADIENT_STEP = 2.0**-20
 
@@ -53,7 +51,7 @@ class Losses(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """The trees of all boosting rounds, one per class in turn."""
+    """The trees of all boosting steps, one per class in turn."""
 
     forest: Sequence[Tree]
 
@@ -66,10 +64,7 @@ class BoostedClassifier:
             "max_leaves": trees.MAX_LEAVES,
             "min_leaf_rows": trees.MIN_LEAF_ROWS,
         },
-        "departures": [
-            f"A tree splits on the {SHORTLIST_SIZE} terms that gained most in the pass before.",
-            f"Splits compare a weight with one of the fixed thresholds {THRESHOLDS}.",
-        ],
+        "departures": [f"Splits lie between up to {trees.MAX_BINS} quantiles of a term's weights."],
     }
 
     @classmethod
@@ -91,194 +86,204 @@ class BoostedClassifier:
         index = TermIndex.of(features)
         effects = np.zeros((_N_CLASSES, features.n_terms))
         for tree, of_class in zip(self.forest, cycle(effects)):
-            _, n_moved = tree.route(index)
-            np.add.at(of_class, tree.tests // len(THRESHOLDS), tree.shifts * n_moved)
+            n_moved = [len(rows) for rows in index.route(tree.parents, tree.tests)[1]]
+            np.add.at(of_class, tree.tests // LEVELS, tree.shifts * n_moved)
         return effects
 
 
 def boost(
-    examples: DataFrame, n_terms: int, settings: Settings
+    examples: DataFrame, settings: Settings, max_local_bytes: int = MAX_LOCAL_BYTES
 ) -> tuple[BoostedClassifier, list[Losses]]:
-    """Fit to rows of ``features``, ``category`` and ``weight``; weight 0 holds a row out.
+    """Fit to all rows of ``features``, ``category`` and ``weight``; weight 0 holds a row out.
 
-    Returns the classifier, and the losses before the first boosting round and after each.
+    Returns the classifier, and the losses before the first boosting step and after each.
     """
-    spark = examples.sparkSession
-    ship_package(spark)
-    shared_root(spark)
-    packed = examples.select("features", "category", "weight").mapInArrow(_pack, "block binary")
-    blocks = _Blocks(packed.rdd.map(lambda row: pickle.loads(row.block)))
+    ship_package(examples.sparkSession)
+    plain = examples.select(F.unwrap_udt("features").alias("features"), "category", "weight")
+    stored = materialise(plain, "examples")
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_CELL * F.size("features.indices")
+    n_bytes = stored.agg(F.sum(row_bytes)).first()[0]
+    if not n_bytes:
+        raise ValueError("there are no rows to train on")
+    blocks = _LocalBlock(stored) if n_bytes <= max_local_bytes else _CachedBlocks(stored)
     forest, curve = [], []
     try:
-        tests = spark.sparkContext.broadcast(_usable_tests(blocks, n_terms))
-        sums = blocks.total(partial(_measure, tests=tests, shortlists=[]), _Sums.plus)
         for _ in range(settings.n_estimators):
-            shortlists = sums.shortlists(tests.value)
-            sums = blocks.total(partial(_measure, tests=tests, shortlists=shortlists), _Sums.plus)
-            curve.append(sums.mean_losses())
-            grown = [
-                trees.grow_tree(shortlist, *groups, settings.max_depth, settings.learning_rate)
-                for shortlist, groups in zip(shortlists, sums.by_pattern)
-            ]
+            losses, *roots = blocks.total(_Block.overview)
+            curve.append(_mean_losses(losses))
+            grown = _grow(blocks, roots, settings)
             blocks.add(grown)
             forest += grown
-        sums = blocks.total(partial(_measure, tests=tests, shortlists=[]), _Sums.plus)
+        curve.append(_mean_losses(blocks.total(_Block.overview)[0]))
     finally:
         blocks.release()
-    return BoostedClassifier(forest), [*curve, sums.mean_losses()]
+    return BoostedClassifier(forest), curve
+
+
+def _grow(
+    blocks: "_LocalBlock | _CachedBlocks", roots: list[np.ndarray], settings: Settings
+) -> list[Tree]:
+    growing = [GrowingTree(blocks.tests, root, settings.max_depth) for root in roots]
+    while True:
+        requests = [tree.request() for tree in growing]
+        if not any(request.n_new for request in requests):
+            return [tree.finish(settings.learning_rate) for tree in growing]
+        histograms = iter(blocks.total(partial(_Block.answer, requests=requests)))
+        for tree, request in zip(growing, requests):
+            tree.receive([next(histograms) for _ in range(request.n_new)])
+
+
+def _mean_losses(sums: np.ndarray) -> Losses:
+    n_train, n_test, weight, train, test = sums.tolist()
+    train_loss = train / weight if n_train else None
+    return Losses(int(n_train), int(n_test), train_loss, test / n_test if n_test else None)
 
 
 class _Block(NamedTuple):
-    """Some examples with their current scores."""
+    """Some examples under the trees so far. Row ``i`` is in ``bins[offsets[i]:offsets[i + 1]]``."""
 
     index: TermIndex
+    n_bins: int
+    offsets: np.ndarray
+    bins: np.ndarray
     classes: np.ndarray
     weights: np.ndarray
     scores: np.ndarray
+    slopes: np.ndarray | None = None
+    losses: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, tests: np.ndarray) -> "_Block":
+        features = SparseRows.from_vectors(batch["features"])
+        weights = batch["weight"].to_numpy()
+        bins = np.searchsorted(tests, trees.strictest_tests(features), "right") - 1
+        has_bin = np.append(tests // LEVELS, -1)[bins] == features.terms
+        counted = has_bin & (weights[features.rows] > 0)
+        return cls(
+            TermIndex.of(features),
+            len(tests),
+            np.searchsorted(features.rows[counted], np.arange(len(batch) + 1)),
+            bins[counted],
+            np.searchsorted(CLASSES, batch["category"].to_numpy()).astype(np.int8),
+            weights,
+            np.zeros((_N_CLASSES, len(batch))),
+        )
 
     def after(self, due: Sequence[Tree]) -> "_Block":
-        return self._replace(scores=_add_trees(self.scores, self.index, due))
+        scores, weights = _add_trees(self.scores, self.index, due), self.weights
+        is_train, is_class = weights > 0, self.classes == np.arange(_N_CLASSES)[:, None]
+        centred = scores - scores.max(axis=0)
+        log_chance = centred - np.log(np.exp(centred).sum(axis=0))
+        chance, loss = np.exp(log_chance), -(log_chance * is_class).sum(axis=0)
+        losses = list(map(np.sum, (is_train, ~is_train, weights, loss * weights, loss[~is_train])))
+
+        # All classes step at once, which the factor on the curvature makes up for (Friedman, 2001).
+        curvature = chance * (1 - chance) * _N_CLASSES / (_N_CLASSES - 1)
+        slopes = np.stack([chance - is_class, curvature], axis=1) * weights
+        slopes = np.rint(slopes / _GRADIENT_STEP) * _GRADIENT_STEP
+        return self._replace(scores=scores, slopes=slopes, losses=np.array(losses))
+
+    def overview(self) -> list[np.ndarray]:
+        """The sums behind the losses, then each class's histogram of all rows."""
+        return [self.losses, *self._histograms(np.arange(self.index.n_rows), self.slopes)]
+
+    def answer(self, requests: Sequence[Request]) -> list[np.ndarray]:
+        """The histograms that each class's tree asks for, in turn."""
+        histograms = []
+        for (parents, tests, n_new), slopes in zip(requests, self.slopes):
+            for rows in self.index.route(parents, tests)[1][-n_new:] if n_new else ():
+                histograms += self._histograms(rows, [slopes])
+        return histograms
+
+    def _histograms(self, rows: np.ndarray, by_class: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        ends = self.offsets.take(rows + 1)
+        lengths = ends - self.offsets.take(rows)
+        shifts = (ends - lengths.cumsum()).repeat(lengths)
+        bins = self.bins.take(shifts + np.arange(len(shifts)))
+        counts = np.bincount(bins, minlength=self.n_bins + 1)
+        counts[-1] = np.count_nonzero(self.weights.take(rows))
+        for slopes in by_class:
+            own = slopes.take(rows, axis=1)
+            sums = [np.bincount(bins, values.repeat(lengths), len(counts)) for values in own]
+            histogram = np.array([*sums, counts], float)
+            histogram[:2, -1] = own.sum(axis=1)
+            yield histogram
+
+
+class _LocalBlock:
+    """Examples of a checked size, as one block in this process."""
+
+    def __init__(self, examples: DataFrame) -> None:
+        batch = pa.concat_batches(examples.toArrow().to_batches())
+        self.tests = trees.choose_tests(*_count_weights(batch))
+        self._block = _Block.of(batch, self.tests).after([])
+
+    def add(self, grown: list[Tree]) -> None:
+        self._block = self._block.after(grown)
 
+    def total(self, measure: Callable[[_Block], list[np.ndarray]]) -> list[np.ndarray]:
+        return measure(self._block)
 
-class _Blocks:
-    """All examples, cached on the executors, under a model that keeps growing.
+    def release(self) -> None:
+        del self._block
 
-    New trees travel with each pass until enough are due to be worth caching new scores. Now and
-    then the blocks are also checkpointed, which bounds what a lost executor has to compute again.
+
+class _CachedBlocks:
+    """Any number of stored examples, cached on the executors under a model that keeps growing.
+
+    Scores follow from the examples and the trees, so nothing else is ever stored: now and then the
+    lineage starts afresh from those two, which bounds what a lost executor has to compute again.
     """
 
-    def __init__(self, blocks: RDD) -> None:
+    def __init__(self, examples: DataFrame) -> None:
+        packed = examples.mapInArrow(_pack, "batch binary")
+        batches = packed.rdd.map(lambda row: pickle.loads(row.batch))
+        self.tests = trees.choose_tests(*_reduce(batches.map(_count_weights), _add_counts))
+        self._untrained = batches.map(partial(_Block.of, tests=self.tests))
+        self._forest: list[Tree] = []
         self._generations: list[RDD] = []
-        self._due: list[Tree] = []
-        self._n_updates = 0
-        self._cache(blocks)
+        self.add([])
 
     def add(self, grown: list[Tree]) -> None:
-        self._due = self._due + grown
-        if len(self._due) >= _TREES_PER_UPDATE:
-            self._cache(self._current())
-            self._due = []
-
-    def total(self, measure: Callable[[_Block], Any], plus: Callable) -> Any:
-        """Add up one measurement per block, in as many levels as keep each merge small."""
-        parts = self._current().map(measure)
-        depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))
-        result = parts.treeReduce(plus, depth) if depth > 1 else parts.reduce(plus)
+        self._forest = self._forest + grown
+        if len(self._forest) % (_UPDATES_PER_LINEAGE * _N_CLASSES) == 0:
+            blocks = self._untrained.map(partial(_Block.after, due=self._forest))
+        else:
+            blocks = self._generations[-1].map(partial(_Block.after, due=grown))
+        self._generations.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def total(self, measure: Callable[[_Block], list[np.ndarray]]) -> list[np.ndarray]:
+        sums = _reduce(self._generations[-1].map(measure), lambda a, b: list(map(np.add, a, b)))
         self.release(keep=1)
-        return result
+        return sums
 
     def release(self, keep: int = 0) -> None:
         while len(self._generations) > keep:
             self._generations.pop(0).unpersist()
 
-    def _current(self) -> RDD:
-        return self._generations[-1].map(partial(_Block.after, due=self._due))
 
-    def _cache(self, blocks: RDD) -> None:
-        self._generations.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-        self._n_updates += 1
-
-
-class _Sums(NamedTuple):
-    """What one pass finds. Gradient and curvature are summed for each class in turn."""
-
-    losses: np.ndarray
-    overall: np.ndarray
-    by_test: np.ndarray
-    by_pattern: list[tuple[np.ndarray, np.ndarray]]
-
-    def plus(self, other: "_Sums") -> "_Sums":
-        by_pattern = [
-            _sum_by_pattern(*map(np.hstack, zip(ours, theirs)))
-            for ours, theirs in zip(self.by_pattern, other.by_pattern)
-        ]
-        return _Sums(*(ours + theirs for ours, theirs in zip(self[:3], other[:3])), by_pattern)
-
-    def shortlists(self, tests: np.ndarray) -> list[np.ndarray]:
-        """For each class, the best test of each of the terms that gain most."""
-        chosen = []
-        for by_test, overall in zip(self.by_test, self.overall):
-            order = np.argsort(-trees.split_gains(by_test, overall[:, None]), kind="stable")
-            leading = tests[order[: SHORTLIST_SIZE * len(THRESHOLDS)]]
-            _, best_of_term = np.unique(leading // len(THRESHOLDS), return_index=True)
-            chosen.append(leading[np.sort(best_of_term)[:SHORTLIST_SIZE]])
-        return chosen
-
-    def mean_losses(self) -> Losses:
-        n_train, n_test, weight, train, test = self.losses.tolist()
-        train_loss = train / weight if n_train else None
-        test_loss = test / n_test if n_test else None
-        return Losses(int(n_train), int(n_test), train_loss, test_loss)
+def _reduce(parts: RDD, plus: Callable) -> Any:
+    """Add up one part per block, in as many levels as keep each merge small."""
+    depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))
+    return parts.treeReduce(plus, depth) if depth > 1 else parts.reduce(plus)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in batched(batches, _BATCHES_PER_BLOCK):
-        batch = pa.concat_batches(group)
-        block = _Block(
-            TermIndex.of(SparseRows.from_vectors(batch["features"])),
-            np.searchsorted(CLASSES, batch["category"].to_numpy()).astype(np.int8),
-            batch["weight"].to_numpy(),
-            np.zeros((_N_CLASSES, len(batch))),
-        )
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _usable_tests(blocks: _Blocks, n_terms: int) -> np.ndarray:
-    """The tests that enough training rows pass to fill a leaf, without equivalent ones."""
-
-    def count_passing(block: _Block) -> np.ndarray:
-        every_test = np.arange(n_terms * len(THRESHOLDS), dtype=np.int32)
-        return _sum_by_test(block.index, every_test, (block.weights > 0)[None, :])[0]
-
-    counts = blocks.total(count_passing, np.add).reshape(n_terms, len(THRESHOLDS))
-    is_stricter = np.diff(counts, axis=1, prepend=np.inf) < 0
-    return np.flatnonzero(is_stricter & (counts >= trees.MIN_LEAF_ROWS)).astype(np.int32)
-
-
-def _measure(block: _Block, tests: Broadcast, shortlists: list[np.ndarray]) -> _Sums:
-    index, classes, weights, scores = block
-    is_train = weights > 0
-    is_class = classes == np.arange(_N_CLASSES)[:, None]
-    centred = scores - scores.max(axis=0)
-    log_chance = centred - np.log(np.exp(centred).sum(axis=0))
-    chance, loss = np.exp(log_chance), -(log_chance * is_class).sum(axis=0)
-
-    # All classes step at once, which the factor on the curvature makes up for (Friedman, 2001).
-    curvature = chance * (1 - chance) * _N_CLASSES / (_N_CLASSES - 1)
-    slopes = np.stack([chance - is_class, curvature], axis=1) * weights
-    slopes = np.rint(slopes / _GRADIENT_STEP) * _GRADIENT_STEP
-
-    by_pattern = []
-    for shortlist, own_slopes in zip(shortlists, slopes):
-        patterns = np.zeros(index.n_rows, np.int32)
-        for bit, rows in enumerate(index.passing(shortlist)):
-            patterns[rows] |= 1 << bit
-        by_pattern.append(_sum_by_pattern(patterns, np.vstack([own_slopes, is_train])))
-    by_test = _sum_by_test(index, tests.value, slopes.reshape(2 * _N_CLASSES, index.n_rows))
-    losses = [is_train, ~is_train, weights, loss * weights, loss[~is_train]]
-    return _Sums(
-        np.array([values.sum() for values in losses]),
-        slopes.sum(axis=2),
-        by_test.reshape(_N_CLASSES, 2, len(tests.value)),
-        by_pattern,
-    )
-
-
-def _sum_by_test(index: TermIndex, tests: np.ndarray, values: np.ndarray) -> np.ndarray:
-    start, end = index.spans(tests)
-    running = np.zeros(len(index.rows) + 1)
-    sums = np.empty((len(values), len(tests)))
-    for of_rows, of_tests in zip(values, sums):
-        np.cumsum(of_rows.take(index.rows), out=running[1:])
-        of_tests[:] = running[end] - running[start]
-    return sums
-
-
-def _sum_by_pattern(patterns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, group = np.unique(patterns, return_inverse=True)
-    return distinct, np.array([np.bincount(group, of_rows) for of_rows in values])
+        yield pa.record_batch({"batch": [pickle.dumps(pa.concat_batches(group))]})
+
+
+def _count_weights(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The strictest tests that the cells of training rows pass, and how many cells have each."""
+    features = SparseRows.from_vectors(batch["features"])
+    is_train = batch["weight"].to_numpy()[features.rows] > 0
+    return np.unique(trees.strictest_tests(features)[is_train], return_counts=True)
+
+
+def _add_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    tests, counts = map(np.concatenate, zip(*parts))
+    distinct, place = np.unique(tests, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
 
 
 def _add_trees(scores: np.ndarray, index: TermIndex, forest: Sequence[Tree]) -> np.ndarray:

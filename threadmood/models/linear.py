@@ -1,4 +1,4 @@
-"""Multinomial logistic regression: fitted by Spark ML in a few passes over the examples."""
+"""Multinomial logistic regression: fitted by Spark ML until it converges."""
 
 import math
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from threadmood.functions.sentiment import CLASSES
 from threadmood.models.sparse import SparseRows
 
-# An elastic net on standardised features. Held-out quality levels off within these iterations.
-_REGRESSION = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 10}
+# An elastic net on standardised features. Only the tolerance ends the fit.
+_REGRESSION = {"regParam": 0.01, "elasticNetParam": 0.5, "tol": 1e-6, "maxIter": 2**31 - 1}
 
 
 @dataclass(frozen=True)

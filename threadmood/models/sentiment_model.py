@@ -1,4 +1,4 @@
-"""A vocabulary and a classifier that belong together: training, saving, loading and scoring."""
+"""A lexicon, a vocabulary and a classifier that belong together: training, saving and scoring."""
 
 import math
 import uuid
@@ -21,7 +21,7 @@ from threadmood.operators.ordering import top_per_group
 from threadmood.session import run_together
 from threadmood.settings import Settings
 from threadmood.sources import files
-from threadmood.workspace import ship_package
+from threadmood.workspace import materialise, ship_package
 
 CLASSIFIERS = {kind.learner: kind for kind in (BoostedClassifier, LinearClassifier)}
 
@@ -32,36 +32,45 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Everything needed to give a normalised text a sentiment."""
+    """Everything needed to give a text a sentiment."""
 
+    lexicon: Lexicon
     vocabulary: Vocabulary
     classifier: BoostedClassifier | LinearClassifier
     settings: Settings
     n_train: int
     model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __post_init__(self) -> None:
+        self.vocabulary.require(self.lexicon)
+
     @classmethod
-    def train(cls, rows: DataFrame, settings: Settings, learner: str) -> "SentimentModel":
+    def train(
+        cls, rows: DataFrame, lexicon: Lexicon, settings: Settings, learner: str
+    ) -> "SentimentModel":
         """Fit vocabulary, class weights and classifier to ``normalised_text`` and ``category``.
 
-        ``learner`` is 'boosted' or 'linear'. The rows are read three times, so they should come
-        from stored data.
+        ``lexicon`` is the one that normalised the texts, and ``learner`` is 'boosted' or 'linear'.
+        The rows are read three times, so they should come from stored data.
         """
         if learner not in CLASSIFIERS:
             raise ValueError(f"learner must be one of {', '.join(CLASSIFIERS)}")
-        vocabulary, weights, n_train = _describe(rows, settings)
+        vocabulary, weights, n_train = _describe(rows, lexicon, settings)
         examples = _examples(rows, vocabulary, _weight(weights), n_train)
         if learner == BoostedClassifier.learner:
-            classifier, _ = boost(examples, len(vocabulary), settings)
+            classifier, _ = boost(examples, settings)
         else:
-            classifier = LinearClassifier.fit(examples, len(vocabulary), list(weights))
-        return cls(vocabulary, classifier, settings, n_train)
+            stored = materialise(examples, "examples")
+            classifier = LinearClassifier.fit(stored, len(vocabulary), list(weights))
+        return cls(lexicon, vocabulary, classifier, settings, n_train)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, replacing an earlier one.
 
-        Each file carries the model's id, so a save that stopped halfway is noticed on loading.
+        Each file carries the model's id, and the vocabulary that of the lexicon, so a save that
+        stopped halfway is noticed on loading.
         """
+        self.lexicon.save(folder)
         for name, part in {"vocabulary": self.vocabulary, "classifier": self.classifier}.items():
             table = part.to_arrow()
             metadata = {**(table.schema.metadata or {}), b"model_id": self.model_id}
@@ -91,6 +100,7 @@ class SentimentModel:
         if stamps != {record["model_id"].encode()}:
             raise ValueError(f"{folder} holds parts of different models")
         return cls(
+            Lexicon.read(spark, folder),
             Vocabulary.from_arrow(vocabulary),
             CLASSIFIERS[record["learner"]].from_arrow(classifier),
             Settings(**record["settings"]),
@@ -104,10 +114,11 @@ class SentimentModel:
         With ``probabilities``, also ``p_negative``, ``p_neutral`` and ``p_positive``.
         """
         ship_package(rows.sparkSession)
+        vocabulary, classifier = self.vocabulary, self.classifier
 
         @F.arrow_udf("array<double>")
         def score(batch: pa.Array) -> pa.Array:
-            flat = self.classifier.scores(self.vocabulary.weigh(batch)).T.ravel()
+            flat = classifier.scores(vocabulary.weigh(batch)).T.ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(CLASSES)), flat)
 
         scores, highest = F.col("scores"), F.array_max("scores")
@@ -119,9 +130,9 @@ class SentimentModel:
         scored = rows.withColumn("scores", score(words(F.col("normalised_text"))))
         return scored.withColumns(added).drop("scores")
 
-    def score_comments(self, comments: DataFrame, lexicon: Lexicon) -> DataFrame:
+    def score_comments(self, comments: DataFrame) -> DataFrame:
         """Add ``normalised_text`` and ``sentiment`` to rows with a raw ``comment_text``."""
-        return self.predict(lexicon.normalise(comments, "comment_text"), "sentiment")
+        return self.predict(self.lexicon.normalise(comments, "comment_text"), "sentiment")
 
     def explain(self, rows: DataFrame, n_terms: int) -> DataFrame:
         """Per class, the terms that move its score most over the given normalised texts.
@@ -129,11 +140,12 @@ class SentimentModel:
         ``effect`` is what a term adds to the class, against the mean of the three, over all texts.
         """
         ship_package(rows.sparkSession)
+        vocabulary, classifier = self.vocabulary, self.classifier
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(CLASSES), len(self.vocabulary)))
+            total = np.zeros((len(CLASSES), len(vocabulary)))
             for batch in batches:
-                total += self.classifier.effects(self.vocabulary.weigh(batch["words"]))
+                total += classifier.effects(vocabulary.weigh(batch["words"]))
             total -= total.mean(axis=0)
             classes, terms = total.nonzero()
             yield pa.record_batch(
@@ -160,20 +172,24 @@ class SentimentModel:
         )
 
 
-def loss_curve(rows: DataFrame, is_train: Column, settings: Settings) -> list[Losses]:
+def loss_curve(
+    rows: DataFrame, is_train: Column, lexicon: Lexicon, settings: Settings
+) -> list[Losses]:
     """Boost on some rows; measure them and the others before each boosting round and at the end."""
-    vocabulary, weights, n_train = _describe(rows.where(is_train), settings)
+    vocabulary, weights, n_train = _describe(rows.where(is_train), lexicon, settings)
     if not n_train:
         raise ValueError("there are no rows to train on")
     examples = _examples(rows, vocabulary, F.when(is_train, _weight(weights)).otherwise(0), n_train)
-    return boost(examples, len(vocabulary), settings)[1]
+    return boost(examples, settings)[1]
 
 
-def _describe(rows: DataFrame, settings: Settings) -> tuple[Vocabulary, dict[int, float], int]:
+def _describe(
+    rows: DataFrame, lexicon: Lexicon, settings: Settings
+) -> tuple[Vocabulary, dict[int, float], int]:
     """The vocabulary of training rows, the weight of each class among them, and their number."""
     vocabulary, classes = run_together(
         rows.sparkSession,
-        lambda: Vocabulary.fit(rows, settings),
+        lambda: Vocabulary.fit(rows, settings, lexicon),
         lambda: sorted(class_weights(rows).collect()),
     )
     return vocabulary, {c.category: c.weight for c in classes}, sum(c.n_rows for c in classes)

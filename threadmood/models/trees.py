@@ -1,19 +1,22 @@
-"""Regression trees over sparse term weights: applying one to a batch, growing one from sums.
+"""Regression trees over sparse term weights: applying one to a batch, growing one from histograms.
 
-A *test* asks whether one term's weight exceeds one of ``THRESHOLDS``, and is numbered
-``term_index * len(THRESHOLDS) + threshold index``. *Sums* are arrays whose first axis holds the
-gradient, the curvature and the number of the rows summed.
+A *test* asks whether one term's weight exceeds ``level / LEVELS``, and is numbered
+``term_index * LEVELS + level``. *Sums* are arrays whose first axis holds the gradient, the
+curvature and the number of the rows summed.
 """
 
+from dataclasses import dataclass
 from itertools import count
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
 from threadmood.models.sparse import SparseRows
 
-# Weights lie between 0 and 1, so the same thresholds serve every term.
-THRESHOLDS = (0.0, 0.125, 0.25, 0.5)
+# Weights lie between 0 and 1, so one grid serves every term. Its bins are quantiles on that grid.
+LEVELS = 256
+MAX_BINS = 16
 
 # The penalties on leaf values and the limits on a tree's shape.
 L1_PENALTY = 0.1
@@ -22,6 +25,28 @@ MAX_LEAVES = 31
 MIN_LEAF_ROWS = 20
 
 
+def strictest_tests(features: SparseRows) -> np.ndarray:
+    """For each filled cell, the highest test of its term that it passes."""
+    levels_reached = np.minimum(np.ceil(features.weights * LEVELS), LEVELS).astype(int)
+    return features.terms * LEVELS + levels_reached - 1
+
+
+def choose_tests(strictest: np.ndarray, n_cells: np.ndarray) -> np.ndarray:
+    """The tests that start bins of like size, from the rising strictest tests and their counts.
+
+    Every term in enough rows to fill a leaf gets one for its presence, and the more rows it is in,
+    the more between its weights.
+    """
+    _, first, term = np.unique(strictest // LEVELS, return_index=True, return_inverse=True)
+    before = np.cumsum(n_cells) - n_cells
+    lighter, total = before - before[first][term], np.bincount(term, n_cells)[term]
+    quantile = lighter * np.minimum(total // MIN_LEAF_ROWS, MAX_BINS) // total
+    starts_bin = (lighter == 0) | (np.diff(quantile, prepend=0) > 0)
+    halfway = (np.roll(strictest, 1) + strictest) // 2 + 1
+    tests = np.where(lighter == 0, strictest // LEVELS * LEVELS, halfway)
+    return tests[starts_bin & (total - lighter >= MIN_LEAF_ROWS)].astype(np.int32)
+
+
 class TermIndex(NamedTuple):
     """A batch of feature rows turned inside out: for each test, the rows that pass it."""
 
@@ -33,22 +58,22 @@ class TermIndex(NamedTuple):
     @classmethod
     def of(cls, features: SparseRows) -> "TermIndex":
         """Order the cells of a batch by the strictest test that each passes."""
-        tests = features.terms * len(THRESHOLDS) + np.searchsorted(THRESHOLDS, features.weights) - 1
+        tests = strictest_tests(features)
         order = np.argsort(tests, kind="stable")
         distinct, starts = np.unique(tests[order], return_index=True)
         parts = distinct, np.append(starts, len(tests)), features.rows[order]
         return cls(features.n_rows, *(part.astype(np.int32) for part in parts))
 
-    def spans(self, tests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``rows`` the rows that pass each test start and end."""
-        next_term = (tests // len(THRESHOLDS) + 1) * len(THRESHOLDS)
-        start, end = self.offsets[np.searchsorted(self.strictest_tests, [tests, next_term])]
-        return start, end
-
-    def passing(self, tests: np.ndarray) -> list[np.ndarray]:
-        """The rows that pass each test."""
-        start, end = self.spans(tests)
-        return [self.rows[low:high] for low, high in zip(start.tolist(), end.tolist())]
+    def route(self, parents: np.ndarray, tests: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The leaf of every row after splits like those of a tree, and the rows that each moved."""
+        next_term = (tests // LEVELS + 1) * LEVELS
+        spans = self.offsets[np.searchsorted(self.strictest_tests, [tests, next_term])].tolist()
+        leaves, moved = np.zeros(self.n_rows, np.int16), []
+        for leaf, parent, start, end in zip(count(1), parents.tolist(), *spans):
+            passing = self.rows[start:end]
+            moved.append(passing[leaves.take(passing) == parent])
+            leaves.put(moved[-1], leaf)
+        return leaves, moved
 
 
 class Tree(NamedTuple):
@@ -63,19 +88,17 @@ class Tree(NamedTuple):
     values: np.ndarray
     shifts: np.ndarray
 
-    def route(self, index: TermIndex) -> tuple[np.ndarray, list[int]]:
-        """The leaf of every row, and how many rows each split moved."""
-        leaves = np.zeros(index.n_rows, np.uint8)
-        n_moved = []
-        for leaf, parent, rows in zip(count(1), self.parents.tolist(), index.passing(self.tests)):
-            moved = rows[leaves[rows] == parent]
-            leaves[moved] = leaf
-            n_moved.append(len(moved))
-        return leaves, n_moved
-
     def predict(self, index: TermIndex) -> np.ndarray:
         """The score of every row."""
-        return self.values[self.route(index)[0]]
+        return self.values.take(index.route(self.parents, self.tests)[0])
+
+
+class Request(NamedTuple):
+    """Asks for a histogram of the rows that each of the last ``n_new`` splits moves."""
+
+    parents: np.ndarray
+    tests: np.ndarray
+    n_new: int
 
 
 def _pull(sums: np.ndarray) -> np.ndarray:
@@ -90,44 +113,90 @@ def _merit(sums: np.ndarray) -> np.ndarray:
     return _pull(sums) ** 2 / (sums[1] + L2_PENALTY)
 
 
-def split_gains(passing: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """How much each test would lower the penalised loss of a leaf with the sums ``total``."""
-    return _merit(passing) + _merit(total - passing) - _merit(total)
+@dataclass(eq=False)
+class _Node:
+    """Some rows' sums, and for each test that could still split them, the sums of those passing."""
+
+    leaf: int
+    depth: int
+    total: np.ndarray
+    options: np.ndarray
+    passing: np.ndarray
+    gain: float = 0.0
+    test: int = -1
+    children: tuple["_Node", ...] = ()
 
 
-def grow_tree(
-    tests: np.ndarray, patterns: np.ndarray, sums: np.ndarray, max_depth: int, learning_rate: float
-) -> Tree:
-    """Grow a tree, best leaf first, from the sums of rows grouped by which ``tests`` they pass.
+class GrowingTree:
+    """A tree that grows best leaf first, with every leaf choosing among all ``tests``.
 
-    Bit ``i`` of a group's pattern is its answer to ``tests[i]``. A ``max_depth`` below 1 sets no
-    limit.
+    A *histogram* has the sums of the rows in each test's bin, and last those of all rows. Getting
+    any takes a pass over the examples. So all leaves that may yet be split are asked for at once,
+    and only their passing sides: the other is what is left of the parent.
     """
-    # A last test that every row passes gives each leaf's own sums beside those of its splits.
-    answers = np.ones((len(patterns), len(tests) + 1))
-    answers[:, :-1] = (patterns[:, None] >> np.arange(len(tests))) & 1
-    passing = np.zeros((3, MAX_LEAVES, len(tests) + 1))
-    passing[:, 0] = sums @ answers
-    totals = passing[:, :, -1:]
-    depths = np.zeros((MAX_LEAVES, 1))
-    members, parents, chosen, sides = [np.arange(len(patterns))], [], [], []
-    for leaf in range(1, MAX_LEAVES):
-        is_allowed = np.minimum(passing[2], totals[2] - passing[2]) >= MIN_LEAF_ROWS
-        if max_depth > 0:
-            is_allowed &= depths < max_depth
-        gains = split_gains(passing, totals) * is_allowed
-        parent, choice = divmod(gains.argmax(), gains.shape[1])
-        if gains[parent, choice] <= 0:
-            break
-        passes = answers[members[parent], choice] > 0
-        members.append(members[parent][passes])
-        members[parent] = members[parent][~passes]
-        passing[:, leaf] = sums[:, members[leaf]] @ answers[members[leaf]]
-        passing[:, parent] -= passing[:, leaf]
-        depths[[parent, leaf]] = depths[parent] + 1
-        parents.append(parent)
-        chosen.append(choice)
-        sides.append(totals[:, [parent, leaf], 0])
-    stayed, moved = learning_rate * _best_value(np.reshape(sides, (-1, 3, 2)).transpose(1, 2, 0))
-    values = learning_rate * _best_value(totals[:, : len(members), 0])
-    return Tree(np.array(parents, np.int32), tests[chosen], values, moved - stayed)
+
+    def __init__(self, tests: np.ndarray, histogram: np.ndarray, max_depth: int):
+        self._tests, self._max_depth = tests, max_depth if max_depth > 0 else MAX_LEAVES
+        n_bins = np.bincount(tests // LEVELS)
+        self._next_term = np.repeat(np.cumsum(n_bins), n_bins)
+        self._tried: list[_Node] = []
+        every = np.arange(len(tests))
+        self._root = self._node(0, 0, histogram[:, -1], every, self._passing(histogram, every))
+
+    def request(self) -> Request:
+        """The splits whose outcome is needed next; none are new once the tree is complete."""
+        new = [node for node in self._best_first() if not node.children]
+        self._tried += new
+        splits = np.array([(node.leaf, node.test) for node in self._tried], np.int32)
+        return Request(*splits.reshape(-1, 2).T, len(new))
+
+    def receive(self, histograms: list[np.ndarray]) -> None:
+        """Take the answers to the last request."""
+        for leaf, histogram in enumerate(histograms, len(self._tried) - len(histograms) + 1):
+            node = self._tried[leaf - 1]
+            depth, options = node.depth + 1, node.options
+            total, passing = histogram[:, -1].copy(), self._passing(histogram, options)
+            node.children = (
+                self._node(node.leaf, depth, node.total - total, options, node.passing - passing),
+                self._node(leaf, depth, total, options, passing),
+            )
+
+    def finish(self, learning_rate: float) -> Tree:
+        """The complete tree, without the splits that were tried but fell behind better ones."""
+        splits, leaves, parents = self._best_first(), [self._root], []
+        for node in splits:
+            parents.append(leaves.index(node))
+            leaves[parents[-1]] = node.children[0]
+            leaves.append(node.children[1])
+
+        def values(nodes: list[_Node]) -> np.ndarray:
+            sums = np.reshape([node.total for node in nodes], (-1, 3)).T
+            return learning_rate * _best_value(sums)
+
+        stayed, moved = (values([node.children[side] for node in splits]) for side in (0, 1))
+        tests = np.array([node.test for node in splits], np.int32)
+        return Tree(np.array(parents, np.int32), tests, values(leaves), moved - stayed)
+
+    def _best_first(self) -> list[_Node]:
+        leaves, splits = [self._root], []
+        while leaves and len(splits) < MAX_LEAVES - 1 and leaves[-1].gain > 0:
+            splits.append(leaves.pop())
+            leaves += splits[-1].children
+            leaves.sort(key=attrgetter("gain"))
+        return splits
+
+    def _passing(self, histogram: np.ndarray, options: np.ndarray) -> np.ndarray:
+        before = np.cumsum(histogram, axis=1) - histogram
+        return before.take(self._next_term.take(options), axis=1) - before.take(options, axis=1)
+
+    def _node(
+        self, leaf: int, depth: int, total: np.ndarray, options: np.ndarray, passing: np.ndarray
+    ) -> _Node:
+        usable = np.flatnonzero(np.minimum(passing[2], total[2] - passing[2]) >= MIN_LEAF_ROWS)
+        node = _Node(leaf, depth, total, options.take(usable), passing.take(usable, axis=1))
+        if len(usable) and depth < self._max_depth:
+            merits = _merit(node.passing) + _merit(total[:, None] - node.passing)
+            best = merits.argmax()
+            node.gain = float(merits[best] - _merit(total))
+            node.test = int(self._tests[node.options[best]])
+        return node

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from threadmood.functions import text
 from threadmood.functions.arrays import constant, dictionary, tally
 from threadmood.models.sparse import SparseRows, ngrams
+from threadmood.operators.normalising import Lexicon
 from threadmood.settings import Settings
 from threadmood.sources import files
 from threadmood.workspace import ship_package
@@ -42,10 +43,14 @@ class Vocabulary:
 
     entries: pa.Table
     ngram_range: tuple[int, int]
+    lexicon_id: str
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: Settings) -> "Vocabulary":
-        """Choose the most frequent terms of ``normalised_text``, ties in code point order."""
+    def fit(cls, rows: DataFrame, settings: Settings, lexicon: Lexicon) -> "Vocabulary":
+        """Choose the most frequent terms of ``normalised_text``, ties in code point order.
+
+        ``lexicon`` is the one that normalised the texts. The vocabulary is of no use with another.
+        """
         ngram_range = (settings.ngram_min, settings.ngram_max)
         # Every row also holds the empty term once, which counts the rows in the same pass.
         terms = F.array_append(text.terms(F.col("normalised_text"), *ngram_range), "")
@@ -62,23 +67,32 @@ class Vocabulary:
             {**entry, "term_index": i, "idf": 1 + math.log((1 + n_rows) / (1 + entry["doc_count"]))}
             for i, entry in enumerate(found[1:])
         ]
-        return cls(pa.Table.from_pylist(entries, _SCHEMA), ngram_range)
+        return cls(pa.Table.from_pylist(entries, _SCHEMA), ngram_range, lexicon.lexicon_id)
 
     @classmethod
     def from_arrow(cls, table: pa.Table) -> "Vocabulary":
         """The inverse of :meth:`to_arrow`."""
         shortest, longest = map(int, table.schema.metadata[b"ngram_range"].split())
-        return cls(table.replace_schema_metadata(), (shortest, longest))
+        lexicon_id = table.schema.metadata.get(b"lexicon_id", b"").decode()
+        return cls(table.replace_schema_metadata(), (shortest, longest), lexicon_id)
 
     def to_arrow(self) -> pa.Table:
-        """The entries, with the term lengths as metadata."""
+        """The entries, with the term lengths and the lexicon's id as metadata."""
         lengths = " ".join(map(str, self.ngram_range))
-        return self.entries.replace_schema_metadata({"ngram_range": lengths})
+        metadata = {"ngram_range": lengths, "lexicon_id": self.lexicon_id}
+        return self.entries.replace_schema_metadata(metadata)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a saved vocabulary."""
-        return cls.from_arrow(files.read_arrow(spark, path))
+    def load(cls, spark: SparkSession, path: str, lexicon: Lexicon) -> "Vocabulary":
+        """Read a saved vocabulary for texts that ``lexicon`` normalises."""
+        vocabulary = cls.from_arrow(files.read_arrow(spark, path))
+        vocabulary.require(lexicon)
+        return vocabulary
+
+    def require(self, lexicon: Lexicon) -> None:
+        """Fail unless this is the lexicon that the vocabulary was fitted with."""
+        if lexicon.lexicon_id != self.lexicon_id:
+            raise ValueError("the vocabulary was fitted with another lexicon")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabulary as one Parquet file, which Spark can also read as a table."""

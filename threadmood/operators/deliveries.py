@@ -1,5 +1,6 @@
 """Rows as they arrive: over time, and some more than once."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.sources import files
+from threadmood.workspace import new_folder
+
 
 def once_each(rows: DataFrame, identifier: str, *values: Column | str) -> DataFrame:
     """The id and the given values of each row, counting redeliveries once.
@@ -18,12 +22,12 @@ def once_each(rows: DataFrame, identifier: str, *values: Column | str) -> DataFr
     return rows.select(identifier, *values).distinct()
 
 
-def first_arrivals(stream: DataFrame, key: list[str], disorder: str | None = None) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
     """The first row of a stream for each ``key``.
 
     A stream removes repeats only after its shuffle, where all copies of a row meet in one task.
-    So they are first thinned out where they are read. Keys are remembered for good, unless
-    ``disorder`` says how far behind the latest ``received_at`` a row can be.
+    So they are first thinned out where they are read. Keys are remembered for good, since a
+    row that comes after its key was forgotten could only be dropped or counted twice.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,10 +36,22 @@ def first_arrivals(stream: DataFrame, key: list[str], disorder: str | None = Non
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if disorder is None:
-        return thinned.dropDuplicates(key)
-    return thinned.withWatermark("received_at", disorder).dropDuplicates([*key, "received_at"])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def in_units(rows: DataFrame, identifier: str, at_most: int, unit_rows: int) -> list[DataFrame]:
+    """Divide rows, of which there are ``at_most`` so many, into even units of work.
+
+    Several units are stored side by side in one pass, so that each then reads only its own rows.
+    """
+    n_units = math.ceil(at_most / unit_rows)
+    if n_units <= 1:
+        return [rows]
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "units")
+    dealt = rows.withColumn("unit", F.pmod(F.xxhash64(identifier), F.lit(n_units)))
+    dealt.hint("rebalance", "unit").write.partitionBy("unit").parquet(folder)
+    paths = [f"{folder}/unit={unit}" for unit in range(n_units)]
+    return [spark.read.schema(rows.schema).parquet(p) for p in paths if files.exists(spark, p)]
 
 
 class Arrivals(NamedTuple):

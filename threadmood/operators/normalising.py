@@ -2,16 +2,17 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.arrays import dictionary, tally
 from threadmood.functions.text import digest, tokens
-from threadmood.sources.tables import read_table
+from threadmood.session import run_together
+from threadmood.sources.tables import read_table, save_table, table_path
 
 # Stop words that turn or qualify a sentiment, and are therefore kept.
 NEGATIONS = ("not", "but", "however", "no", "yet")
@@ -29,13 +30,17 @@ PLURAL_ENDINGS = {
     "ves": "f",
 }
 
+# Over how many tasks a join spreads one frequent token or one pasted text.
+_SALTS = 64
+_TABLES = ("stop_words", "noun_lemmas")
+
 
 @dataclass
 class Lexicon:
     """A stop list (``word``) and a lemma dictionary (``word_form``, ``lemma``).
 
     Up to ``max_inline`` entries travel with the tasks, and texts are normalised where they lie.
-    A larger lexicon is joined with the tokens instead.
+    A larger lexicon is joined with the tokens instead, salted so that no token is a hot key.
     """
 
     stop_words: DataFrame
@@ -45,7 +50,24 @@ class Lexicon:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Lexicon":
         """The lexicon in a folder of input tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("stop_words", "noun_lemmas")))
+        return cls(*(read_table(spark, data_dir, name) for name in _TABLES))
+
+    def save(self, folder: str) -> None:
+        """Write the two tables to a folder, in the form that :meth:`read` takes."""
+        writes = [partial(save_table, getattr(self, n), table_path(folder, n)) for n in _TABLES]
+        run_together(self.stop_words.sparkSession, *writes)
+
+    @cached_property
+    def lexicon_id(self) -> str:
+        """A digest of all entries, whatever their order, by which a changed lexicon is noticed."""
+        entries = self.noun_lemmas.select(F.xxhash64("word_form", "lemma").alias("entry"))
+        entries = entries.union(self.stop_words.select(F.xxhash64("word")))
+        return "{}:{}".format(*entries.agg(F.count("*"), F.bit_xor("entry")).first())
+
+    def with_lemmas(self, more: DataFrame) -> "Lexicon":
+        """This lexicon with further ``word_form`` and ``lemma`` pairs, whose forms must be new."""
+        lemmas = self.noun_lemmas.unionByName(more.select("word_form", "lemma"))
+        return Lexicon(self.stop_words, lemmas, self.max_inline)
 
     def normalise(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``normalised_text``: the text's tokens without stop words, nouns as their lemmas.
@@ -64,14 +86,29 @@ class Lexicon:
         is_inflected = F.col("_lemma").isNotNull()
         lemmas = self.noun_lemmas.selectExpr("word_form AS token", "lemma AS _lemma")
         fate = F.when(is_dropped, "dropped").when(is_inflected, "lemmatised").otherwise("kept")
+        dropped = self._dropped_tokens().withColumn("_dropped", F.lit(True))
         return (
-            rows.join(self._dropped_tokens().withColumn("_dropped", F.lit(True)), "token", "left")
-            .join(lemmas, "token", "left")
+            self._join(rows, [dropped, lemmas], "token", "left")
             .withColumn("fate", fate)
             .withColumn("becomes", F.when(~is_dropped, F.coalesce("_lemma", "token")))
             .drop("_dropped", "_lemma")
         )
 
+    def without_stop_words(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``word`` is not on the stop list, on which negations count too."""
+        return self._join(rows, [self.stop_words], "word", "left_anti")
+
+    def _join(self, rows: DataFrame, tables: list[DataFrame], key: str, how: str) -> DataFrame:
+        if self._replacements is not None:
+            tables, keys = map(F.broadcast, tables), [key]
+        else:
+            every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+            tables = [table.withColumn("_salt", every_salt) for table in tables]
+            rows, keys = rows.withColumn("_salt", _salt(rows)), [key, "_salt"]
+        for table in tables:
+            rows = rows.join(table, keys, how)
+        return rows.drop("_salt")
+
     def _dropped_tokens(self) -> DataFrame:
         return self.stop_words.where(~F.col("word").isin(*NEGATIONS)).selectExpr("word AS token")
 
@@ -87,7 +124,7 @@ class Lexicon:
         return dict(pairs) | {token: "" for token, becomes in pairs if not becomes}
 
     def _normalise_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        keyed = rows.withColumn("_text_key", digest(F.col(text)))
+        keyed = rows.withColumn("_text_key", F.struct(digest(F.col(text)), _salt(rows)))
         placed = (
             keyed.select("_text_key", text)
             .distinct()
@@ -99,7 +136,13 @@ class Lexicon:
             .groupBy("_text_key")
             .agg(F.array_join(F.array_remove(in_order, ""), " ").alias("normalised_text"))
         )
-        return keyed.join(texts, "_text_key", "left").drop("_text_key")
+        normalised = F.when(F.isnotnull(text), F.col("normalised_text"))
+        joined = keyed.join(texts, "_text_key").drop("_text_key")
+        return joined.withColumn("normalised_text", normalised)
+
+
+def _salt(rows: DataFrame) -> Column:
+    return F.pmod(F.hash(*rows.columns), F.lit(_SALTS))
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on text: normalisation, the lexicon's upkeep, the vocabulary and TF-IDF features."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from threadmood.session import run_together
 from threadmood.settings import load_settings
 from threadmood.sources import files
 from threadmood.sources.tables import read_table
-from threadmood.workspace import new_folder
+from threadmood.workspace import materialise, new_folder
 
 TERMS_PER_CLASS = 10
 
@@ -29,7 +31,7 @@ def _corpus_vocabulary(
     spark: SparkSession, data_dir: str, lexicon: Lexicon, params: str | None
 ) -> Vocabulary:
     texts = lexicon.normalise(clean_corpus(spark, data_dir), "clean_comment")
-    return Vocabulary.fit(texts, load_settings(spark, params))
+    return Vocabulary.fit(texts, load_settings(spark, params), lexicon)
 
 
 def _saved_vocabulary(
@@ -39,14 +41,15 @@ def _saved_vocabulary(
     path = f"{model_dir or new_folder(spark, 'vocabulary')}/vocabulary.parquet"
     if model_dir is None:
         _corpus_vocabulary(spark, data_dir, lexicon, None).save(spark, path)
-    return Vocabulary.load(spark, path)
+    return Vocabulary.load(spark, path, lexicon)
 
 
 def _corpus_with_vocabulary(
     spark: SparkSession, data_dir: str, params: str | None
 ) -> tuple[DataFrame, Vocabulary]:
-    texts = stored_texts(clean_corpus(spark, data_dir), Lexicon.read(spark, data_dir))
-    return texts, Vocabulary.fit(texts, load_settings(spark, params))
+    lexicon = Lexicon.read(spark, data_dir)
+    texts = stored_texts(clean_corpus(spark, data_dir), lexicon)
+    return texts, Vocabulary.fit(texts, load_settings(spark, params), lexicon)
 
 
 def normalise_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,44 @@ def suggest_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_lemmas(_comment_texts(spark, data_dir), "comment_text", lexicon)
 
 
+def adopt_suggested_lemmas(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: str | None = None
+) -> DataFrame:
+    """Add the suggested lemmas as a new lexicon version, and show what an old model would misread.
+
+    Each version is a folder with a lexicon and the vocabulary fitted with it. Saved versions are
+    never changed, and a rerun with nothing new adds none.
+    """
+    out_dir = out_dir or new_folder(spark, "lexicon-adoption")
+    current = Lexicon.read(spark, data_dir)
+    extended = current.with_lemmas(materialise(suggest_lemmas(spark, data_dir), "suggestions"))
+
+    def as_saved(lexicon: Lexicon) -> tuple[Lexicon, Vocabulary]:
+        vocabulary = _corpus_vocabulary(spark, data_dir, lexicon, params)
+        folder = _save_version(spark, f"{out_dir}/lexicons", lexicon, vocabulary)
+        saved = Lexicon.read(spark, folder)
+        return saved, Vocabulary.load(spark, f"{folder}/vocabulary.parquet", saved)
+
+    (old, old_vocabulary), (new, new_vocabulary) = as_saved(current), as_saved(extended)
+    texts = _comment_texts(spark, data_dir).dropna(subset="comment_text")
+    for name, lexicon in {"old_text": old, "new_text": new}.items():
+        texts = lexicon.normalise(texts, "comment_text").withColumnRenamed("normalised_text", name)
+    return features.compare_readings(texts.drop("comment_text"), old_vocabulary, new_vocabulary)
+
+
+def _save_version(spark: SparkSession, root: str, lexicon: Lexicon, vocabulary: Vocabulary) -> str:
+    """The folder of the version that has this vocabulary; it is added if there is none."""
+    for version in count(1):
+        folder = f"{root}/version={version}"
+        path = f"{folder}/vocabulary.parquet"
+        if not files.exists(spark, f"{folder}/_FINISHED"):
+            lexicon.save(folder)
+            vocabulary.save(spark, path)
+            files.write_bytes(spark, f"{folder}/_FINISHED", b"")
+        if Vocabulary.from_arrow(files.read_arrow(spark, path)) == vocabulary:
+            return folder
+
+
 def comment_term_counts(spark: SparkSession, data_dir: str, params: str | None = None) -> DataFrame:
     """Count the terms of one to three words in every clean labelled comment."""
     settings = load_settings(spark, params)
@@ -151,11 +192,11 @@ def refresh_vocabulary(
     def last_saved() -> Vocabulary:
         if not files.exists(spark, path(latest)):
             _corpus_vocabulary(spark, data_dir, lexicon, params).save(spark, path(latest))
-        return Vocabulary.load(spark, path(latest))
+        return Vocabulary.from_arrow(files.read_arrow(spark, path(latest)))
 
     def refit() -> Vocabulary:
         texts = lexicon.normalise(merge_label_files(spark, data_dir, out_dir), "clean_comment")
-        return Vocabulary.fit(texts, load_settings(spark, params))
+        return Vocabulary.fit(texts, load_settings(spark, params), lexicon)
 
     saved, refreshed = run_together(spark, last_saved, refit)
     version = latest

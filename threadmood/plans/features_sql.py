@@ -156,3 +156,39 @@ SELECT term,
 FROM ({FIT_VOCABULARY}) AS before
 FULL JOIN ({_vocabulary(_MERGED_TEXTS, "pair")}) AS after USING (term)
 """
+
+
+def _known_terms(texts: str, vocabulary: str) -> str:
+    counts = _term_counts(texts, "comment_id")
+    return f"SELECT comment_id, term, tf FROM ({counts}) SEMI JOIN {vocabulary} USING (term)"
+
+
+ADOPT_SUGGESTED_LEMMAS = f"""
+WITH new_lemmas AS MATERIALIZED (
+    FROM noun_lemmas UNION ALL SELECT word_form, lemma FROM ({SUGGEST_LEMMAS})
+),
+old_texts AS MATERIALIZED (FROM {COMMENT_TEXTS} WHERE comment_text IS NOT NULL),
+new_texts AS MATERIALIZED (FROM {normalised(COMMENTS, "comment_id", "comment_text", "new_lemmas")}),
+new_corpus AS (FROM {normalised(CLEAN_ROWS, "row_id", "clean_comment", "new_lemmas")}),
+old_terms AS MATERIALIZED ({FIT_VOCABULARY}),
+new_terms AS ({_vocabulary("new_corpus", "row_id")}),
+read_by_old AS (
+    SELECT comment_id, count(was.tf) AS n_old_terms,
+        count(*) FILTER (was.tf IS DISTINCT FROM became.tf) AS n_misread
+    FROM ({_known_terms("old_texts", "old_terms")}) AS was
+    FULL JOIN ({_known_terms("new_texts", "old_terms")}) AS became USING (comment_id, term)
+    GROUP BY ALL
+),
+read_by_new AS (
+    SELECT comment_id, count(*) AS n_new_terms
+    FROM ({_known_terms("new_texts", "new_terms")})
+    GROUP BY ALL
+)
+SELECT comment_id, old_texts.normalised_text AS old_text, new_texts.normalised_text AS new_text,
+    coalesce(n_old_terms, 0) AS n_old_terms, coalesce(n_new_terms, 0) AS n_new_terms,
+    coalesce(n_misread, 0) AS n_misread
+FROM old_texts
+JOIN new_texts USING (comment_id)
+LEFT JOIN read_by_old USING (comment_id)
+LEFT JOIN read_by_new USING (comment_id)
+"""

@@ -1,5 +1,7 @@
 """Inputs that several jobs prepare in the same way."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,23 +30,27 @@ def stored_texts(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return materialise(lexicon.normalise(rows, "clean_comment").drop("clean_comment"), "corpus")
 
 
-def hash_split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_split_texts(spark: SparkSession, data_dir: str, lexicon: Lexicon) -> DataFrame:
     """The stored normalised corpus with each row's side of the hash split."""
-    return stored_texts(split_by_hash(clean_corpus(spark, data_dir)), Lexicon.read(spark, data_dir))
+    return stored_texts(split_by_hash(clean_corpus(spark, data_dir)), lexicon)
 
 
 def serving_model(
-    spark: SparkSession, data_dir: str, lexicon: Lexicon, model_dir: str | None, out_dir: str
+    spark: SparkSession, data_dir: str, model_dir: str | None, out_dir: str
 ) -> SentimentModel:
     """The model saved in ``model_dir`` or, if none is named, in the job's own output folder.
 
     If that has none yet, a linear model is trained on the corpus's training split and saved there,
-    so that a resumed job goes on with the same one.
+    so that a resumed job goes on with the same one. A model always scores with the lexicon that it
+    was trained with; there is a warning if the one in the data folder has changed since.
     """
-    folder = model_dir or f"{out_dir}/model"
+    folder, lexicon = model_dir or f"{out_dir}/model", Lexicon.read(spark, data_dir)
     if model_dir is None and not SentimentModel.is_saved(spark, folder):
         settings = load_settings(spark)
         split = split_at_random(clean_corpus(spark, data_dir), settings.test_size)
         train = stored_texts(split.where(F.col("split") == "train"), lexicon)
-        SentimentModel.train(train, settings, "linear").save(spark, folder)
-    return SentimentModel.load(spark, folder)
+        SentimentModel.train(train, lexicon, settings, "linear").save(spark, folder)
+    model = SentimentModel.load(spark, folder)
+    if model.lexicon.lexicon_id != lexicon.lexicon_id:
+        warnings.warn(f"{folder} keeps to its own lexicon; retrain it to use that of {data_dir}")
+    return model

@@ -51,7 +51,7 @@ def tokens(text: str) -> str:
     return f"regexp_extract_all({kept}, '[a-z0-9!?.,]+')"
 
 
-def normalised(rows: str, key: str, text: str) -> str:
+def normalised(rows: str, key: str, text: str, lemmas: str = "noun_lemmas") -> str:
     """A relation with ``normalised_text`` added."""
     return f"""(
     WITH raw AS (FROM {rows}),
@@ -61,7 +61,7 @@ def normalised(rows: str, key: str, text: str) -> str:
     ),
     joined AS (
         SELECT {key}, string_agg(coalesce(lemma, token), ' ' ORDER BY place) AS line
-        FROM placed LEFT JOIN noun_lemmas ON word_form = token
+        FROM placed LEFT JOIN {lemmas} ON word_form = token
         WHERE token NOT IN {DROPPED_WORDS}
         GROUP BY {key}
     )

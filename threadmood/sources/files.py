@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,17 +32,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def folder_numbers(spark: SparkSession, pattern: str) -> list[int]:
-    """For the files that match a glob, the rising numbers of their folders, named ``name=n``."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    folders = [match.getPath().getParent().getName() for match in matches]
-    return sorted(int(folder.partition("=")[2]) for folder in folders)
-
-
 def latest_version(spark: SparkSession, folder: str, last_file: str) -> int:
     """The highest ``n`` of the subfolders ``version=n`` that have their last file; 0 if none."""
-    return max(folder_numbers(spark, f"{folder}/version=*/{last_file}"), default=0)
+    system, pattern = _locate(spark, f"{folder}/version=*/{last_file}")
+    names = [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
+    return max((int(name.partition("=")[2]) for name in names), default=0)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -67,8 +62,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The value in a JSON file."""
-    return json.loads(read_bytes(spark, path))
+    """The value in a JSON file; a ValueError if the file was not written to its end."""
+    try:
+        return json.loads(read_bytes(spark, path))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise ValueError(f"{path} is incomplete") from error
+        raise
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -76,6 +76,14 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
+def claim(spark: SparkSession, path: str, owner: list, kind: str) -> None:
+    """Record in a file what its folder belongs to, or fail if it names something else already."""
+    if not exists(spark, path):
+        write_json(spark, path, owner)
+    elif read_json(spark, path) != owner:
+        raise ValueError(f"the folder of {path} belongs to another {kind}")
+
+
 def read_arrow(spark: SparkSession, path: str) -> pa.Table:
     """A table of bounded size, such as a part of a model, from one Parquet file."""
     return pq.ParquetFile(pa.BufferReader(read_bytes(spark, path))).read()

@@ -1,8 +1,9 @@
 """Parquet tables that jobs add to over time."""
 
-import math
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,18 +11,26 @@ from pyspark.sql import functions as F
 from threadmood.sources import files
 from threadmood.sources.tables import replacing_writer
 
-_FINISHED = "_FINISHED"
+PARTS_PER_MERGE = 16
+
+
+class _Part(NamedTuple):
+    """A folder with the rows up to a commit; its ``level`` says how often they have been merged."""
+
+    level: int
+    commit: int
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table made of numbered commits, each a folder that counts only once it is finished.
-
-    A write costs as much as its own rows, whatever the table's size, and one that stops halfway
-    leaves the table as it was. With a ``key``, writing is an upsert: a key's row in the latest
-    commit hides its earlier ones. A table has one writer at a time.
+    """A table made of numbered commits, each a folder that counts once a manifest lists it.
 
+    A write that stops halfway leaves the table as it was. With a ``key``, writing is an upsert: a
+    key's row in the latest commit hides its earlier ones. A table has one writer at a time.
     Streams pass their batch number as ``commit``, so that a replayed batch is not written twice.
+
+    Unless ``merges`` is off, every 16 parts of a level become one of the next. The folders that a
+    read opens, and the times that a row is rewritten, then grow with the logarithm of the commits.
     """
 
     spark: SparkSession
@@ -29,46 +38,41 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    merges: bool = True
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._last_commit() < 0
+        return not self._manifest()[1]
 
     def write(self, rows: DataFrame, commit: int | None = None) -> None:
         """Append the rows, or upsert them if the table has a key, which they must not repeat."""
-        self._commit("changes", rows, commit)
+        self._commit(rows, commit, keeps_earlier=True)
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._commit("snapshots", rows, commit)
+        self._commit(rows, commit, keeps_earlier=False)
 
     def compact(self) -> None:
-        """Fold all commits so far into one, after which their folders are no longer read.
+        """Merge all parts into one. Only the table's writer may do this."""
+        version, parts = self._manifest()
+        if len(parts) > 1:
+            self._publish(version + 1, [self._merge(parts)])
 
-        A writer may go on meanwhile.
-        """
-        if (last := self._last_commit()) >= 0:
-            self.replace(self.read(through=last), last)
+    def read(self) -> DataFrame:
+        """The table as of now. Later commits don't change it."""
+        return self._read(self._manifest()[1])
 
-    def read(self, through: float = math.inf) -> DataFrame:
-        """The table as of now, or as of the commit ``through``. Later ones don't change it."""
-        snapshot = [n for n in self._commits("snapshots") if n <= through][-1:]
-        changes = [n for n in self._commits("changes") if max(snapshot, default=-1) < n <= through]
+    def _read(self, parts: list[_Part]) -> DataFrame:
         # The limit lets the optimiser see that there are no rows and drop joins with them.
         no_rows = self.spark.createDataFrame([], self.schema).limit(0)
-        if snapshot:
-            base = self._scan("snapshots", snapshot)
-        elif changes:
-            base = self._scan("changes", [changes.pop(0)])
-        else:
+        if not parts:
             return no_rows
-        rows = self._apply(base, self._scan("changes", changes)) if changes else base
-        return rows.select(*no_rows.columns)
+        if self.key and len(parts) > 1:
+            return self._apply(self._scan(parts[:1]), self._scan(parts[1:])).select(no_rows.columns)
+        return self._scan(parts).select(no_rows.columns)
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the changes are ranked. While they are few, the base need not be shuffled."""
-        if not self.key:
-            return base.unionByName(changes)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
         aged = changes.withColumn("_age", F.row_number().over(newest_first))
         changed = changes.select(*(F.col(name).alias(f"_{name}") for name in self.key))
@@ -76,23 +80,40 @@ class StoredTable:
         untouched = base.join(changed, same_key, "left_anti")
         return untouched.unionByName(aged.where("_age = 1").drop("_age"))
 
-    def _folder(self, kind: str, commit: int | str) -> str:
-        return f"{self.path}/{kind}/commit={commit}"
-
-    def _commits(self, kind: str) -> list[int]:
-        return files.folder_numbers(self.spark, f"{self._folder(kind, '*')}/{_FINISHED}")
+    def _commit(self, rows: DataFrame, commit: int | None, keeps_earlier: bool) -> None:
+        version, parts = self._manifest()
+        due = parts[-1].commit + 1 if parts else 0
+        if commit is not None and commit < due:
+            return
+        added = self._store(rows, _Part(0, due if commit is None else commit))
+        parts = [*parts, added] if keeps_earlier else [added]
+        while self.merges and sum(p.level == parts[-1].level for p in parts) >= PARTS_PER_MERGE:
+            parts[-PARTS_PER_MERGE:] = [self._merge(parts[-PARTS_PER_MERGE:])]
+        self._publish(version + 1, parts)
 
-    def _last_commit(self) -> int:
-        return max(self._commits("*"), default=-1)
+    def _merge(self, parts: list[_Part]) -> _Part:
+        return self._store(self._read(parts), _Part(parts[0].level + 1, parts[-1].commit))
 
-    def _commit(self, kind: str, rows: DataFrame, commit: int | None) -> None:
-        folder = self._folder(kind, self._last_commit() + 1 if commit is None else commit)
-        if files.exists(self.spark, f"{folder}/{_FINISHED}"):
-            return
+    def _store(self, rows: DataFrame, part: _Part) -> _Part:
+        folder = self._folder(part)
         replacing_writer(rows, folder).partitionBy(*self.partition_by).parquet(folder)
-        files.write_bytes(self.spark, f"{folder}/{_FINISHED}", b"")
-
-    def _scan(self, kind: str, commits: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
-        folders = [self._folder(kind, commit) for commit in commits]
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        return part
+
+    def _publish(self, version: int, parts: list[_Part]) -> None:
+        """Two manifests are written in turn, so one is whole even while the other is cut short."""
+        files.write_json(self.spark, f"{self.path}/manifest-{version % 2}.json", [version, parts])
+
+    def _manifest(self) -> tuple[int, list[_Part]]:
+        found = [[0, []]]
+        for slot in (0, 1):
+            with suppress(FileNotFoundError, ValueError):
+                found.append(files.read_json(self.spark, f"{self.path}/manifest-{slot}.json"))
+        version, parts = max(found)
+        return version, [_Part(*part) for part in parts]
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/level={part.level}/commit={part.commit}"
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, level int, commit bigint")
+        return reader.option("basePath", self.path).parquet(*map(self._folder, parts))

@@ -80,8 +80,14 @@ def save_with_quarantine(rows: DataFrame, path: str) -> DataFrame:
     Rows with a ``reason`` go to the folder ``status=rejected``, the others to ``status=accepted``.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    stored = save_table(rows.withColumn("status", status), path, ["status"])
-    return stored.where(F.col("status") == "accepted").drop("status", "reason")
+    replacing_writer(rows.withColumn("status", status), path).partitionBy("status").parquet(path)
+    return read_accepted(rows.sparkSession, path, rows.drop("reason").schema.toDDL())
+
+
+def read_accepted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Some columns of the rows that :func:`save_with_quarantine` accepted."""
+    stored = spark.read.schema(f"{schema}, status string").parquet(path)
+    return stored.where(F.col("status") == "accepted").drop("status")
 
 
 def save_json_lines(rows: DataFrame, path: str) -> None:

@@ -89,18 +89,11 @@ class Flow:
         finally:
             for query in queries:
                 query.stop()
-        states = [s for query in queries for p in query.recentProgress for s in p.stateOperators]
-        if n_lost := sum(state.numRowsDroppedByWatermark for state in states):
-            raise RuntimeError(f"{n_lost} rows came too far out of order to be counted")
 
     def replay(self, archive: DataFrame, arrival: str, inbox: Inbox) -> None:
         """Deliver an archive period by period, stopping and resuming the queries in between."""
         arrivals = Arrivals.of(archive, arrival)
-        record = f"{inbox.path}/_archive.json"
-        if not files.exists(self.spark, record):
-            files.write_json(self.spark, record, arrivals)
-        elif files.read_json(self.spark, record) != list(arrivals):
-            raise ValueError(f"{inbox.path} holds the replay of another archive")
+        files.claim(self.spark, f"{inbox.path}/_archive.json", list(arrivals), "archive")
         state_partitions = min(
             int(self.spark.conf.get("spark.sql.shuffle.partitions")),
             _FEWEST_STATE_PARTITIONS + arrivals.n_rows // _ROWS_PER_STATE_PARTITION,
