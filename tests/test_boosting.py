@@ -99,10 +99,10 @@ def test_neither_tasks_nor_held_out_labels_change_the_trees(
 def test_training_survives_losing_its_cached_blocks(spark, data, settings, fitted, monkeypatch):
     request = trees.GrowingTree.request
 
-    def lose_blocks_and_ask(tree):
+    def lose_blocks_and_ask(tree, most):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return request(tree)
+        return request(tree, most)
 
     monkeypatch.setattr(trees.GrowingTree, "request", lose_blocks_and_ask)
     monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.sentiment import CLASSES
 from threadmood.models import trees
 from threadmood.models.sparse import SparseRows
-from threadmood.models.trees import LEVELS, GrowingTree, Request, TermIndex, Tree
+from threadmood.models.trees import LEVELS, GrowingTree, Request, Routing, TermIndex, Tree
 from threadmood.settings import Settings
 from threadmood.workspace import materialise, ship_package
 
@@ -125,7 +125,7 @@ def _grow(
 ) -> list[Tree]:
     growing = [GrowingTree(blocks.tests, root, settings.max_depth) for root in roots]
     while True:
-        requests = [tree.request() for tree in growing]
+        requests = [tree.request(blocks.splits_per_pass) for tree in growing]
         if not any(request.n_new for request in requests):
             return [tree.finish(settings.learning_rate) for tree in growing]
         histograms = iter(blocks.total(partial(_Block.answer, requests=requests)))
@@ -151,6 +151,8 @@ class _Block(NamedTuple):
     scores: np.ndarray
     slopes: np.ndarray | None = None
     losses: np.ndarray | None = None
+    # How far each class's growing tree was followed when this copy of the block was last asked.
+    routed: dict[int, Routing] | None = None
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, tests: np.ndarray) -> "_Block":
@@ -181,7 +183,7 @@ class _Block(NamedTuple):
         curvature = chance * (1 - chance) * _N_CLASSES / (_N_CLASSES - 1)
         slopes = np.stack([chance - is_class, curvature], axis=1) * weights
         slopes = np.rint(slopes / _GRADIENT_STEP) * _GRADIENT_STEP
-        return self._replace(scores=scores, slopes=slopes, losses=np.array(losses))
+        return self._replace(scores=scores, slopes=slopes, losses=np.array(losses), routed={})
 
     def overview(self) -> list[np.ndarray]:
         """The sums behind the losses, then each class's histogram of all rows."""
@@ -190,9 +192,10 @@ class _Block(NamedTuple):
     def answer(self, requests: Sequence[Request]) -> list[np.ndarray]:
         """The histograms that each class's tree asks for, in turn."""
         histograms = []
-        for (parents, tests, n_new), slopes in zip(requests, self.slopes):
-            for rows in self.index.route(parents, tests)[1][-n_new:] if n_new else ():
-                histograms += self._histograms(rows, [slopes])
+        for own, (parents, tests, n_new) in enumerate(requests):
+            _, moved = self.routed[own] = self.index.route(parents, tests, self.routed.get(own))
+            for rows in moved[len(moved) - n_new :]:
+                histograms += self._histograms(rows, [self.slopes[own]])
         return histograms
 
     def _histograms(self, rows: np.ndarray, by_class: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -213,6 +216,8 @@ class _Block(NamedTuple):
 class _LocalBlock:
     """Examples of a checked size, as one block in this process."""
 
+    splits_per_pass = 1
+
     def __init__(self, examples: DataFrame) -> None:
         batch = pa.concat_batches(examples.toArrow().to_batches())
         self.tests = trees.choose_tests(*_count_weights(batch))
@@ -235,6 +240,8 @@ class _CachedBlocks:
     lineage starts afresh from those two, which bounds what a lost executor has to compute again.
     """
 
+    splits_per_pass = trees.MAX_LEAVES
+
     def __init__(self, examples: DataFrame) -> None:
         packed = examples.mapInArrow(_pack, "batch binary")
         batches = packed.rdd.map(lambda row: pickle.loads(row.batch))

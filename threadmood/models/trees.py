@@ -5,8 +5,10 @@ A *test* asks whether one term's weight exceeds ``level / LEVELS``, and is numbe
 curvature and the number of the rows summed.
 """
 
+from bisect import insort
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -24,6 +26,8 @@ L2_PENALTY = 0.1
 MAX_LEAVES = 31
 MIN_LEAF_ROWS = 20
 
+Routing = tuple[np.ndarray, list[np.ndarray]]
+
 
 def strictest_tests(features: SparseRows) -> np.ndarray:
     """For each filled cell, the highest test of its term that it passes."""
@@ -64,12 +68,18 @@ class TermIndex(NamedTuple):
         parts = distinct, np.append(starts, len(tests)), features.rows[order]
         return cls(features.n_rows, *(part.astype(np.int32) for part in parts))
 
-    def route(self, parents: np.ndarray, tests: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The leaf of every row after splits like those of a tree, and the rows that each moved."""
+    def route(
+        self, parents: np.ndarray, tests: np.ndarray, so_far: Routing | None = None
+    ) -> Routing:
+        """The leaf of every row after splits like those of a tree, and the rows that each moved.
+
+        The result for the first few of the splits, if given, is continued in place.
+        """
+        leaves, moved = so_far or (np.zeros(self.n_rows, np.int16), [])
+        parents, tests = parents[len(moved) :], tests[len(moved) :]
         next_term = (tests // LEVELS + 1) * LEVELS
         spans = self.offsets[np.searchsorted(self.strictest_tests, [tests, next_term])].tolist()
-        leaves, moved = np.zeros(self.n_rows, np.int16), []
-        for leaf, parent, start, end in zip(count(1), parents.tolist(), *spans):
+        for leaf, parent, start, end in zip(count(len(moved) + 1), parents.tolist(), *spans):
             passing = self.rows[start:end]
             moved.append(passing[leaves.take(passing) == parent])
             leaves.put(moved[-1], leaf)
@@ -131,8 +141,8 @@ class GrowingTree:
     """A tree that grows best leaf first, with every leaf choosing among all ``tests``.
 
     A *histogram* has the sums of the rows in each test's bin, and last those of all rows. Getting
-    any takes a pass over the examples. So all leaves that may yet be split are asked for at once,
-    and only their passing sides: the other is what is left of the parent.
+    any takes a pass over the examples. So all leaves that may yet be split can be asked for at
+    once, and only their passing sides: the other is what is left of the parent.
     """
 
     def __init__(self, tests: np.ndarray, histogram: np.ndarray, max_depth: int):
@@ -143,9 +153,9 @@ class GrowingTree:
         every = np.arange(len(tests))
         self._root = self._node(0, 0, histogram[:, -1], every, self._passing(histogram, every))
 
-    def request(self) -> Request:
-        """The splits whose outcome is needed next; none are new once the tree is complete."""
-        new = [node for node in self._best_first() if not node.children]
+    def request(self, most: int) -> Request:
+        """Up to ``most`` new splits whose outcome is needed; none once the tree is complete."""
+        new = list(islice((node for node in self._best_first() if not node.children), most))
         self._tried += new
         splits = np.array([(node.leaf, node.test) for node in self._tried], np.int32)
         return Request(*splits.reshape(-1, 2).T, len(new))
@@ -163,7 +173,7 @@ class GrowingTree:
 
     def finish(self, learning_rate: float) -> Tree:
         """The complete tree, without the splits that were tried but fell behind better ones."""
-        splits, leaves, parents = self._best_first(), [self._root], []
+        splits, leaves, parents = list(self._best_first()), [self._root], []
         for node in splits:
             parents.append(leaves.index(node))
             leaves[parents[-1]] = node.children[0]
@@ -177,13 +187,14 @@ class GrowingTree:
         tests = np.array([node.test for node in splits], np.int32)
         return Tree(np.array(parents, np.int32), tests, values(leaves), moved - stayed)
 
-    def _best_first(self) -> list[_Node]:
-        leaves, splits = [self._root], []
-        while leaves and len(splits) < MAX_LEAVES - 1 and leaves[-1].gain > 0:
-            splits.append(leaves.pop())
-            leaves += splits[-1].children
-            leaves.sort(key=attrgetter("gain"))
-        return splits
+    def _best_first(self) -> Iterator[_Node]:
+        leaves = [self._root]
+        for _ in range(MAX_LEAVES - 1):
+            if not leaves or leaves[-1].gain <= 0:
+                return
+            yield (best := leaves.pop())
+            for child in best.children:
+                insort(leaves, child, key=attrgetter("gain"))
 
     def _passing(self, histogram: np.ndarray, options: np.ndarray) -> np.ndarray:
         before = np.cumsum(histogram, axis=1) - histogram
