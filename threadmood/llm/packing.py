@@ -1,13 +1,15 @@
 """Packing documents into training sequences of a fixed length, with few cuts and little padding."""
 
+import functools
 from collections import defaultdict
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from threadmood.llm.batches import Columns, map_groups, map_texts
 from threadmood.llm.bin_completion import complete_bins
@@ -16,8 +18,8 @@ from threadmood.llm.joins import with_row_numbers
 from threadmood.llm.words import from_raw_bytes, offsets_of, raw_bytes
 
 # Each distinct word of a batch is encoded once, so larger batches need less work per byte.
-_BATCH_BYTES = 10 * 2**20
-_WORDS_PER_CALL = 256
+_BATCH_BYTES = 16 * 2**20
+_WORDS_PER_RUN = 64
 _ID = np.dtype("<u4")
 
 
@@ -32,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = encode(load_tokenizer(tokenizer), batch["text"])
+        ids, bounds = encode(tokenizer, batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-totals // capacity)
         owner = np.repeat(np.arange(len(totals)), n_pieces)
@@ -104,40 +106,67 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, without added special tokens, and each text's offset."""
-    if not _encodes_words_alone(tokenizer):
-        encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, _ID) for encoding in encoded]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+    tokenizer, token_bytes = load_tokenizer(path), _token_bytes(path)
+    if token_bytes is None:
+        return _encode_each(tokenizer, texts)
 
     data, bounds = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut = _word_starts(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = from_raw_bytes(data, cuts).dictionary_encode()
 
-    ids, counts = [np.zeros(0, _ID)], [np.zeros(0, np.int64)]
-    distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    for some in batched(distinct, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    by_word = pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
-    in_order = by_word.take(words.indices)
+    # Distinct words are encoded in runs, which end early where two would affect each other.
+    distinct, starts = raw_bytes(words.dictionary)
+    ends_run = ~_word_starts(distinct)[starts]
+    ends_run[::_WORDS_PER_RUN] = True
+    ids, _ = _encode_each(tokenizer, from_raw_bytes(distinct, starts[ends_run]))
+    firsts = np.searchsorted(offsets_of(token_bytes[ids]), starts)
+    in_order = pa.LargeListArray.from_arrays(firsts, ids).take(words.indices)
     return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether a text may be cut between a visible character and a space without changing its ids.
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [
+        np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+        for text in texts.cast(pa.large_string()).to_pylist()
+    ]
+    return np.concatenate([np.zeros(0, _ID), *ids]), offsets_of([len(own) for own in ids])
 
-    That holds for the byte-level pattern, which never lets a match run across such a place.
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, and its end: whether a space follows a visible character there.
+
+    No match of the byte-level pattern runs across such a place, so a cut there changes no id.
     """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not any(" " in token.content or token.rstrip for token in added)
-    )
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    is_start = np.zeros(len(data) + 1, bool)
+    # Two-byte characters from U+00C0 on are never white space.
+    is_start[spaces] = (last > ord(" ")) & (last <= ord("~")) | (lead >= 0xC3)
+    return is_start
+
+
+@functools.cache
+def _token_bytes(path: str) -> np.ndarray | None:
+    """The bytes that each id stands for, if the tokenizer is plain byte-level BPE; else None."""
+    tokenizer = load_tokenizer(path)
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, ByteLevel)
+        or (splitter.use_regex, splitter.add_prefix_space) != (True, False)
+        or not isinstance(model, BPE)
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or not vocabulary.keys() >= set(ByteLevel.alphabet())
+        or any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return lengths
