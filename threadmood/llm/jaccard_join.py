@@ -14,6 +14,7 @@ corpus, so this module decides which sets must meet in a tree, without ever part
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,15 @@ from xxhash import xxh3_128_digest
 from threadmood.llm.batches import Columns, map_groups, map_texts
 from threadmood.llm.components import connected_components
 from threadmood.llm.inputs import doc_id
-from threadmood.llm.joins import look_up, sift, with_row_numbers
-from threadmood.llm.rtree import merge_similar, reaches
+from threadmood.llm.joins import MAX_HOT_KEYS, ROWS_PER_SALT, look_up, sift, with_row_numbers
+from threadmood.llm.rtree import find_similar, merge_similar, reaches
 from threadmood.llm.words import Words, offsets_of
 from threadmood.operators.ordering import top_per_group
 from threadmood.workspace import materialise
 
 SETS_PER_CELL = 256
 SHINGLES_PER_CELL = 2**20
+ROWS_PER_PROBE = 50
 # How much larger the sampled share of shingles is than the share in which partners may differ.
 SAMPLE_MARGIN = Fraction(1, 10)
 
@@ -50,21 +52,7 @@ def near_duplicate_groups(
     A null, empty or blank text has no shingles and no links. Repeated rows give a row each, a null
     id is never the smallest, other columns are ignored, and an empty table gives no rows.
     """
-    least = Fraction(threshold).limit_denominator(10**6)
-    if width < 1 or not 0 < least <= 1:
-        raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
-    texts = docs.select(doc_id(), "text")
-    prints = with_row_numbers(_shingle(texts, width, 1 - least + SAMPLE_MARGIN), "shingle-samples")
-    classes = prints.groupBy("digest").agg(
-        F.min("row_no").alias("set_id"),
-        F.min("doc_id").alias("first_id"),
-        F.min("n_shingles").alias("size"),
-        F.count("*").alias("n_docs"),
-    )
-    classes = materialise(classes, "distinct-sets")
-
-    sets = materialise(_full_sets(texts, _suspects(prints, classes, least), width), "shingle-sets")
-    routes = materialise(_routes(sets, least), "routes")
+    least, prints, classes, sets, routes = _prepare(docs, width, threshold)
     labelled = materialise(_search_clans(routes, sets, least, sets_per_cell), "clan-labels")
     labels = _search_neighbourhoods(labelled, routes, sets, least, sets_per_cell)
 
@@ -78,6 +66,40 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, sets_per_cell: int = SETS_PER_CELL
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind :func:`near_duplicate_groups`, for audits that need more than the groups.
+
+    Documents with equal sets are represented by their smallest id. The first table has each linked
+    pair of representatives once, with its ``similarity``; the second each row's ``doc_id`` and
+    ``representative``. Unlike groups, pairs grow with the square of a group of near copies.
+    """
+    least, prints, classes, sets, routes = _prepare(docs, width, threshold)
+
+    def search(meeting: pa.Table) -> Columns:
+        meeting, n_probes = _sides(meeting)
+        ids = meeting["first_id"].to_pylist()
+        found = list(find_similar(_sets_in(meeting), least, n_probes))
+        return {
+            "one": [ids[probe] for probe, _, _ in found],
+            "other": [ids[other] for _, other, _ in found],
+            "similarity": [similarity for _, _, similarity in found],
+        }
+
+    members = _with_areas(routes.selectExpr("set_id", "size", "is_fringe", "set_id label"), routes)
+    named = sets.join(classes.select("set_id", "first_id"), "set_id")
+    meetings = _meetings(members, named, least, sets_per_cell)
+    pairs = map_groups(meetings, ["meeting"], search, "one bigint, other bigint, similarity double")
+    representative = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    return (
+        pairs.select(F.sort_array(F.array("one", "other")).alias("pair"), "similarity"),
+        look_up(prints, classes.drop("key"), "digest", "n_docs", spread_by="row_no").select(
+            "doc_id", representative.alias("representative")
+        ),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each group of :func:`near_duplicate_groups` the document with the smallest id.
 
@@ -107,22 +129,50 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [np.append(own[:1], own[1:][own[1:] != own[:-1]]) for own in ordered]
 
 
+class _Prepared(NamedTuple):
+    """The threshold, then tables of documents, distinct sets, suspect sets and sets to search."""
+
+    least: Fraction
+    prints: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+    routes: DataFrame
+
+
+def _prepare(docs: DataFrame, width: int, threshold: float) -> _Prepared:
+    least = Fraction(threshold).limit_denominator(10**6)
+    if width < 1 or not 0 < least <= 1:
+        raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
+    texts = docs.select(doc_id(), F.struct(doc_id(), F.xxhash64("text")).alias("key"), "text")
+    prints = with_row_numbers(_shingle(texts, width, 1 - least + SAMPLE_MARGIN), "shingle-samples")
+    classes = prints.groupBy("digest").agg(
+        F.min("row_no").alias("set_id"),
+        F.min("key").alias("key"),
+        F.min("doc_id").alias("first_id"),
+        F.min("n_shingles").alias("size"),
+        F.count("*").alias("n_docs"),
+    )
+    classes = materialise(classes, "distinct-sets")
+    sets = materialise(_full_sets(texts, _suspects(prints, classes, least), width), "shingle-sets")
+    return _Prepared(least, prints, classes, sets, materialise(_routes(sets, least), "routes"))
+
+
 def _shingle(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Each set's size and digest, and its ``shingles`` in the lowest ``share`` of all hashes."""
-    highest = int(min(share, 1) * 2**64) - 2**63 - 1
+    """Replace each text by its set's size, digest and ``shingles`` in the lowest ``share``."""
+    highest, numbers = int(min(share, 1) * 2**64) - 2**63 - 1, texts.drop("text")
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], width)
         kept = [own[own <= highest] for own in sets]
         bounds = offsets_of([len(own) for own in kept]).astype(np.int32)
         return {
-            "doc_id": batch["doc_id"],
+            **dict(zip(batch.column_names, batch.columns)),
             "n_shingles": [len(own) for own in sets],
             "digest": [xxh3_128_digest(own.tobytes()) for own in sets],
             "shingles": pa.ListArray.from_arrays(bounds, np.concatenate(kept)),
         }
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
+    schema = f"{numbers.schema.toDDL()}, n_shingles bigint, digest binary, shingles array<bigint>"
     return map_texts(texts, describe, schema)
 
 
@@ -133,10 +183,8 @@ def _suffice(n_shingles: Column, least: Fraction) -> Column:
 
 def _suspects(prints: DataFrame, classes: DataFrame, least: Fraction) -> DataFrame:
     """The distinct sets that their sampled shingles do not prove to be without a partner."""
-    copied = classes.where("n_docs > 1").select("digest", F.col("set_id").alias("row_no"))
-    single, others = sift(prints, copied, "digest")
-    copies = look_up(others, classes, "digest", "n_docs", "row_no").where("row_no != set_id")
-    distinct = single.unionByName(others.join(copies.select("row_no"), "row_no", "left_anti"))
+    single, others = sift(prints, classes.where("n_docs > 1"), "digest")
+    distinct = single.union(others.join(classes, F.expr("row_no = set_id"), "left_semi"))
     alone = (
         distinct.select(F.explode("shingles").alias("shingle"), "row_no")
         .groupBy("shingle")
@@ -150,27 +198,50 @@ def _suspects(prints: DataFrame, classes: DataFrame, least: Fraction) -> DataFra
 
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    key = F.struct(F.col("first_id").alias("doc_id")).alias("key")
-    suspects = materialise(suspects.select(key, "digest", "set_id", "size"), "suspect-sets")
-    _, candidates = sift(texts.withColumn("key", F.struct("doc_id")), suspects, "key")
-    wanted = candidates.join(suspects, "key", "left_semi").drop("key")
-    sets = _shingle(wanted, width, Fraction(1)).dropDuplicates(["digest"])
-    return sets.join(suspects, "digest").select("set_id", "size", "shingles")
+    """Shingle one text of each suspect set again, this time keeping all shingles."""
+    wanted = materialise(suspects.select("key", "set_id", "size"), "suspect-sets")
+    _, candidates = sift(texts.drop("doc_id"), wanted, "key")
+    once = candidates.dropDuplicates(["key"]).join(wanted, "key")
+    return _shingle(once, width, Fraction(1)).select("set_id", "size", "shingles")
 
 
-def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """For each set that may have a partner, its ``hubs``, ``clan`` and how ``typical`` it is.
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """For each shingle that a set shares, its frequency ``n_sets`` and one such set, its ``hub``.
 
-    A shingle's hub is the first set that has it. With shingles ordered from rare to common, the
-    first one that two partners share has their whole overlap from it on. A set's ``hubs`` are those
-    of all shingles that come early enough for that, so partners have one in common.
+    Hot shingles take both from a probe of the rows, so that theirs need not meet in one task. Links
+    do not depend on that: they only need the two values to be the same wherever a shingle occurs.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("n_sets"), F.min("set_id").alias("hub")
+    probe = held.where(F.xxhash64("set_id", "shingle") % ROWS_PER_PROBE == 0).groupBy("shingle")
+    guesses = probe.agg((F.count("*") * ROWS_PER_PROBE).alias("n"), F.min("set_id").alias("first"))
+    hot = guesses.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n"), "shingle")
+    alike = Window.partitionBy("shingle", F.when(F.isnotnull("n"), F.col("set_id")))
+    return (
+        held.join(F.broadcast(hot.limit(MAX_HOT_KEYS)), "shingle", "left")
+        .select(
+            "set_id",
+            F.coalesce("n", F.count("*").over(alike)).alias("n_sets"),
+            F.coalesce("first", F.min("set_id").over(alike)).alias("hub"),
+        )
+        .where("n_sets > 1")
     )
-    shared = materialise(holders.where("n_sets > 1"), "shared-shingles")
-    runs = look_up(held, shared, "shingle", "n_sets", "set_id").groupBy("set_id", "n_sets", "hub")
+
+
+def _with_shingles(members: DataFrame, sets: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join members, whose ids are all ``listed``, to their sets without shuffling the others."""
+    return members.join(sift(sets.drop("size"), listed, "set_id")[1], "set_id")
+
+
+def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """For each set that may have a partner, its ``hubs``, ``clan`` and how ``typical`` it is.
+
+    With shingles ordered from rare to common, the first one that two partners share has their whole
+    overlap from it on. A set's ``hubs`` are those of all shingles that come early enough for that,
+    so partners have one in common. A set ``is_fringe`` if it shares too little for a partner of its
+    own size; two such sets are never linked.
+    """
+    runs = _shared_shingles(sets).groupBy("set_id", "n_sets", "hub")
+    size = F.col("size")
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("hub"))
     return (
         runs.count()
@@ -181,14 +252,17 @@ def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
         .agg(
             F.collect_set(F.when(F.col("is_early"), F.col("hub"))).alias("hubs"),
             F.max_by("hub", F.struct("n_at_hub", "hub")),
-            F.sum(F.col("count") * F.log("n_sets")) / F.col("size"),
+            F.sum(F.col("count") * F.log("n_sets")) / size,
+            ~reaches(F.sum("count"), size, size, least),
         )
-        .toDF("set_id", "size", "hubs", "clan", "typical")
+        .toDF("set_id", "size", "hubs", "clan", "typical", "is_fringe")
         .where(F.size("hubs") > 0)
     )
 
 
-def _deal_into_cells(members: DataFrame, key: str, sets_per_cell: int, *more: Column):
+def _deal_into_cells(
+    members: DataFrame, key: str, sets_per_cell: int, *more: Column
+) -> tuple[DataFrame, DataFrame]:
     """Count the cells that each ``key`` needs, and give every member its ``cell`` among them."""
     n_cells = F.ceil(F.greatest(F.count("*") / sets_per_cell, F.sum("size") / SHINGLES_PER_CELL))
     totals = members.groupBy(key).agg(F.count("*").alias("n_sets"), n_cells.alias("n_cells"), *more)
@@ -211,25 +285,33 @@ def _search_clans(
         labels = merge_similar(_sets_in(cell), ids, least)
         is_anchored = labels == labels[0]
         found = {"label": np.where(is_anchored, ids[0], labels), "is_anchored": is_anchored}
-        return {name: cell[name] for name in ("set_id", "size", "clan", "cell")} | found
+        return dict(zip(cell.column_names, cell.columns)) | found
 
     anchor = F.max_by("set_id", F.struct("typical", "set_id")).alias("anchor")
     _, dealt = _deal_into_cells(routes.drop("hubs"), "clan", sets_per_cell, anchor)
     all_cells = F.sequence(F.lit(0), F.col("n_cells") - 1)
     cells = F.when(F.expr("set_id = anchor"), all_cells).otherwise(F.array("cell"))
-    members = dealt.join(sets.drop("size"), "set_id").withColumn("cell", F.explode(cells))
-    schema = "set_id long, size long, clan long, cell long, label long, is_anchored boolean"
+    members = _with_shingles(dealt, sets, routes).withColumn("cell", F.explode(cells))
+    schema = """
+        set_id bigint, size bigint, is_fringe boolean, clan bigint, cell bigint, label bigint,
+        is_anchored boolean
+    """
     labelled = map_groups(members, ["clan", "cell"], search, schema)
     return labelled.where("NOT (is_anchored AND set_id = label AND cell > 0)")
 
 
+def _with_areas(members: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the ``area`` that names each set's neighbourhood."""
+    areas = connected_components(routes.select("set_id", F.explode("hubs")))
+    members = members.join(areas.toDF("set_id", "area"), "set_id", "left")
+    return materialise(members.withColumn("area", F.coalesce("area", "set_id")), "neighbours")
+
+
 def _search_neighbourhoods(
     labelled: DataFrame, routes: DataFrame, sets: DataFrame, least: Fraction, sets_per_cell: int
 ) -> DataFrame:
     """Each set's final ``label``, after the links between sets that have not met yet."""
-    areas = connected_components(routes.select("set_id", F.explode("hubs")))
-    members = labelled.join(areas.toDF("set_id", "area"), "set_id", "left")
-    members = materialise(members.withColumn("area", F.coalesce("area", "set_id")), "neighbours")
+    members = _with_areas(labelled, routes)
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
@@ -241,34 +323,33 @@ def _search_neighbourhoods(
     if divided.isEmpty():
         return labelled.select("set_id", "label")
 
-    def search(pair: pa.Table) -> Columns:
-        pair = pair.sort_by([("is_probe", "descending")])
-        before, n_probes = pair["label"].to_numpy(), pc.sum(pair["is_probe"]).as_py()
-        if n_probes == len(before):
-            return {"label": [], "merged": []}
-        after = merge_similar(_sets_in(pair), before, least, n_probes)
+    def search(meeting: pa.Table) -> Columns:
+        meeting, n_probes = _sides(meeting)
+        before = meeting["label"].to_numpy()
+        after = merge_similar(_sets_in(meeting), before, least, n_probes)
         return dict(zip(("label", "merged"), np.unique([before, after], axis=1)))
 
-    cells, meetings = _meetings(divided, least, sets_per_cell)
-    paired = cells.join(sets.drop("size"), "set_id").join(meetings, "cell").drop("cell")
-    merges = map_groups(paired, ["meeting"], search, "label bigint, merged bigint")
+    meetings = _meetings(divided, sets, least, sets_per_cell)
+    merges = map_groups(meetings, ["meeting"], search, "label bigint, merged bigint")
     merged = connected_components(merges).toDF("label", "merged")
     return labelled.join(merged, "label", "left").select(
         "set_id", F.coalesce("merged", "label").alias("label")
     )
 
 
-def _meetings(divided: DataFrame, least: Fraction, sets_per_cell: int):
-    """Deal sets into cells, and list the pairs of cells that may still hold a new link.
+def _meetings(
+    members: DataFrame, sets: DataFrame, least: Fraction, sets_per_cell: int
+) -> DataFrame:
+    """Deal sets into cells, and give a ``meeting`` to every two cells that may hold a new link.
 
-    Partners lie in the same or in adjacent bands of size. Many sets with one label get cells of
-    their own, which need not meet each other.
+    Partners lie in the same or in adjacent bands of size. A *crowd* has cells of its own, which
+    need not meet each other: many sets with one label are one, and so are the other fringe sets.
     """
-    by_label = divided.groupBy("label").agg(F.count("*").alias("n_alike"))
+    by_label = members.groupBy("label").agg(F.count("*").alias("n_alike"))
     band = F.floor(F.log("size") / math.log(1.01 / least))
-    crowd = F.when(F.col("n_alike") >= sets_per_cell, F.col("label"))
+    crowd = F.when(F.col("n_alike") >= sets_per_cell, F.col("label")).when(F.col("is_fringe"), -1)
     stratum = F.struct("area", band.alias("band"), crowd.alias("crowd"))
-    members = look_up(divided, by_label, "label", "n_alike", "set_id")
+    members = look_up(members, by_label, "label", "n_alike", "set_id")
     members = materialise(members.withColumn("stratum", stratum), "strata")
     strata, dealt = _deal_into_cells(members, "stratum", sets_per_cell)
 
@@ -283,7 +364,10 @@ def _meetings(divided: DataFrame, least: Fraction, sets_per_cell: int):
         F.col("row_no").alias("meeting"),
         F.posexplode(F.array_distinct(F.array("high", "low"))).alias("side", "cell"),
     )
-    return (
-        dealt.select(cell.alias("cell"), "set_id", "label"),
-        meetings.select("meeting", "cell", (F.col("side") == 1).alias("is_probe")),
-    )
+    placed = dealt.select(cell.alias("cell"), "set_id", "label")
+    return _with_shingles(placed, sets, members).join(meetings, "cell").drop("cell")
+
+
+def _sides(meeting: pa.Table) -> tuple[pa.Table, int]:
+    """A meeting with its probing cell first, and that cell's size: 0 if a cell meets itself."""
+    return meeting.sort_by([("side", "descending")]), pc.sum(meeting["side"]).as_py()

@@ -6,7 +6,7 @@ bounds that for all points inside. See Zhang et al., "An Efficient Framework for
 Similarity Search Using Tree Structure Indexes" (2017).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -63,24 +63,41 @@ def _tile(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_tile(points, part) for part in slabs])
 
 
-def merge_similar(
-    sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction, n_probes: int = 0
-) -> np.ndarray:
-    """Merge the labels of every two similar sets; of two labels, the smaller one stays.
+def find_similar(
+    sets: Sequence[np.ndarray],
+    threshold: Fraction,
+    n_probes: int = 0,
+    labels: np.ndarray | None = None,
+) -> Iterator[tuple[int, int, float]]:
+    """The places of every two similar sets, and their similarity.
 
-    With ``n_probes``, the first so many sets are joined with the rest; otherwise all with all. A
-    pair that already has one label is not verified, so near copies cost about one check each.
+    With ``n_probes``, the first so many sets are joined with the rest; otherwise all with all.
+    Pairs with equal ``labels`` are skipped, and the caller may change those between two results.
     """
-    points, labels = count_vectors(sets), labels.copy()
+    if n_probes == len(sets):
+        return
+    points, labels = count_vectors(sets), np.arange(len(sets)) if labels is None else labels
     tree = RTree(points[n_probes:])
     for probe, own in enumerate(sets[: n_probes or None]):
         if (labels == labels[0]).all():
-            break
+            return
         survivors = tree.search(points[probe], threshold) + n_probes
-        for other in survivors[(survivors > probe) & (labels[survivors] != labels[probe])]:
-            low, high = sorted((labels[probe], labels[other]))
-            if low != high:
+        for other in survivors[survivors > probe].tolist():
+            if labels[probe] != labels[other]:
                 overlap = len(np.intersect1d(own, sets[other], assume_unique=True))
                 if reaches(overlap, len(own), len(sets[other]), threshold):
-                    labels[labels == high] = low
+                    yield probe, other, overlap / (len(own) + len(sets[other]) - overlap)
+
+
+def merge_similar(
+    sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction, n_probes: int = 0
+) -> np.ndarray:
+    """Merge the labels of every two similar sets; of two labels, the smaller one stays.
+
+    A pair that already has one label is not verified, so near copies cost about one check each.
+    """
+    labels = labels.copy()
+    for probe, other, _ in find_similar(sets, threshold, n_probes, labels):
+        low, high = sorted((labels[probe], labels[other]))
+        labels[labels == high] = low
     return labels
