@@ -29,6 +29,13 @@ def test_slices_are_bounded_unless_one_text_is_longer():
     assert parts == [["aaa", "bb", ""], ["cccccccccc"], ["d"]]
 
 
+@pytest.mark.parametrize("size", [1, 3000, 10**6])
+def test_a_sample_is_the_rows_that_hash_lowest(spark, size):
+    rows = spark.range(50_000)
+    expected = rows_of(rows.orderBy(F.xxhash64("id")))[:size]
+    assert rows_of(joins.bounded_sample(rows, "id", size)) == expected
+
+
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

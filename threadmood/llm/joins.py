@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows, or few rows have a match."""
+"""Joins, samples and slices that stay even when one key holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,15 @@ def unit_interval(hashed: Column) -> Column:
     return (F.shiftright(hashed, 12) + 2**51 + 0.5) / 2**52
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose keys hash lowest, or all if there are fewer.
+
+    A filter goes first, since otherwise every task would send that many to the one that sorts them.
+    """
+    lot, share = F.xxhash64(key), (1.1 * size + 200) / max(rows.count(), 1)
+    return rows.where(unit_interval(lot) < share).orderBy(lot).limit(size)
+
+
 def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     """Store rows with a unique ``row_no``. Being stored, it stays the same if tasks are rerun."""
     return materialise(rows.withColumn("row_no", F.monotonically_increasing_id()), name)

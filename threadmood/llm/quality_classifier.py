@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.batches import Columns, map_texts, text_slices
 from threadmood.llm.inputs import doc_id, whole_text
+from threadmood.llm.joins import bounded_sample
 from threadmood.llm.network import Network
 from threadmood.llm.random_indexing import N_FEATURES, WordVectors
 from threadmood.workspace import ship_package
@@ -33,15 +34,14 @@ class QualityClassifier:
         any label, as for an empty table, every score is 0.5.
         """
         vectors = WordVectors.fit(docs)
-        chosen = (
+        usable = (
             labels.select(doc_id(), F.col("quality").cast("double"))
             .where(F.col("quality").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.avg("quality").alias("label"))
             .join(docs.select(doc_id()).distinct(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_examples)
         )
+        chosen = bounded_sample(usable, "doc_id", max_examples)
         shared_vectors = docs.sparkSession.sparkContext.broadcast(vectors)
 
         def describe(batch: pa.RecordBatch) -> Columns:

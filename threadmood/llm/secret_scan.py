@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.batches import Columns, map_texts
 from threadmood.llm.inputs import doc_id
+from threadmood.llm.joins import bounded_sample
 from threadmood.llm.words import raw_bytes
 
 KINDS = ("assign", "access", "hex", "random")
@@ -117,7 +118,7 @@ def labelled_tokens(
 
     The words come from at most ``max_docs`` documents, chosen by the hash of their ids.
     """
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs)
+    ids = bounded_sample(docs.select("doc_id").dropna(), "doc_id", max_docs)
     plain_word = F.lit(r"(?<![\w+/])(?:[A-Z]?[a-z]{2,30}|[A-Z]{2,30})(?![\w+/])")
     words = (
         docs.join(F.broadcast(ids), "doc_id", "left_semi")
