@@ -29,6 +29,17 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         start = stop
 
 
+def bounded(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with a bounded amount of ``text``."""
+    for batch in batches:
+        for part in text_slices(batch["text"], max_bytes):
+            yield batch[part]
+        # Workers outlive their tasks, and Arrow would keep the most that any of them has needed.
+        pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -43,20 +54,10 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(
-    rows: DataFrame,
-    work: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    max_bytes: int = SLICE_BYTES,
-) -> DataFrame:
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Run ``work`` on batches that hold a bounded amount of ``text``, none of it null."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in text_slices(batch["text"], max_bytes):
-                yield work(batch[part])
-
-    return map_batches(rows.withColumn("text", whole_text()), run, schema)
+    filled = rows.withColumn("text", whole_text())
+    return map_batches(filled, lambda batches: map(work, bounded(batches)), schema)
 
 
 def map_groups(

@@ -2,6 +2,7 @@
 
 import functools
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadmood.llm.batches import Columns, map_groups, map_texts
+from threadmood.llm.batches import Columns, bounded, map_batches, map_groups
 from threadmood.llm.bin_completion import complete_bins
-from threadmood.llm.inputs import doc_id, load_tokenizer
+from threadmood.llm.inputs import doc_id, load_tokenizer, whole_text
 from threadmood.llm.joins import with_row_numbers
 from threadmood.llm.words import from_raw_bytes, offsets_of, raw_bytes
 
@@ -33,8 +34,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     file that every executor can open.
     """
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = encode(tokenizer, batch["text"])
+    def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches, _BATCH_BYTES):
+            parts = list(bounded([batch]))
+            for part, encoded in zip(parts, encode(tokenizer, [own["text"] for own in parts])):
+                yield cut(part, *encoded)
+
+    def cut(batch: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Columns:
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-totals // capacity)
         owner = np.repeat(np.arange(len(totals)), n_pieces)
@@ -50,7 +56,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         }
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(docs.select(doc_id(), "text"), cut, schema, _BATCH_BYTES)
+    return map_batches(docs.select(doc_id(), whole_text()), encode_and_cut, schema)
 
 
 def pack(
@@ -106,26 +112,40 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def encode(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, without added special tokens, and each text's offset."""
+def encode(path: str, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of texts, their ids end to end, with none added, and each text's offset."""
     tokenizer, token_bytes = load_tokenizer(path), _token_bytes(path)
-    if token_bytes is None:
-        return _encode_each(tokenizer, texts)
+    if token_bytes is None or not any(raw_bytes(texts)[0].size for texts in slices):
+        yield from (_encode_each(tokenizer, texts) for texts in slices)
+        return
+
+    words, first_words = zip(*map(_split_words, slices))
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    by_word, start = _encode_words(tokenizer, token_bytes, words.dictionary), 0
+    for firsts in first_words:
+        in_order = by_word.take(words.indices[start : start + firsts[-1]])
+        yield in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[firsts]
+        start += firsts[-1]
 
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut wherever that changes no id, and the number of each text's first part."""
     data, bounds = raw_bytes(texts)
     is_cut = _word_starts(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = from_raw_bytes(data, cuts).dictionary_encode()
+    return from_raw_bytes(data, cuts), np.searchsorted(cuts, bounds)
+
 
-    # Distinct words are encoded in runs, which end early where two would affect each other.
-    distinct, starts = raw_bytes(words.dictionary)
-    ends_run = ~_word_starts(distinct)[starts]
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Each word's ids. Words are encoded in runs, which end where two would affect each other."""
+    data, starts = raw_bytes(words)
+    ends_run = ~_word_starts(data)[starts]
     ends_run[::_WORDS_PER_RUN] = True
-    ids, _ = _encode_each(tokenizer, from_raw_bytes(distinct, starts[ends_run]))
-    firsts = np.searchsorted(offsets_of(token_bytes[ids]), starts)
-    in_order = pa.LargeListArray.from_arrays(firsts, ids).take(words.indices)
-    return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+    ids, _ = _encode_each(tokenizer, from_raw_bytes(data, starts[ends_run]))
+    ends = np.cumsum(token_bytes[ids], dtype=np.uint32)
+    firsts = np.searchsorted(ends, starts.astype(np.uint32), "right")
+    return pa.LargeListArray.from_arrays(firsts, ids)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +186,7 @@ def _token_bytes(path: str) -> np.ndarray | None:
         or any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
     ):
         return None
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.uint32)
     lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
     lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
     return lengths

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.batches import Columns, map_batches, text_slices
+from threadmood.llm.batches import Columns, bounded, map_batches
 from threadmood.llm.inputs import whole_text
 from threadmood.llm.words import Words, raw_bytes, scramble
 
@@ -86,15 +86,14 @@ def _table_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     contexts = np.zeros(_ROWS * DIMENSIONS, np.int64)
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = Words.split(batch["text"][part])
-            in_one_text = words.owners[1:] == words.owners[:-1]
-            for rows in _table_rows(words):
-                left, right = rows[:-1][in_one_text], rows[1:][in_one_text]
-                for cells, neighbour in ((left * DIMENSIONS, right), (right * DIMENSIONS, left)):
-                    for place, dimensions in enumerate(_index_vectors()):
-                        np.add.at(contexts, cells + dimensions.take(neighbour), (-1) ** place)
+    for batch in bounded(batches):
+        words = Words.split(batch["text"])
+        in_one_text = words.owners[1:] == words.owners[:-1]
+        for rows in _table_rows(words):
+            left, right = rows[:-1][in_one_text], rows[1:][in_one_text]
+            for cells, neighbour in ((left * DIMENSIONS, right), (right * DIMENSIONS, left)):
+                for place, dimensions in enumerate(_index_vectors()):
+                    np.add.at(contexts, cells + dimensions.take(neighbour), (-1) ** place)
     contexts = contexts.reshape(_ROWS, DIMENSIONS)
     rows = np.flatnonzero(contexts.any(axis=1))
     vectors = pa.FixedSizeListArray.from_arrays(contexts[rows].ravel(), DIMENSIONS)
