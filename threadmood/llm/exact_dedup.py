@@ -14,7 +14,8 @@ _VERDICT = ("keep_id", "group_size", "kept")
 
 def content_hash(content: Column) -> Column:
     """The 16 bytes of MD5. Crafted collisions do no harm, because contents are compared too."""
-    return F.unhex(F.md5(content))
+    # Were it nullable, a join would hash every text once more just to test for null.
+    return F.coalesce(F.unhex(F.md5(content)), F.lit(b""))
 
 
 def mark_duplicates(
