@@ -6,7 +6,8 @@ corpus, so this module decides which sets must meet in a tree, without ever part
 1. Equal sets are reduced to one.
 2. A set with too many shingles that no other set has can have no partner. A sample of the shingles
    proves that for most sets; the rest are counted in full.
-3. Partners share one of their rarest shingles. Sets connected that way are a *neighbourhood*.
+3. Partners share one of their rarest shingles, and so its *hub*, the first set that has it.
+   Sets whose rarest shingles lead to one hub are a *neighbourhood*; a set may be in several.
 4. Sets with mostly the same shingles are a *clan*. It is searched in cells of bounded size that all
    hold its most typical set, which joins up even a huge group of near copies in linear time.
 5. In neighbourhoods that are still divided, pairs of cells are searched for the remaining links.
@@ -87,13 +88,13 @@ def similar_pairs(
             "similarity": [similarity for _, _, similarity in found],
         }
 
-    members = _with_areas(routes.selectExpr("set_id", "size", "is_fringe", "set_id label"), routes)
+    members = routes.selectExpr("explode(hubs) hub", "set_id", "size", "is_fringe", "set_id label")
     named = sets.join(classes.select("set_id", "first_id"), "set_id")
     meetings = _meetings(members, named, least, sets_per_cell)
     pairs = map_groups(meetings, ["meeting"], search, "one bigint, other bigint, similarity double")
     representative = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return (
-        pairs.select(F.sort_array(F.array("one", "other")).alias("pair"), "similarity"),
+        pairs.select(F.sort_array(F.array("one", "other")).alias("pair"), "similarity").distinct(),
         look_up(prints, classes.drop("key"), "digest", "n_docs", spread_by="row_no").select(
             "doc_id", representative.alias("representative")
         ),
@@ -211,7 +212,7 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
     Hot shingles take both from a probe of the rows, so that theirs need not meet in one task. Links
     do not depend on that: they only need the two values to be the same wherever a shingle occurs.
     """
-    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     probe = held.where(F.xxhash64("set_id", "shingle") % ROWS_PER_PROBE == 0).groupBy("shingle")
     guesses = probe.agg((F.count("*") * ROWS_PER_PROBE).alias("n"), F.min("set_id").alias("first"))
     hot = guesses.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n"), "shingle")
@@ -220,6 +221,7 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
         held.join(F.broadcast(hot.limit(MAX_HOT_KEYS)), "shingle", "left")
         .select(
             "set_id",
+            "size",
             F.coalesce("n", F.count("*").over(alike)).alias("n_sets"),
             F.coalesce("first", F.min("set_id").over(alike)).alias("hub"),
         )
@@ -240,12 +242,11 @@ def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
     so partners have one in common. A set ``is_fringe`` if it shares too little for a partner of its
     own size; two such sets are never linked.
     """
-    runs = _shared_shingles(sets).groupBy("set_id", "n_sets", "hub")
+    runs = _shared_shingles(sets).groupBy("set_id", "size", "n_sets", "hub")
     size = F.col("size")
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("hub"))
     return (
         runs.count()
-        .join(sets.select("set_id", "size"), "set_id")
         .withColumn("is_early", _suffice(F.sum("count").over(from_here_on), least))
         .withColumn("n_at_hub", F.sum("count").over(Window.partitionBy("set_id", "hub")))
         .groupBy("set_id", "size")
@@ -300,26 +301,29 @@ def _search_clans(
     return labelled.where("NOT (is_anchored AND set_id = label AND cell > 0)")
 
 
-def _with_areas(members: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the ``area`` that names each set's neighbourhood."""
-    areas = connected_components(routes.select("set_id", F.explode("hubs")))
-    members = members.join(areas.toDF("set_id", "area"), "set_id", "left")
-    return materialise(members.withColumn("area", F.coalesce("area", "set_id")), "neighbours")
+def _band(least: Fraction) -> Column:
+    """A class of sizes so wide that partners lie in the same one or in adjacent ones."""
+    return F.floor(F.log("size") / math.log(1.01 / least))
 
 
 def _search_neighbourhoods(
     labelled: DataFrame, routes: DataFrame, sets: DataFrame, least: Fraction, sets_per_cell: int
 ) -> DataFrame:
     """Each set's final ``label``, after the links between sets that have not met yet."""
-    members = _with_areas(labelled, routes)
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
 
+    members = (
+        labelled.join(routes.select("set_id", F.explode("hubs").alias("hub")), "set_id")
+        .withColumn("upper_band", F.explode(F.array(_band(least), _band(least) + 1)))
+        .withColumn("peers", F.struct("hub", "upper_band"))
+    )
     is_divided = varies("label") & (varies("clan") | varies("cell"))
-    sizes = members.groupBy("area").agg(F.count("*").alias("n"), is_divided.alias("is_divided"))
-    sized = look_up(members, sizes, "area", "n", spread_by="set_id")
-    divided = materialise(sized.where("is_divided"), "divided-neighbourhoods")
+    sizes = members.groupBy("peers").agg(F.count("*").alias("n"), is_divided.alias("is_divided"))
+    sized = look_up(members, materialise(sizes, "peers"), "peers", "n", spread_by="set_id")
+    divided = sized.where("is_divided").select("hub", "set_id", "size", "is_fringe", "label")
+    divided = materialise(divided.distinct(), "divided-neighbourhoods")
     if divided.isEmpty():
         return labelled.select("set_id", "label")
 
@@ -345,20 +349,20 @@ def _meetings(
     Partners lie in the same or in adjacent bands of size. A *crowd* has cells of its own, which
     need not meet each other: many sets with one label are one, and so are the other fringe sets.
     """
-    by_label = members.groupBy("label").agg(F.count("*").alias("n_alike"))
-    band = F.floor(F.log("size") / math.log(1.01 / least))
+    members = members.withColumn("alike", F.struct("hub", "label"))
+    by_label = members.groupBy("alike").agg(F.count("*").alias("n_alike"))
     crowd = F.when(F.col("n_alike") >= sets_per_cell, F.col("label")).when(F.col("is_fringe"), -1)
-    stratum = F.struct("area", band.alias("band"), crowd.alias("crowd"))
-    members = look_up(members, by_label, "label", "n_alike", "set_id")
+    stratum = F.struct("hub", _band(least).alias("band"), crowd.alias("crowd"))
+    members = look_up(members, by_label, "alike", "n_alike", "set_id")
     members = materialise(members.withColumn("stratum", stratum), "strata")
     strata, dealt = _deal_into_cells(members, "stratum", sets_per_cell)
 
-    cell = F.struct("stratum.area", "stratum.band", "stratum.crowd", F.col("cell").alias("number"))
+    cell = F.struct("stratum.hub", "stratum.band", "stratum.crowd", F.col("cell").alias("number"))
     cells = strata.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
     lower = cells.select(cell.alias("low"), F.explode(F.lit([0, 1])).alias("step"))
     pairs = lower.join(
         cells.select(cell.alias("high")),
-        F.expr("low.area = high.area AND low.band + step = high.band AND low <= high"),
+        F.expr("low.hub = high.hub AND low.band + step = high.band AND low <= high"),
     ).where("(low.crowd = high.crowd) IS NOT TRUE")
     meetings = with_row_numbers(pairs, "cell-pairs").select(
         F.col("row_no").alias("meeting"),
