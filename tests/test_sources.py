@@ -14,7 +14,7 @@ from threadmood.operators.label_files import parse_files
 from threadmood.plans.corpus import read_label_files
 from threadmood.plans.requests import validate_requests
 from threadmood.session import SQL_DEFAULTS
-from threadmood.sources import landing
+from threadmood.sources import files, landing
 from threadmood.sources.csv_files import SourceError, read_corpus, read_csv, write_csv
 from threadmood.sources.stored import StoredTable
 from threadmood.sources.tables import save_table
@@ -158,6 +158,12 @@ def test_files_are_written_byte_for_byte_inside_their_folder(spark, tmp_path):
     assert len(list(folder.iterdir())) == len(contents)
 
 
+def test_a_scratch_table_removes_its_own_folder_only(spark):
+    with workspace.scratch_table(spark.range(5), "numbers") as scratch:
+        kept, (path, *_) = workspace.materialise(scratch, "numbers"), scratch.inputFiles()
+    assert not files.exists(spark, path) and kept.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,8 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,19 @@ def materialise(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for a bulky table whose new folder is removed after the block."""
+    spark = rows.sparkSession
+    path = new_folder(spark, name)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
     context = spark.sparkContext
