@@ -31,7 +31,7 @@ from threadmood.llm.joins import MAX_HOT_KEYS, ROWS_PER_SALT, look_up, sift, wit
 from threadmood.llm.rtree import find_similar, merge_similar, reaches
 from threadmood.llm.words import Words, offsets_of
 from threadmood.operators.ordering import top_per_group
-from threadmood.workspace import materialise
+from threadmood.workspace import materialise, scratch_table
 
 SETS_PER_CELL = 256
 SHINGLES_PER_CELL = 2**20
@@ -145,16 +145,20 @@ def _prepare(docs: DataFrame, width: int, threshold: float) -> _Prepared:
     if width < 1 or not 0 < least <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
     texts = docs.select(doc_id(), F.struct(doc_id(), F.xxhash64("text")).alias("key"), "text")
-    prints = with_row_numbers(_shingle(texts, width, 1 - least + SAMPLE_MARGIN), "shingle-samples")
-    classes = prints.groupBy("digest").agg(
-        F.min("row_no").alias("set_id"),
-        F.min("key").alias("key"),
-        F.min("doc_id").alias("first_id"),
-        F.min("n_shingles").alias("size"),
-        F.count("*").alias("n_docs"),
-    )
-    classes = materialise(classes, "distinct-sets")
-    sets = materialise(_full_sets(texts, _suspects(prints, classes, least), width), "shingle-sets")
+    sampled = _shingle(texts, width, 1 - least + SAMPLE_MARGIN)
+    numbered = sampled.withColumn("row_no", F.monotonically_increasing_id())
+    with scratch_table(numbered, "shingle-samples") as samples:
+        prints = materialise(samples.drop("key", "shingles"), "set-digests")
+        classes = samples.groupBy("digest").agg(
+            F.min("row_no").alias("set_id"),
+            F.min("key").alias("key"),
+            F.min("doc_id").alias("first_id"),
+            F.min("n_shingles").alias("size"),
+            F.count("*").alias("n_docs"),
+        )
+        classes = materialise(classes, "distinct-sets")
+        suspects = materialise(_suspects(samples, classes, least), "suspect-sets")
+    sets = materialise(_full_sets(texts, suspects, width), "shingle-sets")
     return _Prepared(least, prints, classes, sets, materialise(_routes(sets, least), "routes"))
 
 
@@ -200,7 +204,7 @@ def _suspects(prints: DataFrame, classes: DataFrame, least: Fraction) -> DataFra
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """Shingle one text of each suspect set again, this time keeping all shingles."""
-    wanted = materialise(suspects.select("key", "set_id", "size"), "suspect-sets")
+    wanted = suspects.select("key", "set_id", "size")
     _, candidates = sift(texts.drop("doc_id"), wanted, "key")
     once = candidates.dropDuplicates(["key"]).join(wanted, "key")
     return _shingle(once, width, Fraction(1)).select("set_id", "size", "shingles")
