@@ -14,6 +14,9 @@ from threadmood.llm.inputs import whole_text
 from threadmood.workspace import ship_package
 
 SLICE_BYTES = 2 * 2**20
+# A batch is held several times over, outside the heap, on its way to Python.
+TRANSFER_BYTES = 16 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -43,8 +46,13 @@ def bounded(
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on each partition's batches. It gives its results as columns by name."""
+    """Run ``work`` on each partition's batches. It gives its results as columns by name.
+
+    A session that sets no size for Arrow batches is given ``TRANSFER_BYTES``.
+    """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,14 +12,12 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadmood.llm.batches import Columns, bounded, map_batches, map_groups
+from threadmood.llm.batches import TRANSFER_BYTES, Columns, bounded, map_batches, map_groups
 from threadmood.llm.bin_completion import complete_bins
 from threadmood.llm.inputs import doc_id, load_tokenizer, whole_text
 from threadmood.llm.joins import with_row_numbers
 from threadmood.llm.words import from_raw_bytes, offsets_of, raw_bytes
 
-# Each distinct word of a batch is encoded once, so larger batches need less work per byte.
-_BATCH_BYTES = 16 * 2**20
 _WORDS_PER_RUN = 64
 _ID = np.dtype("<u4")
 
@@ -35,7 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     """
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in bounded(batches, _BATCH_BYTES):
+        # Each distinct word of a batch is encoded once, so a large one needs less work per byte.
+        for batch in bounded(batches, TRANSFER_BYTES):
             parts = list(bounded([batch]))
             for part, encoded in zip(parts, encode(tokenizer, [own["text"] for own in parts])):
                 yield cut(part, *encoded)
