@@ -55,7 +55,8 @@ def sampled_slices(
         return None
     position = F.struct(*columns)
     positions = rows.select(*columns)
-    sample = positions.sample(n_cuts / n_rows, seed=0).select(F.to_json(position, EXACT_TIMES))
+    sample = positions.sample(fraction=n_cuts / n_rows, seed=0)
+    sample = sample.select(F.to_json(position, EXACT_TIMES))
     drawn = [json.loads(row[0]) for row in sample.collect()]
     cuts = F.sort_array(constant(drawn, f"array<{positions.schema.simpleString()}>"))
     steps = [2**power for power in reversed(range(len(drawn).bit_length()))]
