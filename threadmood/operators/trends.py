@@ -19,6 +19,7 @@ from threadmood.functions.sentiment import (
 )
 from threadmood.functions.times import month_end, month_label, parse_instant, utc_day
 from threadmood.operators.ordering import running_totals, top_per_group
+from threadmood.operators.skew import every_salt, own_salt, shuffle_partitions
 from threadmood.workspace import materialise
 
 SMOOTHING_DAYS = 7
@@ -111,6 +112,8 @@ def video_scores(points: DataFrame) -> DataFrame:
     """Each video's mean sentiment, its score out of ten and its place among all videos.
 
     Places are worked out on the distinct pairs of score and size, which are far fewer than videos.
+    ``n`` points make at most ``n / k`` videos of size ``k``. These are salted over ``1 / k`` of the
+    tasks to fetch their place, so no task gets more rows than its even share of the points.
     """
     videos = points.groupBy("video_id").agg(
         F.count("*").alias("n_points"),
@@ -119,7 +122,10 @@ def video_scores(points: DataFrame) -> DataFrame:
     tiers = videos.groupBy("mean", "n_points").agg(F.count("*").alias("n_videos"))
     best_first = [F.desc("mean"), F.desc("n_points")]
     placed = running_totals(tiers, [], best_first, {"through": F.col("n_videos")}, -F.col("mean"))
-    return videos.join(placed, ["mean", "n_points"]).select(
+    n_salts = F.ceil(shuffle_partitions(points) / F.col("n_points"))
+    videos = videos.withColumn("n_salts", n_salts).withColumn("salt", own_salt("video_id"))
+    placed = placed.withColumn("n_salts", n_salts).withColumn("salt", every_salt())
+    return videos.join(placed, ["mean", "n_points", "salt"]).select(
         "video_id",
         "n_points",
         (F.col("mean") / 100).alias("avg_sentiment"),
