@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.batches import Columns, map_batches
-from threadmood.llm.joins import look_up
+from threadmood.operators.skew import look_up
 from threadmood.workspace import materialise
 
 EDGES_PER_TASK = 1_000_000

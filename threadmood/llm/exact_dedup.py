@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.llm.inputs import doc_id, whole_text
-from threadmood.llm.joins import every_salt, hot_keys, sift, with_row_numbers
+from threadmood.llm.joins import sift, with_row_numbers
+from threadmood.operators.skew import every_salt, hot_keys, own_salt
 from threadmood.workspace import materialise
 
 _VERDICT = ("keep_id", "group_size", "kept")
@@ -93,7 +94,7 @@ def _judge_hot_groups(rows: DataFrame) -> DataFrame:
         F.min(F.struct("order", "row_no")).alias("keeper"), F.count("*").alias("group_size")
     )
     return (
-        rows.withColumn("salt", F.pmod(F.xxhash64("row_no"), "n_salts"))
+        rows.withColumn("salt", own_salt("row_no"))
         .join(groups.withColumn("salt", every_salt()), ["digest", "salt", "content"])
         .select("row", "keeper.order.doc_id", "group_size", F.expr("row_no = keeper.row_no"))
     )

@@ -27,10 +27,11 @@ from xxhash import xxh3_128_digest
 from threadmood.llm.batches import Columns, map_groups, map_texts
 from threadmood.llm.components import connected_components
 from threadmood.llm.inputs import doc_id
-from threadmood.llm.joins import MAX_HOT_KEYS, ROWS_PER_SALT, look_up, sift, with_row_numbers
+from threadmood.llm.joins import sift, with_row_numbers
 from threadmood.llm.rtree import find_similar, merge_similar, reaches
 from threadmood.llm.words import Words, offsets_of
 from threadmood.operators.ordering import top_per_group
+from threadmood.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, look_up
 from threadmood.workspace import materialise, scratch_table
 
 SETS_PER_CELL = 256

@@ -1,21 +1,15 @@
-"""Joins, samples and slices that stay even when one key holds a large share of the rows."""
+"""Sieves, samples and slices that stay even when one key holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.operators.ordering import MAX_SLICES
+from threadmood.operators.skew import shuffle_partitions
 from threadmood.workspace import materialise
 
-ROWS_PER_SALT = 500
-MAX_HOT_KEYS = 20_000
 SIEVE_WORDS = 2**20
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many tasks the session splits a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slice_budget(rows: DataFrame) -> int:
     """Into how many slices, over all groups, running totals are cut: a few for each task."""
     return min(4 * shuffle_partitions(rows), MAX_SLICES)
@@ -40,36 +34,6 @@ def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     return materialise(rows.withColumn("row_no", F.monotonically_increasing_id()), name)
 
 
-def hot_keys(table: DataFrame, key: str, n_rows: str) -> DataFrame:
-    """The keys with the most rows, for broadcast, and over how many ``n_salts`` to spread each.
-
-    A key that misses the list has at most one in ``MAX_HOT_KEYS`` of all rows.
-    """
-    n_salts = F.least(F.ceil(F.col(n_rows) / ROWS_PER_SALT), F.lit(shuffle_partitions(table)))
-    hot = table.where(F.col(n_rows) > ROWS_PER_SALT).orderBy(F.desc(n_rows), key)
-    return F.broadcast(hot.limit(MAX_HOT_KEYS).select(key, n_salts.alias("n_salts")))
-
-
-def every_salt() -> Column:
-    """Repeat a row once for each of its ``n_salts``."""
-    return F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, n_rows: str, spread_by: str) -> DataFrame:
-    """Join rows to a table of any size that has each key once, and in ``n_rows`` its row count.
-
-    The rows of a hot key are spread over tasks by the column ``spread_by``.
-    """
-    hot = hot_keys(table, key, n_rows)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(hot, key, "left").fillna({"n_salts": 1})
-        return side.withColumn("salt", salt).drop("n_salts")
-
-    own_salt = F.pmod(F.xxhash64(spread_by), "n_salts")
-    return salted(rows, own_salt).join(salted(table, every_salt()), [key, "salt"]).drop("salt")
-
-
 def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, split rows into those whose key is surely not listed and the others.
 

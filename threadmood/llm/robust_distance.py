@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.batches import Columns, map_groups
-from threadmood.llm.joins import look_up
 from threadmood.operators.ordering import top_per_group
+from threadmood.operators.skew import look_up
 from threadmood.workspace import materialise
 
 START_ROWS = 1_000
