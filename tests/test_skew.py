@@ -1,10 +1,11 @@
-"""Joins share the rows of a hot key among tasks, without help from adaptive execution."""
+"""The rows of a hot key never meet in one task, even without adaptive execution."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from threadmood.operators import chains, pages
+from threadmood.operators.deliveries import first_arrivals
 from threadmood.operators.skew import join_evenly
 from threadmood.operators.trends import video_scores
 
@@ -82,3 +83,15 @@ def test_jumps_to_one_page_are_joined_by_many_tasks(session, stored_tasks):
     )
     assert sorted(rows_of(chains.pages_within_budget(links, 500))) == [(0, 5), (1, 10), (2, 0)]
     assert all(n < N_ROWS / 2 for _, n in stored_tasks), stored_tasks
+
+
+def test_few_copies_of_a_hot_id_reach_the_state_of_a_stream(session, tmp_path):
+    rows = session.range(N_ROWS, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    rows.write.parquet(f"{tmp_path}/inbox")
+    stream = session.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    writer = first_arrivals(stream, ["id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == N_ROWS * 2 // 3 + 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 4
