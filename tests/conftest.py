@@ -1,10 +1,13 @@
 import os
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark import RDD, SparkContext
 
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import SMALL_RESULT_BYTES, array_bytes, write_tables
+from threadmood.models import sentiment_model, tallies
 from threadmood.operators.normalising import Lexicon
 from threadmood.plans.experiments import train_linear_model
 from threadmood.session import build_session
@@ -69,3 +72,23 @@ def linear_training(spark, sample_data, tmp_path_factory):
 @pytest.fixture(scope="session")
 def model_dir(linear_training):
     return linear_training[0]
+
+
+@pytest.fixture
+def result_sizes(monkeypatch):
+    """Boost as on a large corpus, with little room for results; the bytes that each job returns."""
+    sizes = []
+
+    def measured(action):
+        def run(*args):
+            result = action(*args)
+            sizes.append(array_bytes(result))
+            return result
+
+        return run
+
+    monkeypatch.setattr(RDD, "collect", measured(RDD.collect))
+    monkeypatch.setattr(SparkContext, "runJob", measured(SparkContext.runJob))
+    monkeypatch.setattr(tallies, "MAX_RESULT_BYTES", SMALL_RESULT_BYTES)
+    monkeypatch.setattr(sentiment_model, "boost", partial(sentiment_model.boost, max_local_bytes=0))
+    return sizes

@@ -19,6 +19,8 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+SMALL_RESULT_BYTES = 2**15
+
 
 def moment(days=0, **more):
     """An instant, counted from the start of 2024."""
@@ -101,3 +103,10 @@ def is_function_of(pairs):
     """Whether equal first elements always come with equal second ones."""
     pairs = set(pairs)
     return len(pairs) == len({first for first, _ in pairs})
+
+
+def array_bytes(value):
+    """The size of all arrays in nested lists and tuples."""
+    if isinstance(value, list | tuple):
+        return sum(map(array_bytes, value))
+    return getattr(value, "nbytes", 0)

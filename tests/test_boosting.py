@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from tests.support import SMALL_RESULT_BYTES
 from threadmood.models import boosting, trees
 from threadmood.models.boosting import BoostedClassifier, boost
 from threadmood.models.sparse import SparseRows
@@ -146,3 +147,11 @@ def test_a_tree_spends_its_leaves_on_the_best_splits(spark, data, settings):
         leaves[leaf] &= ~present[:, term]
         expected.append((leaf, term))
     assert list(zip(tree.parents, tree.tests // trees.LEVELS)) == expected
+
+
+def test_no_job_returns_more_than_its_allowance(spark, data, settings, fitted, result_sizes):
+    shorter = replace(settings, n_estimators=1)
+    other, curve = boost(examples(spark, *data).repartition(8), shorter, max_local_bytes=0)
+    assert 0 < max(result_sizes) <= SMALL_RESULT_BYTES
+    assert other.to_arrow().equals(fitted[0].to_arrow()[:3])
+    np.testing.assert_allclose(curve, fitted[1][:2], rtol=1e-12)
