@@ -155,3 +155,17 @@ def test_no_job_returns_more_than_its_allowance(spark, data, settings, fitted, r
     assert 0 < max(result_sizes) <= SMALL_RESULT_BYTES
     assert other.to_arrow().equals(fitted[0].to_arrow()[:3])
     np.testing.assert_allclose(curve, fitted[1][:2], rtol=1e-12)
+
+
+def test_finished_trees_leave_no_sums_on_the_executors(spark, data, settings, monkeypatch):
+    context, add, held = spark.sparkContext._jsc.sc(), boosting._CachedBlocks.add, []
+
+    def add_and_count(blocks, grown):
+        add(blocks, grown)
+        shuffles = context.env().mapOutputTracker().shuffleStatuses()
+        held.append((context.getPersistentRDDs().size(), shuffles.size()))
+
+    monkeypatch.setattr(boosting._CachedBlocks, "add", add_and_count)
+    shorter = replace(settings, n_estimators=4)
+    boost(examples(spark, *data).repartition(3), shorter, max_local_bytes=0)
+    assert (np.diff(held[1:], axis=0) <= 0).all()

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.support import SMALL_RESULT_BYTES
-from threadmood.models.tallies import Tally, add_up, narrow
+from threadmood.models.tallies import Tally, add_up, add_up_in_groups, narrow
 from threadmood.workspace import ship_package
 
 
@@ -24,3 +24,15 @@ def test_totals_are_exact_and_come_in_small_jobs(spark, result_sizes, filled, n_
         found[:, total.keys] = total.sums
         np.testing.assert_array_equal(found, expected)
     assert max(result_sizes) <= SMALL_RESULT_BYTES
+
+
+@pytest.mark.parametrize("n_tasks", [3, 9])
+def test_each_group_of_totals_lies_in_its_own_partition(spark, n_tasks):
+    ship_package(spark)
+    dense = np.random.default_rng(0).integers(1, 2**31, (7, 5, 3, 50))
+    parts = spark.sparkContext.parallelize([list(map(Tally.of, own)) for own in dense], n_tasks)
+    partitions = add_up_in_groups(parts, [2, 0, 3], fan_in=2).glom().collect()
+    expected = np.split(dense.sum(axis=0), [2, 2])
+    assert [[group for group, _ in pairs] for pairs in partitions] == [[0], [1], [2]]
+    for ((group, totals),) in partitions:
+        assert np.array([total.sums for total in totals]).tolist() == expected[group].tolist()
