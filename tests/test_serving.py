@@ -2,12 +2,15 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import is_function_of, rows_of, run_sql
+from threadmood.models.sentiment_model import SentimentModel
 from threadmood.models.vocabulary import Vocabulary
 from threadmood.operators.normalising import Lexicon
+from threadmood.plans import serving
 from threadmood.plans.experiments import term_importance
 from threadmood.plans.features import adopt_suggested_lemmas
 from threadmood.plans.inputs_sql import COMMENTS
@@ -61,6 +64,31 @@ def test_a_rerun_keeps_to_its_version(spark, sample_data, out_dir, answers):
         serve_registered_model(spark, sample_data, str(out_dir), model_version=2)
 
 
+def test_the_channels_take_turns_with_one_loaded_model(
+    spark, sample_data, out_dir, answers, monkeypatch
+):
+    routes = ["score_plain_requests", "score_timed_requests"]
+    channels = [*routes, "video_report", "stream_score_comments"]
+    load, events = Mock(wraps=SentimentModel.load), []
+
+    def watched(channel):
+        def run(*args, **options):
+            events.append((channel.__name__, "began"))
+            rows = channel(*args, **options)
+            events.append((channel.__name__, "ended"))
+            return rows
+
+        return run
+
+    monkeypatch.setattr(SentimentModel, "load", load)
+    for name in channels:
+        monkeypatch.setattr(serving, name, watched(getattr(serving, name)))
+    again = serve_registered_model(spark, sample_data, str(out_dir)).collect()
+    assert sorted(again) == sorted(answers)
+    assert load.call_count == 1
+    assert events == [(name, event) for name in channels for event in ("began", "ended")]
+
+
 def test_the_boosted_model_follows_the_terms_that_explain_it(spark, sample_data, out_dir, answers):
     ranked = term_importance(spark, sample_data, f"{out_dir}/training/model").collect()
     assert sorted(row[:2] for row in ranked) == [(c, n) for c in (-1, 0, 1) for n in range(1, 21)]

@@ -75,6 +75,9 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            # These take objects, which only other jobs can pass.
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=int if parameter.annotation in (int, int | None) else str,
